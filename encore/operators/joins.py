@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast by ``broadcast_if_small``.
@@ -21,9 +21,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[tuple[Column, Column]] | None,
-                big_keys: list[str], small_keys: list[str], buckets: int,
-                salt_from: list[str]) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
+                buckets: int, salt_from: list[str]) -> DataFrame:
     """Inner equi-join that spreads every key over ``buckets`` tasks.
 
     ``big`` gets a salt from a hash of ``salt_from``; each row of ``small`` is

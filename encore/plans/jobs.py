@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import changes, snapshots
+from encore.operators import analytics, catalog, changes, history, quality, routing, snapshots
+from encore.schemas import RAW_FIELDS
 from encore.sources.tables import Tables
 
 
@@ -59,3 +60,200 @@ def price_change_alerts(spark: SparkSession, base: str) -> DataFrame:
 def title_sales_velocity(spark: SparkSession, base: str) -> DataFrame:
     """Estimated tickets sold per venue and title."""
     return changes.title_sales_velocity(snapshot_changes(spark, base))
+
+
+# --- history -------------------------------------------------------------
+
+def _snapshots(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    acc = snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
+    return t, acc, snapshots.snapshot_rows(acc, t.performance_rows)
+
+
+def sellout_events(spark: SparkSession, base: str) -> DataFrame:
+    """The snapshot at which each show sold out."""
+    _, acc, rows = _snapshots(spark, base)
+    return history.sellout_events(acc, history.key_states(rows))
+
+
+def performance_lifetime(spark: SparkSession, base: str) -> DataFrame:
+    """When each show was first listed, went on sale, sold out, was last seen."""
+    _, acc, rows = _snapshots(spark, base)
+    return history.performance_lifetime(acc, history.key_states(rows))
+
+
+def cancelled_performances(spark: SparkSession, base: str) -> DataFrame:
+    """Shows that vanished while their day was still on the timetable."""
+    _, acc, rows = _snapshots(spark, base)
+    return history.cancelled_performances(acc, rows, history.key_states(rows))
+
+
+def performance_history_scd2(spark: SparkSession, base: str) -> DataFrame:
+    """Versioned history of each show's ticket label and price."""
+    _, acc, rows = _snapshots(spark, base)
+    return history.performance_history_scd2(acc, rows)
+
+
+def upsert_current_performances(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per show ever seen."""
+    _, acc, rows = _snapshots(spark, base)
+    return history.upsert_current_performances(acc, rows)
+
+
+TIMETABLE_MOMENT = "2026-11-15 00:00:00"
+
+
+def timetable_as_of(spark: SparkSession, base: str, moment: str = TIMETABLE_MOMENT) -> DataFrame:
+    """Every venue's timetable as published at ``moment``."""
+    t = Tables(spark, base)
+    rows = snapshots.snapshots_as_of(t.fetch_runs, t.performance_rows,
+                                     F.lit(moment).cast("timestamp_ntz"))
+    return rows.select("venue_id", "snapshot_seq", "run_id", *RAW_FIELDS, "tickets_num", "min_price", "max_price")
+
+
+# --- current timetable, catalog and subscriptions --------------------------
+
+def _current(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    return t, snapshots.newest_snapshot_rows(t.fetch_runs, t.performance_rows)
+
+
+def title_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Numbered list of the titles currently on any timetable."""
+    _, current = _current(spark, base)
+    return catalog.title_catalog(current)
+
+
+def user_subscription_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Each chat's numbered title and weekday lists."""
+    return catalog.user_subscription_lists(Tables(spark, base).subscriptions)
+
+
+def subscription_digest(spark: SparkSession, base: str) -> DataFrame:
+    """The 'my subscriptions' text of every registered user."""
+    t = Tables(spark, base)
+    return catalog.subscription_digest(t.bot_users, catalog.user_subscription_lists(t.subscriptions))
+
+
+def subscriber_counts_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct chats following each title of the current catalog."""
+    t, current = _current(spark, base)
+    return catalog.subscriber_counts_by_title(catalog.title_catalog(current), t.subscriptions)
+
+
+def stale_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Title subscriptions no current timetable lists."""
+    t, current = _current(spark, base)
+    return catalog.stale_subscriptions(current, t.subscriptions)
+
+
+def orphan_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Subscriptions of chats that are not registered users."""
+    t = Tables(spark, base)
+    return catalog.orphan_subscriptions(t.bot_users, t.subscriptions)
+
+
+def users_without_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Registered users who follow nothing."""
+    t = Tables(spark, base)
+    return catalog.users_without_subscriptions(t.bot_users, t.subscriptions)
+
+
+def price_range_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Current cheapest and dearest price per title."""
+    _, current = _current(spark, base)
+    return analytics.price_range_by_title(current)
+
+
+def weekday_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Per weekday: current shows, sold-out shows, following chats."""
+    t, current = _current(spark, base)
+    return analytics.weekday_demand(current, t.subscriptions)
+
+
+# --- routing ---------------------------------------------------------------
+
+def _deliveries(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    alerts = changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False)
+    rows = changes.latest_pair_rows(t.fetch_runs, t.performance_rows)
+    current = rows.where(F.col("snapshot_seq") == F.col("newest_seq"))
+    details = routing.alert_details(alerts, current)
+    return alerts, routing.route_deliveries(details, t.subscriptions)
+
+
+def send_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One ready-to-send message per alert and subscriber."""
+    _, deliveries = _deliveries(spark, base)
+    return routing.outbox(deliveries)
+
+
+def double_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Alert and chat pairs reached by both routes."""
+    _, deliveries = _deliveries(spark, base)
+    return routing.double_deliveries(deliveries)
+
+
+def delivery_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """Per refresh run: alerts, messages and chats reached."""
+    alerts, deliveries = _deliveries(spark, base)
+    return routing.delivery_fanout(alerts, deliveries)
+
+
+# --- reports ---------------------------------------------------------------
+
+def venue_daily_availability(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue and day: listed, on-sale and sold-out shows, tickets left."""
+    t = Tables(spark, base)
+    acc = snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
+    return analytics.venue_daily_availability(acc, lambda subset: snapshots.snapshot_rows(subset, t.performance_rows))
+
+
+def top_selling_titles(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty titles with the most estimated tickets sold."""
+    return analytics.top_selling_titles(title_sales_velocity(spark, base))
+
+
+def alert_volume_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts per title and kind over the whole history."""
+    return analytics.alert_volume_by_title(replay_alerts(spark, base))
+
+
+def venue_fetch_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue: fetch reliability and the longest gap between snapshots."""
+    t = Tables(spark, base)
+    acc = snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
+    return analytics.venue_fetch_health(t.fetch_runs, acc)
+
+
+# --- data quality ----------------------------------------------------------
+
+def quarantine_bad_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch runs that must not serve as snapshots, with the reason."""
+    t = Tables(spark, base)
+    return quality.quarantine_bad_runs(t.fetch_runs, t.performance_rows, t.timetable_pages)
+
+
+def dedupe_raw_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct raw rows with their copy counts."""
+    return quality.dedupe_raw_rows(Tables(spark, base).performance_rows)
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Runs that landed after a later fetch of the same venue."""
+    return quality.late_arrivals(Tables(spark, base).performance_rows)
+
+
+def label_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Shapes of ticket and price labels."""
+    return quality.label_patterns(Tables(spark, base).performance_rows)
+
+
+def validate_raw_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows with unusable key or calendar fields."""
+    return quality.validate_raw_rows(Tables(spark, base).performance_rows)
+
+
+def duplicate_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot keys held by several cards of one run."""
+    return quality.duplicate_cards(Tables(spark, base).performance_rows)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import analytics, catalog, changes, history, quality, routing, snapshots
+from encore.operators import analytics, catalog, changes, extract, history, quality, requests, routing, snapshots
 from encore.schemas import RAW_FIELDS
 from encore.sources.tables import Tables
 
@@ -257,3 +257,69 @@ def validate_raw_rows(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_cards(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot keys held by several cards of one run."""
     return quality.duplicate_cards(Tables(spark, base).performance_rows)
+
+
+# --- bot requests ------------------------------------------------------------
+
+def register_users(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every registration request."""
+    t = Tables(spark, base)
+    return requests.register_users(t.bot_users, t.registration_requests)[1]
+
+
+def subscribe_title(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every title-subscription request."""
+    t, current = _current(spark, base)
+    return requests.subscribe_title(t.bot_users, t.subscriptions, t.subscription_requests,
+                                    catalog.title_catalog(current))[1]
+
+
+def subscribe_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every weekday-subscription request."""
+    t = Tables(spark, base)
+    return requests.subscribe_weekday(t.bot_users, t.subscriptions, t.subscription_requests)[1]
+
+
+def unsubscribe_title(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every title-removal request."""
+    t = Tables(spark, base)
+    return requests.unsubscribe_title(t.subscriptions, t.subscription_requests)[1]
+
+
+def unsubscribe_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every weekday-removal request."""
+    t = Tables(spark, base)
+    return requests.unsubscribe_weekday(t.subscriptions, t.subscription_requests)[1]
+
+
+def apply_bot_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every request of both tables, replayed in order."""
+    t, current = _current(spark, base)
+    return requests.apply_bot_requests(t.bot_users, t.subscriptions, t.registration_requests,
+                                       t.subscription_requests, catalog.title_catalog(current))[2]
+
+
+def repeat_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Chats that tried to register more than once."""
+    t = Tables(spark, base)
+    return requests.repeat_registrations(t.bot_users, t.registration_requests)
+
+
+# --- page extraction -----------------------------------------------------------
+
+def load_timetable(spark: SparkSession, base: str) -> DataFrame:
+    """One raw row per performance card of every distinct stored page."""
+    parsed = extract.parse_pages(Tables(spark, base).timetable_pages)
+    return extract.page_cards(parsed)
+
+
+def page_extraction_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: day blocks, cards found, cards lacking name or tickets."""
+    return extract.page_audit(extract.parse_pages(Tables(spark, base).timetable_pages))
+
+
+def extract_custom_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Extraction with caller-given tags: nav blocks, li cards, first a."""
+    layout = extract.custom_layout("nav", "li", "a")
+    parsed = extract.parse_pages(Tables(spark, base).timetable_pages, layout)
+    return extract.page_cards(parsed, layout).select("page_id", "run_id", "field")

@@ -112,9 +112,15 @@ def replay_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
     show absent from ``n - 1`` counts as new even if it was listed before.
     Columns: venue_id, snapshot_seq, run_id, date, time, name, message.
     """
+    return replay_over(accepted_snapshots(fetch_runs, performance_rows), performance_rows, rules)
+
+
+def replay_over(accepted: DataFrame, performance_rows: DataFrame,
+                rules: list[TicketRule] | None = None) -> DataFrame:
+    """Replay the ticket rules over any densely numbered set of snapshots
+    (``accepted``: venue_id, snapshot_seq, run_id)."""
     rules = rules or default_rules()
-    acc = accepted_snapshots(fetch_runs, performance_rows)
-    rows = snapshot_rows(acc, performance_rows)
+    rows = snapshot_rows(accepted, performance_rows)
     cols = ["venue_id", "snapshot_seq", "run_id", *ALERT_KEY, "tickets_num"]
     new, old = consecutive_pairs(rows, cols)
     out = evaluate_rules(new, old.drop("run_id"), ["venue_id", "snapshot_seq"], rules)

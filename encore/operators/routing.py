@@ -60,7 +60,7 @@ def route_deliveries(details: DataFrame, subscriptions: DataFrame,
     titled = title_side.join(by_title, title_side["_key"] == by_title["_skey"], "inner")
     weekdays = salted_join(weekday_side.where(F.col("_key").isNotNull()), by_weekday,
                            big_keys=["_key"], small_keys=["_skey"], buckets=weekday_buckets,
-                           salt_from=["venue_id", "run_id", *ALERT_KEY, "message", "text"])
+                           salt_from=["venue_id", "run_id", *ALERT_KEY, "message", "type", "scene"])
     cols = ["venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message"]
     return titled.select(*cols).unionByName(weekdays.select(*cols))
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import analytics, catalog, changes, extract, history, quality, requests, routing, snapshots
+from encore.operators import (analytics, approx, arrival, catalog, changes, extract, history, quality, requests,
+                              routing, sampling, snapshots, spelling)
 from encore.schemas import RAW_FIELDS
+from encore.session import checkpoint_root
 from encore.sources.tables import Tables
 
 
@@ -323,3 +325,48 @@ def extract_custom_layout(spark: SparkSession, base: str) -> DataFrame:
     layout = extract.custom_layout("nav", "li", "a")
     parsed = extract.parse_pages(Tables(spark, base).timetable_pages, layout)
     return extract.page_cards(parsed, layout).select("page_id", "run_id", "field")
+
+
+# --- approximate reports, sampling and spelling groups --------------------------
+
+def committed_deliveries(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Alerts and deliveries of every snapshot committed in arrival order
+    (the final result of the continuous alert and delivery jobs)."""
+    t = Tables(spark, base)
+    committed = arrival.committed_snapshots(t.fetch_runs, t.performance_rows)
+    alerts = changes.replay_over(committed, t.performance_rows)
+    rows = snapshots.snapshot_rows(committed, t.performance_rows, typed=False)
+    details = routing.alert_details(alerts.drop("snapshot_seq"), rows)
+    return alerts, routing.route_deliveries(details, t.subscriptions)
+
+
+def approx_reach_per_title(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct chats reached per title over the whole history."""
+    _, deliveries = committed_deliveries(spark, base)
+    return approx.approx_reach_per_title(deliveries)
+
+
+def approx_sellout_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of hours from on sale to sold out, per title."""
+    return approx.approx_sellout_hours(performance_lifetime(spark, base))
+
+
+def approx_top_alert_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Titles with at least one percent of all alerts ever raised."""
+    return approx.heavy_hitter_titles(replay_alerts(spark, base))
+
+
+def approx_distinct_shows(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct shows each venue ever listed."""
+    return approx.approx_distinct_shows(Tables(spark, base).performance_rows)
+
+
+def sample_pages_for_review(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible five-percent sample of stored pages, every venue present."""
+    return sampling.sample_pages(Tables(spark, base).timetable_pages)
+
+
+def title_spelling_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of spellings under which one title appears."""
+    checkpoint_root(spark)
+    return spelling.title_spelling_groups(Tables(spark, base).performance_rows)

@@ -48,7 +48,8 @@ def route_deliveries(details: DataFrame, subscriptions: DataFrame,
         F.col("name").alias("matched"),
         delivery_text(F.lit(ROUTE_LABELS["title"]), F.col("name"), F.col("message")).alias("text"))
     weekday_side = details.select(
-        *keep, F.lower("day_of_week").alias("_key"), F.lit("weekday").alias("route"),
+        *keep, F.xxhash64(*[F.col(c) for c in ["venue_id", "run_id", "message", *RAW_FIELDS]]).alias("_h"),
+        F.lower("day_of_week").alias("_key"), F.lit("weekday").alias("route"),
         F.col("day_of_week").alias("matched"),
         delivery_text(F.lit(ROUTE_LABELS["weekday"]), F.col("day_of_week"), F.col("message")).alias("text"))
 
@@ -60,7 +61,7 @@ def route_deliveries(details: DataFrame, subscriptions: DataFrame,
     titled = title_side.join(by_title, title_side["_key"] == by_title["_skey"], "inner")
     weekdays = salted_join(weekday_side.where(F.col("_key").isNotNull()), by_weekday,
                            big_keys=["_key"], small_keys=["_skey"], buckets=weekday_buckets,
-                           salt_from=["venue_id", "run_id", *ALERT_KEY, "message", "type", "scene"])
+                           salt_from=["_h"])
     cols = ["venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message"]
     return titled.select(*cols).unionByName(weekdays.select(*cols))
 

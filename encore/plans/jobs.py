@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import (analytics, approx, arrival, catalog, changes, extract, history, quality, requests,
+from encore.operators import (analytics, approx, arrival, catalog, changes, extract, forecast, history, quality, requests,
                               routing, sampling, snapshots, spelling)
 from encore.schemas import RAW_FIELDS
 from encore.session import checkpoint_root
@@ -370,3 +370,18 @@ def title_spelling_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of spellings under which one title appears."""
     checkpoint_root(spark)
     return spelling.title_spelling_groups(Tables(spark, base).performance_rows)
+
+
+# --- forecasts -------------------------------------------------------------------
+
+def sellout_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each show on sale sells out before it starts."""
+    checkpoint_root(spark)
+    _, acc, rows = _snapshots(spark, base)
+    return forecast.sellout_forecast(acc, rows)
+
+
+def ticket_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets left per show on sale one, three and seven days ahead."""
+    _, acc, rows = _snapshots(spark, base)
+    return forecast.ticket_demand_forecast(acc, rows)

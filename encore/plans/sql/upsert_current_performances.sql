@@ -22,7 +22,7 @@ u AS (
   WHERE r.date IS NOT NULL AND r.time IS NOT NULL AND r.name IS NOT NULL
   GROUP BY r.venue_id, r.seq, a.fetched_at, a.newest, r.date, r.time, r.name, r.scene HAVING count(*) = 1)
 SELECT venue_id, date, time, name, scene,
-       arg_max(day_of_week, seq) AS day_of_week, arg_max(type, seq) AS type, arg_max(age, seq) AS age,
-       arg_max(tickets, seq) AS tickets, arg_max(price, seq) AS price, arg_max(tickets_num, seq) AS tickets_num,
+       arg_max_null(day_of_week, seq) AS day_of_week, arg_max_null(type, seq) AS type, arg_max_null(age, seq) AS age,
+       arg_max_null(tickets, seq) AS tickets, arg_max_null(price, seq) AS price, arg_max_null(tickets_num, seq) AS tickets_num,
        max(seq) = any_value(newest) AS listed, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM u GROUP BY venue_id, date, time, name, scene

@@ -47,6 +47,8 @@ def _norm(v):
         return pd.Timestamp(v).to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:

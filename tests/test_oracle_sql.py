@@ -2,15 +2,22 @@
 
 import pytest
 
-from encore.plans import jobs
+from encore.plans import jobs, refresh, streams
 from encore.plans import sql as reference_sql
 from tests.compare import assert_same_bag, data_dir, spark_rows, sql_rows
 
 
+def job(name):
+    for module in (jobs, streams, refresh):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_job_matches_reference_sql(spark, name, scale):
     base = data_dir(scale)
-    actual = spark_rows(getattr(jobs, name)(spark, base))
+    actual = spark_rows(job(name)(spark, base))
     expected = sql_rows(base, reference_sql.load(name))
     assert_same_bag(actual, expected)

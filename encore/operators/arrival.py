@@ -19,19 +19,22 @@ from encore.operators.snapshots import SUCCESS, distinct_rows
 def arrivals(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """Candidate runs (status 'success' with rows) with arrival order facts.
 
-    Columns: venue_id, run_id, fetched_at, landed (first ``loaded_at``),
-    set_aside (fetched no later than an earlier-landed candidate of the
-    venue), cards.
+    A run is complete when its last row has landed, so runs are taken in
+    order of their largest ``loaded_at``.  Columns: venue_id, run_id,
+    fetched_at, landed (the run's first ``loaded_at``), set_aside (fetched
+    no later than an earlier-completed candidate of the venue), cards.
     """
     per_run = distinct_rows(performance_rows).groupBy("run_id").agg(
-        F.min("loaded_at").alias("landed"), F.count(F.lit(1)).alias("cards"))
+        F.min("loaded_at").alias("landed"), F.max("loaded_at").alias("_complete"),
+        F.count(F.lit(1)).alias("cards"))
     ok = (fetch_runs.where(F.col("status") == SUCCESS)
           .select("run_id", "venue_id", F.col("started_at").alias("fetched_at")))
     runs = ok.join(per_run, "run_id")
-    earlier = (Window.partitionBy("venue_id").orderBy("landed", "fetched_at", "run_id")
+    earlier = (Window.partitionBy("venue_id").orderBy("_complete", "fetched_at", "run_id")
                .rowsBetween(Window.unboundedPreceding, -1))
     newest_before = F.max("fetched_at").over(earlier)
-    return runs.withColumn("set_aside", F.coalesce(F.col("fetched_at") <= newest_before, F.lit(False)))
+    return (runs.withColumn("set_aside", F.coalesce(F.col("fetched_at") <= newest_before, F.lit(False)))
+            .drop("_complete"))
 
 
 def committed_snapshots(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:

@@ -74,12 +74,13 @@ def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables
         progress = tables.progress.latest_before(batch_id)
         baseline = tables.baseline.latest_before(batch_id)
 
-        landed = rows.groupBy("run_id").agg(F.min("loaded_at").alias("landed"))
+        landed = rows.groupBy("run_id").agg(F.min("loaded_at").alias("landed"),
+                                            F.max("loaded_at").alias("_complete"))
         usable = (fetch_runs.where(F.col("status") == SUCCESS)
                   .select("run_id", "venue_id", F.col("started_at").alias("fetched_at")))
         runs = usable.join(landed, "run_id").join(
             progress.select("venue_id", "last_fetched_at"), "venue_id", "left")
-        earlier = (Window.partitionBy("venue_id").orderBy("landed", "fetched_at", "run_id")
+        earlier = (Window.partitionBy("venue_id").orderBy("_complete", "fetched_at", "run_id")
                    .rowsBetween(Window.unboundedPreceding, -1))
         prior = F.greatest(F.max("fetched_at").over(earlier), F.col("last_fetched_at"))
         runs = runs.withColumn("set_aside", F.coalesce(F.col("fetched_at") <= prior, F.lit(False)))

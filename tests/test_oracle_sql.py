@@ -14,7 +14,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_job_matches_reference_sql(spark, name, scale):
     base = data_dir(scale)

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from encore.schemas import ALERT_KEY
 
-# log2 of the HLL register count: relative standard error about 0.8%.
-HLL_LG_K = 14
+# log2 of the HLL register count: relative standard error about 0.4%, so a
+# 2% bound is five standard errors away.  Small groups stay in the sketch's
+# exact list mode, which is what keeps counts below a few hundred exact.
+HLL_LG_K = 16
 PERCENTILE_ACCURACY = 10_000
 
 

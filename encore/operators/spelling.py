@@ -38,12 +38,13 @@ def spelling_edges(performance_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             .where(F.col("name") != F.col("_root"))
             .select(F.col("_root").alias("a"), F.col("name").alias("b")))
 
-    runs = performance_rows.select("venue_id", "run_id", "fetched_at").distinct()
+    # One fetch time per run, even if a stray row carries another.
+    runs = performance_rows.groupBy("venue_id", "run_id").agg(F.min("fetched_at").alias("fetched_at"))
     runs = runs.withColumn("_seq", F.row_number().over(
         Window.partitionBy("venue_id").orderBy("fetched_at", "run_id")))
     slots = (named.where(F.col("date").isNotNull() & F.col("time").isNotNull() & F.col("scene").isNotNull())
              .select("venue_id", "run_id", "date", "time", "scene", "name").distinct()
-             .join(runs.select("run_id", "_seq"), "run_id"))
+             .join(runs.select("venue_id", "run_id", "_seq"), ["venue_id", "run_id"]))
     later = slots.select("venue_id", (F.col("_seq") - 1).alias("_seq"), "date", "time", "scene",
                          F.col("name").alias("_next"))
     consecutive = (slots.join(later, ["venue_id", "_seq", "date", "time", "scene"])

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import ship_package
+
 # Elements that never have content or an end tag in HTML.
 VOID_TAGS = frozenset([
     "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem", "meta",
@@ -269,6 +271,7 @@ def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFram
                 pa.array(cards, arrow_schema.field("cards").type),
             ], schema=arrow_schema)
 
+    ship_package(pages.sparkSession)
     distinct = pages.dropDuplicates(["page_id"]).select("page_id", "run_id", "venue_id", "fetched_at", "html")
     return distinct.mapInArrow(parse_batches, schema)
 

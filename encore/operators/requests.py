@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from encore.functions.text import WEEKDAYS, weekday_name
 from encore.functions.validation import parse_birthday, parse_choice
 from encore.operators.catalog import user_subscription_lists
+from encore.session import ship_package
 
 AS_OF = dt.date(2026, 12, 31)
 
@@ -300,6 +301,7 @@ def apply_bot_requests(users: DataFrame, subscriptions: DataFrame, registrations
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     events = (init.unionByName(events_req).repartition(n, "chat_id", "kind")
               .sortWithinPartitions("chat_id", "kind", "request_seq"))
+    ship_package(requests.sparkSession)
     replayed = events.mapInPandas(_replay_lists, REPLAY_SCHEMA)
 
     commands = classified.select("request_seq", "command")

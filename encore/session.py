@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+_SHIPPED: set[str] = set()
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -61,3 +65,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, name)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Steps that run Python on executors (page parsing, request replay) pickle
+    functions of this package by reference, so the workers must be able to
+    import it wherever they run.  The package's sources are zipped once per
+    application and handed to ``addPyFile``, which is what ``--py-files``
+    does at submit time; Spark's file server then copies the zip to every
+    executor, including ones that join later.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="encore-pyfiles-")
+    archive = os.path.join(folder, "encore.zip")
+    root = os.path.dirname(PACKAGE_DIR)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(PACKAGE_DIR):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.snapshots import SUCCESS, distinct_rows
+from encore.operators.snapshots import SUCCESS
 
 
 def arrivals(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def arrivals(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     A run is complete when its last row has landed, so runs are taken in
     order of their largest ``loaded_at``.  Columns: venue_id, run_id,
     fetched_at, landed (the run's first ``loaded_at``), set_aside (fetched
-    no later than an earlier-completed candidate of the venue), cards.
+    no later than an earlier-completed candidate of the venue).  Only
+    ``run_id`` and ``loaded_at`` are read, combined map-side per run.
     """
-    per_run = distinct_rows(performance_rows).groupBy("run_id").agg(
-        F.min("loaded_at").alias("landed"), F.max("loaded_at").alias("_complete"),
-        F.count(F.lit(1)).alias("cards"))
+    per_run = performance_rows.groupBy("run_id").agg(
+        F.min("loaded_at").alias("landed"), F.max("loaded_at").alias("_complete"))
     ok = (fetch_runs.where(F.col("status") == SUCCESS)
           .select("run_id", "venue_id", F.col("started_at").alias("fetched_at")))
     runs = ok.join(per_run, "run_id")
@@ -40,8 +40,8 @@ def arrivals(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
 def committed_snapshots(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """Runs that are compared and committed in arrival order, numbered per
     venue like accepted snapshots (venue_id, snapshot_seq, run_id,
-    fetched_at, cards, landed)."""
+    fetched_at, landed)."""
     kept = arrivals(fetch_runs, performance_rows).where(~F.col("set_aside"))
     order = Window.partitionBy("venue_id").orderBy("fetched_at", "run_id")
     return kept.select("venue_id", F.row_number().over(order).cast("long").alias("snapshot_seq"),
-                       "run_id", "fetched_at", "cards", "landed")
+                       "run_id", "fetched_at", "landed")

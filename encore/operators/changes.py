@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import AVAILABLE_MESSAGE, low_stock_message
-from encore.operators.snapshots import accepted_snapshots, snapshot_rows, with_newest
+from encore.operators.snapshots import accepted_runs, snapshot_rows, with_newest
 from encore.schemas import ALERT_KEY, SHOW_KEY
 
 DEFAULT_THRESHOLD = 10
@@ -112,7 +112,7 @@ def replay_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
     show absent from ``n - 1`` counts as new even if it was listed before.
     Columns: venue_id, snapshot_seq, run_id, date, time, name, message.
     """
-    return replay_over(accepted_snapshots(fetch_runs, performance_rows), performance_rows, rules)
+    return replay_over(accepted_runs(fetch_runs, performance_rows), performance_rows, rules)
 
 
 def replay_over(accepted: DataFrame, performance_rows: DataFrame,
@@ -130,7 +130,7 @@ def replay_over(accepted: DataFrame, performance_rows: DataFrame,
 def latest_pair_rows(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """Typed rows of each venue's newest and previous accepted snapshots,
     for venues with at least two; adds ``newest_seq``."""
-    acc = with_newest(accepted_snapshots(fetch_runs, performance_rows))
+    acc = with_newest(accepted_runs(fetch_runs, performance_rows))
     acc = acc.where((F.col("newest_seq") >= 2) & (F.col("snapshot_seq") >= F.col("newest_seq") - 1))
     return snapshot_rows(acc, performance_rows)
 
@@ -203,7 +203,7 @@ def snapshot_changes(fetch_runs: DataFrame, performance_rows: DataFrame) -> Data
     keys held by several rows of a snapshot are left out.  A key can yield
     both a tickets and a price row.
     """
-    acc = with_newest(accepted_snapshots(fetch_runs, performance_rows))
+    acc = with_newest(accepted_runs(fetch_runs, performance_rows))
     rows = snapshot_rows(acc, performance_rows)
     single = unique_shows(rows, ["tickets_num", "price", "newest_seq"])
     after = single.where(F.col("snapshot_seq") >= 2).select(
@@ -232,7 +232,7 @@ def paired_counts(fetch_runs: DataFrame, performance_rows: DataFrame, value_cols
     """Every (new row, old row) pair of equal ``(date, time, name)`` between
     consecutive snapshots, carrying ``value_cols`` of both sides with suffixes
     ``_before`` and ``_after``.  Unmatched rows are not returned."""
-    acc = accepted_snapshots(fetch_runs, performance_rows)
+    acc = accepted_runs(fetch_runs, performance_rows)
     rows = snapshot_rows(acc, performance_rows).where(F.col("date").isNotNull() & F.col("time").isNotNull()
                                                       & F.col("name").isNotNull())
     cols = ["venue_id", "snapshot_seq", *ALERT_KEY]

@@ -29,44 +29,66 @@ def distinct_rows(performance_rows: DataFrame) -> DataFrame:
     return performance_rows.dropDuplicates()
 
 
-def accepted_snapshots(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
+def runs_with_rows(performance_rows: DataFrame) -> DataFrame:
+    """Ids of runs holding at least one raw row.
+
+    Reads the ``run_id`` column only and is combined map-side, so each task
+    ships one row per run it saw, not its rows.
+    """
+    return performance_rows.select("run_id").distinct()
+
+
+def accepted_runs(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """One row per usable fetch: status exactly 'success' and at least one row.
 
-    ``cards`` counts the run's distinct rows; ``snapshot_seq`` ranks the run
-    among its venue's accepted runs by ``fetched_at`` then ``run_id``.
-    Columns: venue_id, snapshot_seq, run_id, fetched_at, cards.
+    ``snapshot_seq`` ranks the run among its venue's accepted runs by
+    ``fetched_at`` then ``run_id``.  Columns: venue_id, snapshot_seq, run_id,
+    fetched_at.  The window is per venue over its runs (one row per fetch),
+    never over raw rows.
     """
-    cards = distinct_rows(performance_rows).groupBy("run_id").agg(F.count(F.lit(1)).alias("cards"))
     ok = (fetch_runs.where(F.col("status") == SUCCESS)
           .select("run_id", "venue_id", F.col("started_at").alias("fetched_at")))
-    runs = ok.join(cards, "run_id")
+    runs = ok.join(runs_with_rows(performance_rows), "run_id", "left_semi")
     order = Window.partitionBy("venue_id").orderBy("fetched_at", "run_id")
     return runs.select(
         "venue_id",
         F.row_number().over(order).cast("long").alias("snapshot_seq"),
-        "run_id", "fetched_at", "cards",
+        "run_id", "fetched_at",
     )
 
 
+def accepted_snapshots(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
+    """Accepted runs with ``cards``, the number of distinct rows of the run.
+
+    Columns: venue_id, snapshot_seq, run_id, fetched_at, cards.
+    """
+    acc = accepted_runs(fetch_runs, performance_rows)
+    cards = snapshot_rows(acc, performance_rows, typed=False).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("cards"))
+    return acc.join(cards, "run_id").select("venue_id", "snapshot_seq", "run_id", "fetched_at", "cards")
+
+
 def with_newest(accepted: DataFrame) -> DataFrame:
     """Add ``newest_seq``, the venue's largest ``snapshot_seq``."""
     return accepted.withColumn("newest_seq", F.max("snapshot_seq").over(Window.partitionBy("venue_id")))
 
 
 def snapshot_rows(accepted: DataFrame, performance_rows: DataFrame, typed: bool = True) -> DataFrame:
-    """The distinct rows of every accepted snapshot, tagged with its number.
+    """The distinct rows of the given snapshots, tagged with their number.
 
     Adds ``snapshot_seq`` (and ``newest_seq`` when present in ``accepted``);
     with ``typed`` also the integer ticket count and prices.
     """
     tags = [c for c in ("run_id", "snapshot_seq", "newest_seq") if c in accepted.columns]
-    rows = distinct_rows(performance_rows).join(accepted.select(*tags), "run_id")
+    # Select the runs first, then drop repeated rows of those runs only: the
+    # run table is small, so this join filters the raw rows before any shuffle.
+    rows = distinct_rows(performance_rows.join(accepted.select(*tags), "run_id"))
     return with_typed_labels(rows) if typed else rows
 
 
 def newest_snapshot_rows(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """Distinct typed rows of each venue's newest accepted snapshot."""
-    acc = with_newest(accepted_snapshots(fetch_runs, performance_rows))
+    acc = with_newest(accepted_runs(fetch_runs, performance_rows))
     current = acc.where(F.col("snapshot_seq") == F.col("newest_seq"))
     return snapshot_rows(current, performance_rows)
 
@@ -74,7 +96,7 @@ def newest_snapshot_rows(fetch_runs: DataFrame, performance_rows: DataFrame) ->
 def snapshots_as_of(fetch_runs: DataFrame, performance_rows: DataFrame, moment) -> DataFrame:
     """Distinct typed rows of each venue's newest accepted snapshot fetched
     at or before ``moment`` (a timestamp literal or column)."""
-    acc = accepted_snapshots(fetch_runs, performance_rows).where(F.col("fetched_at") <= F.lit(moment))
+    acc = accepted_runs(fetch_runs, performance_rows).where(F.col("fetched_at") <= F.lit(moment))
     acc = acc.withColumn("_last", F.max("snapshot_seq").over(Window.partitionBy("venue_id")))
     current = acc.where(F.col("snapshot_seq") == F.col("_last")).drop("_last")
     return snapshot_rows(current, performance_rows)

@@ -68,7 +68,7 @@ def title_sales_velocity(spark: SparkSession, base: str) -> DataFrame:
 
 def _snapshots(spark: SparkSession, base: str):
     t = Tables(spark, base)
-    acc = snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
+    acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
     return t, acc, snapshots.snapshot_rows(acc, t.performance_rows)
 
 
@@ -207,7 +207,7 @@ def delivery_fanout(spark: SparkSession, base: str) -> DataFrame:
 def venue_daily_availability(spark: SparkSession, base: str) -> DataFrame:
     """Per venue and day: listed, on-sale and sold-out shows, tickets left."""
     t = Tables(spark, base)
-    acc = snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
+    acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
     return analytics.venue_daily_availability(acc, lambda subset: snapshots.snapshot_rows(subset, t.performance_rows))
 
 
@@ -224,7 +224,7 @@ def alert_volume_by_title(spark: SparkSession, base: str) -> DataFrame:
 def venue_fetch_health(spark: SparkSession, base: str) -> DataFrame:
     """Per venue: fetch reliability and the longest gap between snapshots."""
     t = Tables(spark, base)
-    acc = snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
+    acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
     return analytics.venue_fetch_health(t.fetch_runs, acc)
 
 

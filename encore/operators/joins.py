@@ -36,3 +36,36 @@ def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_key
     cond = [salted_big["_salt"] == salted_small["_salt"]]
     cond += [salted_big[b] == salted_small[s] for b, s in zip(big_keys, small_keys)]
     return salted_big.join(salted_small, cond, "inner").drop(salted_big["_salt"]).drop(salted_small["_salt"])
+
+
+# A key with at least this many rows on the split side is treated as hot.
+HOT_KEY_MIN_ROWS = 50_000
+# At most this many hot keys are handled; the list is broadcast, so it is bounded.
+HOT_KEY_LIMIT = 256
+
+
+def hot_key_join(copied: DataFrame, split: DataFrame, copied_key: str, split_key: str, buckets: int,
+                 split_salt_from: list[str], min_rows: int = HOT_KEY_MIN_ROWS,
+                 max_keys: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Inner equi-join ``copied.copied_key == split.split_key`` that spreads hot keys.
+
+    A key is hot when ``split`` holds at least ``min_rows`` rows of it (for
+    example a title that a third of all chats follow).  The hot keys, at most
+    ``max_keys`` of the largest, are found with one aggregate and broadcast
+    (their number is bounded, not their data).  Rows of ``split`` with a hot
+    key go to one of ``buckets`` salts by a hash of ``split_salt_from``; rows
+    of ``copied`` with a hot key are copied once per salt.  All other keys
+    join as usual with salt 0.  The result equals the plain inner join.
+    """
+    counts = split.groupBy(F.col(split_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_hot_n"))
+    hot = (counts.where(F.col("_hot_n") >= min_rows).orderBy(F.col("_hot_n").desc()).limit(max_keys)
+           .select("_hot_key", F.lit(True).alias("_hot")))
+    hot = F.broadcast(hot)
+    s = split.join(hot, split[split_key] == hot["_hot_key"], "left").drop("_hot_key")
+    s = s.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in split_salt_from]),
+                                                           F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
+    c = copied.join(hot, copied[copied_key] == hot["_hot_key"], "left").drop("_hot_key")
+    c = c.withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                        .otherwise(F.array(F.lit(0))))).drop("_hot")
+    joined = c.join(s, (c[copied_key] == s[split_key]) & (c["_salt"] == s["_salt"]), "inner")
+    return joined.drop(c["_salt"]).drop(s["_salt"])

@@ -7,8 +7,10 @@ message text depends only on the detail row and the route, so it is
 rendered before the fan-out; the fan-out then only copies finished rows.
 
 The weekday route has at most seven keys, so a plain shuffle join would
-leave all but seven tasks idle; it is salted.  The title route relies on
-adaptive execution to split a hot title's partition.
+leave all but seven tasks idle; it is salted.  On the title route one title
+can be followed by a large share of all chats; such hot titles are found
+with an aggregate and their subscribers are split over many tasks, with the
+title's detail rows copied to each (see :func:`hot_key_join`).
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import ROUTE_LABELS, delivery_text
-from encore.operators.joins import salted_join
+from encore.operators.joins import hot_key_join, salted_join
 from encore.schemas import ALERT_KEY, RAW_FIELDS
 
 WEEKDAY_SALT_BUCKETS = 16
+HOT_TITLE_BUCKETS = 32
 
 
 def alert_details(alerts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
@@ -35,12 +38,14 @@ def alert_details(alerts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
 
 
 def route_deliveries(details: DataFrame, subscriptions: DataFrame,
-                     weekday_buckets: int = WEEKDAY_SALT_BUCKETS) -> DataFrame:
+                     weekday_buckets: int = WEEKDAY_SALT_BUCKETS, title_buckets: int = HOT_TITLE_BUCKETS,
+                     hot_title_rows: int | None = None) -> DataFrame:
     """Fan detail rows out to title and weekday subscribers.
 
     Returns venue_id, run_id, chat_id, route, matched, text, plus the alert's
     date, time, name and message (callers project them away).  A chat that
     follows both the title and the weekday gets both deliveries.
+    ``hot_title_rows`` sets how many subscribers make a title hot.
     """
     keep = ["venue_id", "run_id", *ALERT_KEY, "message"]
     title_side = details.select(
@@ -58,7 +63,9 @@ def route_deliveries(details: DataFrame, subscriptions: DataFrame,
     by_weekday = (subscriptions.where(F.col("day_of_week").isNotNull())
                   .select("chat_id", F.lower("day_of_week").alias("_skey")))
 
-    titled = title_side.join(by_title, title_side["_key"] == by_title["_skey"], "inner")
+    hot = {} if hot_title_rows is None else {"min_rows": hot_title_rows}
+    titled = hot_key_join(title_side.where(F.col("_key").isNotNull()), by_title, "_key", "_skey",
+                          title_buckets, ["chat_id"], **hot)
     weekdays = salted_join(weekday_side.where(F.col("_key").isNotNull()), by_weekday,
                            big_keys=["_key"], small_keys=["_skey"], buckets=weekday_buckets,
                            salt_from=["_h"])

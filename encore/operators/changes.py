@@ -13,11 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import AVAILABLE_MESSAGE, low_stock_message
-from encore.operators.snapshots import accepted_runs, snapshot_rows, with_newest
+from encore.operators.snapshots import SHOW_CLUSTER, accepted_runs, all_present, snapshot_rows, with_newest
 from encore.schemas import ALERT_KEY, SHOW_KEY
 
 DEFAULT_THRESHOLD = 10
@@ -96,12 +96,34 @@ def evaluate_rules(new: DataFrame, old: DataFrame, pair_keys: list[str],
             .drop(*[h for h in helper if h in new.columns]))
 
 
-def consecutive_pairs(snap_rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split snapshot rows into the new side (seq >= 2) and the old side,
-    shifted to the number of the snapshot that follows it."""
-    new = snap_rows.where(F.col("snapshot_seq") >= 2).select(*columns)
-    old = snap_rows.select(*[(F.col(c) + 1).alias(c) if c == "snapshot_seq" else F.col(c) for c in columns])
-    return new, old
+def evaluate_consecutive(rows: DataFrame, rules: list[TicketRule], key: list[str] = ALERT_KEY,
+                         count: str = "tickets_num") -> DataFrame:
+    """Alerts of every snapshot against the one just before it, in one window.
+
+    ``rows``: distinct rows of densely numbered snapshots with venue_id,
+    snapshot_seq, the key and ``count``.  Per venue and key, the frame
+    ``rangeBetween(-1, -1)`` over ``snapshot_seq`` holds exactly the rows of
+    the previous snapshot, so each new row sees how many old rows of its key
+    satisfy each rule's "before" condition without any join; that many
+    copies of the alert are emitted (bag semantics).  A row whose key has a
+    NULL part never matches.  Returns the input columns plus ``message`` for
+    rows of ``snapshot_seq >= 2``.
+    """
+    b = F.col(count)
+    prev = Window.partitionBy("venue_id", *key).orderBy("snapshot_seq").rangeBetween(-1, -1)
+    complete = all_present(key)
+    matched = F.when(complete, F.count(F.lit(1)).over(prev)).otherwise(F.lit(0))
+    null_b = F.lit(None).cast("int")
+    a = F.col(count)
+    repeats = []
+    for r in rules:
+        satisfied = F.coalesce(F.sum(F.when(r.before(b), 1).otherwise(0)).over(prev), F.lit(0))
+        olds = F.when(matched == 0, F.when(r.before(null_b), 1).otherwise(0)).otherwise(satisfied)
+        times = F.when(r.after(a), olds).otherwise(0)
+        repeats.append(F.array_repeat(r.message(a), times.cast("int")))
+    flagged = rows.withColumn("_messages", F.flatten(F.array(*repeats)))
+    return (flagged.where((F.col("snapshot_seq") >= 2) & (F.size("_messages") > 0))
+            .select(*rows.columns, F.explode("_messages").alias("message")))
 
 
 def replay_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
@@ -118,21 +140,22 @@ def replay_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
 def replay_over(accepted: DataFrame, performance_rows: DataFrame,
                 rules: list[TicketRule] | None = None) -> DataFrame:
     """Replay the ticket rules over any densely numbered set of snapshots
-    (``accepted``: venue_id, snapshot_seq, run_id)."""
+    (``accepted``: venue_id, snapshot_seq, run_id).  The rows are clustered
+    by venue and key once; deduplication and the comparison window reuse it."""
     rules = rules or default_rules()
-    rows = snapshot_rows(accepted, performance_rows)
+    rows = snapshot_rows(accepted, performance_rows, cluster_by=SHOW_CLUSTER)
     cols = ["venue_id", "snapshot_seq", "run_id", *ALERT_KEY, "tickets_num"]
-    new, old = consecutive_pairs(rows, cols)
-    out = evaluate_rules(new, old.drop("run_id"), ["venue_id", "snapshot_seq"], rules)
+    out = evaluate_consecutive(rows.select(*cols), rules)
     return out.select("venue_id", "snapshot_seq", "run_id", *ALERT_KEY, "message")
 
 
 def latest_pair_rows(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """Typed rows of each venue's newest and previous accepted snapshots,
-    for venues with at least two; adds ``newest_seq``."""
+    for venues with at least two; adds ``newest_seq``.  Clustered like the
+    rows :func:`detect_alerts` compares, so a plan using both shuffles once."""
     acc = with_newest(accepted_runs(fetch_runs, performance_rows))
     acc = acc.where((F.col("newest_seq") >= 2) & (F.col("snapshot_seq") >= F.col("newest_seq") - 1))
-    return snapshot_rows(acc, performance_rows)
+    return snapshot_rows(acc, performance_rows, cluster_by=SHOW_CLUSTER)
 
 
 def detect_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
@@ -144,13 +167,13 @@ def detect_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
     time, name and message as text.
     """
     rules = rules or default_rules()
-    rows = latest_pair_rows(fetch_runs, performance_rows)
-    cols = ["venue_id", "snapshot_seq", "run_id", *ALERT_KEY, "tickets_num"]
-    new = rows.where(F.col("snapshot_seq") == F.col("newest_seq")).select(*cols)
-    old = (rows.where(F.col("snapshot_seq") == F.col("newest_seq") - 1)
-           .select("venue_id", (F.col("snapshot_seq") + 1).alias("snapshot_seq"), *ALERT_KEY, "tickets_num"))
-    out = evaluate_rules(new, old, ["venue_id", "snapshot_seq"], rules)
-    out = out.select("venue_id", "run_id", *ALERT_KEY, "message")
+    acc = with_newest(accepted_runs(fetch_runs, performance_rows))
+    acc = acc.where((F.col("newest_seq") >= 2) & (F.col("snapshot_seq") >= F.col("newest_seq") - 1))
+    rows = snapshot_rows(acc, performance_rows, cluster_by=SHOW_CLUSTER)
+    cols = ["venue_id", "snapshot_seq", "newest_seq", "run_id", *ALERT_KEY, "tickets_num"]
+    out = evaluate_consecutive(rows.select(*cols), rules)
+    out = out.where(F.col("snapshot_seq") == F.col("newest_seq")).select(
+        "venue_id", "run_id", *ALERT_KEY, "message")
     return out.orderBy(*ALERT_KEY, "message", "venue_id", "run_id") if sort else out
 
 
@@ -186,44 +209,43 @@ def unique_shows(snap_rows: DataFrame, values: list[str]) -> DataFrame:
     return grouped.where(F.col("_n") == 1).drop("_n")
 
 
-def _null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join on ``keys`` with NULL equal to NULL, keys coalesced."""
-    l = left.select(*[F.col(c).alias(f"_l_{c}") if c in keys else F.col(c) for c in left.columns])
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [F.col(f"_l_{k}").eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    joined = l.join(r, cond, "full_outer")
-    rest = [c for c in joined.columns if not (c.startswith("_l_") or c.startswith("_r_"))]
-    return joined.select(*[F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys], *rest)
-
-
 def snapshot_changes(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:
     """Shows added, removed, re-counted or re-priced between consecutive snapshots.
 
     Key ``(date, time, name, scene)``; rows with a NULL date, time or name and
     keys held by several rows of a snapshot are left out.  A key can yield
-    both a tickets and a price row.
+    both a tickets and a price row.  Each show's unique rows are ordered by
+    snapshot in one window (the rows are already clustered by venue and
+    show): the previous row tells whether the show is new or changed, the
+    next one whether it disappears.
     """
     acc = with_newest(accepted_runs(fetch_runs, performance_rows))
-    rows = snapshot_rows(acc, performance_rows)
+    rows = snapshot_rows(acc, performance_rows, cluster_by=SHOW_CLUSTER)
     single = unique_shows(rows, ["tickets_num", "price", "newest_seq"])
-    after = single.where(F.col("snapshot_seq") >= 2).select(
-        "venue_id", "snapshot_seq", *SHOW_KEY, F.lit(True).alias("_a"),
-        F.col("tickets_num").alias("tickets_after"), F.col("price").alias("price_after"))
-    before = single.where(F.col("snapshot_seq") < F.col("newest_seq")).select(
-        "venue_id", (F.col("snapshot_seq") + 1).alias("snapshot_seq"), *SHOW_KEY, F.lit(True).alias("_b"),
-        F.col("tickets_num").alias("tickets_before"), F.col("price").alias("price_before"))
-    both = _null_safe_full_join(after, before, ["venue_id", "snapshot_seq", *SHOW_KEY])
-    in_after = F.coalesce(F.col("_a"), F.lit(False))
-    in_before = F.coalesce(F.col("_b"), F.lit(False))
-    kinds = F.array(
-        F.when(in_after & ~in_before, F.lit("added")),
-        F.when(in_before & ~in_after, F.lit("removed")),
-        F.when(in_after & in_before & ~F.col("tickets_before").eqNullSafe(F.col("tickets_after")),
-               F.lit("tickets_changed")),
-        F.when(in_after & in_before & ~F.col("price_before").eqNullSafe(F.col("price_after")),
-               F.lit("price_changed")),
+    order = Window.partitionBy("venue_id", *SHOW_KEY).orderBy("snapshot_seq")
+    seq = F.col("snapshot_seq")
+    prev_seq, next_seq = F.lag("snapshot_seq").over(order), F.lead("snapshot_seq").over(order)
+    prev_tickets, prev_price = F.lag("tickets_num").over(order), F.lag("price").over(order)
+    tickets, price = F.col("tickets_num"), F.col("price")
+    continued = F.coalesce(prev_seq == seq - 1, F.lit(False))
+    null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def change(kind, at, t_before, t_after, p_before, p_after):
+        return F.struct(at.alias("snapshot_seq"), F.lit(kind).alias("change"),
+                        t_before.alias("tickets_before"), t_after.alias("tickets_after"),
+                        p_before.alias("price_before"), p_after.alias("price_after"))
+
+    changes = F.array(
+        F.when((seq >= 2) & ~continued, change("added", seq, null_int, tickets, null_str, price)),
+        F.when((seq < F.col("newest_seq")) & ~F.coalesce(next_seq == seq + 1, F.lit(False)),
+               change("removed", seq + 1, tickets, null_int, price, null_str)),
+        F.when(continued & ~prev_tickets.eqNullSafe(tickets),
+               change("tickets_changed", seq, prev_tickets, tickets, prev_price, price)),
+        F.when(continued & ~prev_price.eqNullSafe(price),
+               change("price_changed", seq, prev_tickets, tickets, prev_price, price)),
     )
-    return (both.withColumn("change", F.explode(F.filter(kinds, lambda k: k.isNotNull())))
+    found = single.select("venue_id", *SHOW_KEY, F.filter(changes, lambda c: c.isNotNull()).alias("_c"))
+    return (found.select("venue_id", *SHOW_KEY, F.inline("_c"))
             .select("venue_id", "snapshot_seq", *SHOW_KEY, "change",
                     "tickets_before", "tickets_after", "price_before", "price_after"))
 

@@ -73,16 +73,31 @@ def with_newest(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("newest_seq", F.max("snapshot_seq").over(Window.partitionBy("venue_id")))
 
 
-def snapshot_rows(accepted: DataFrame, performance_rows: DataFrame, typed: bool = True) -> DataFrame:
+# Clustering of snapshot rows that every per-show step can reuse: the
+# deduplication, per-snapshot key aggregates and per-show windows all group
+# by a superset of these columns, so one shuffle serves them all.  One show
+# of one venue holds at most one row per card and snapshot, so no cluster
+# grows with the number of venues or titles.
+SHOW_CLUSTER = ["venue_id", "date", "time", "name"]
+
+
+def snapshot_rows(accepted: DataFrame, performance_rows: DataFrame, typed: bool = True,
+                  cluster_by: list[str] | None = None) -> DataFrame:
     """The distinct rows of the given snapshots, tagged with their number.
 
     Adds ``snapshot_seq`` (and ``newest_seq`` when present in ``accepted``);
-    with ``typed`` also the integer ticket count and prices.
+    with ``typed`` also the integer ticket count and prices.  With
+    ``cluster_by`` the rows are hash-partitioned by those columns before the
+    deduplication, so later steps grouped by a superset of them need no
+    further shuffle.
     """
     tags = [c for c in ("run_id", "snapshot_seq", "newest_seq") if c in accepted.columns]
     # Select the runs first, then drop repeated rows of those runs only: the
     # run table is small, so this join filters the raw rows before any shuffle.
-    rows = distinct_rows(performance_rows.join(accepted.select(*tags), "run_id"))
+    selected = performance_rows.join(accepted.select(*tags), "run_id")
+    if cluster_by:
+        selected = selected.repartition(*cluster_by)
+    rows = distinct_rows(selected)
     return with_typed_labels(rows) if typed else rows
 
 

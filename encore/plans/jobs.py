@@ -69,7 +69,7 @@ def title_sales_velocity(spark: SparkSession, base: str) -> DataFrame:
 def _snapshots(spark: SparkSession, base: str):
     t = Tables(spark, base)
     acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
-    return t, acc, snapshots.snapshot_rows(acc, t.performance_rows)
+    return t, acc, snapshots.snapshot_rows(acc, t.performance_rows, cluster_by=snapshots.SHOW_CLUSTER)
 
 
 def sellout_events(spark: SparkSession, base: str) -> DataFrame:

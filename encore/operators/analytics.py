@@ -105,3 +105,26 @@ def venue_fetch_health(fetch_runs: DataFrame, accepted: DataFrame) -> DataFrame:
             .select("venue_id", "runs", "succeeded", "partial", "failed",
                     F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
                     "longest_gap_hours", "last_accepted"))
+
+
+def alert_latency(alerts: DataFrame, accepted: DataFrame, performance_rows: DataFrame) -> DataFrame:
+    """Per venue and week of fetch: how long after the fetch the alerting
+    runs' rows had all landed, i.e. how stale alerts are when they can first
+    be sent.
+
+    ``alerts`` carry ``run_id``; ``accepted`` gives each run's ``fetched_at``.
+    A run has landed when its last row has (largest ``loaded_at``), read per
+    run with a map-side combined aggregate.  Columns: venue_id, week_start
+    (Monday), runs (alerting runs), alerts, avg_hours (per alert), max_hours.
+    """
+    landed = performance_rows.groupBy("run_id").agg(F.max("loaded_at").alias("_landed"))
+    per_run = (alerts.groupBy("venue_id", "run_id").agg(F.count(F.lit(1)).alias("_alerts"))
+               .join(accepted.select("run_id", "fetched_at"), "run_id")
+               .join(landed, "run_id"))
+    hours = (F.unix_micros(F.col("_landed").cast("timestamp"))
+             - F.unix_micros(F.col("fetched_at").cast("timestamp"))) / F.lit(3.6e9)
+    week = F.to_date(F.date_trunc("week", F.col("fetched_at").cast("timestamp")))
+    return (per_run.withColumn("_h", hours).groupBy("venue_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("_alerts").cast("long").alias("alerts"),
+        (F.sum(F.col("_h") * F.col("_alerts")) / F.sum("_alerts")).alias("avg_hours"),
+        F.max("_h").alias("max_hours")))

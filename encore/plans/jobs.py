@@ -221,6 +221,14 @@ def alert_volume_by_title(spark: SparkSession, base: str) -> DataFrame:
     return analytics.alert_volume_by_title(replay_alerts(spark, base))
 
 
+def alert_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue and week: hours from fetch to the landing of alerting runs."""
+    t = Tables(spark, base)
+    acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
+    alerts = changes.replay_over(acc, t.performance_rows)
+    return analytics.alert_latency(alerts, acc, t.performance_rows)
+
+
 def venue_fetch_health(spark: SparkSession, base: str) -> DataFrame:
     """Per venue: fetch reliability and the longest gap between snapshots."""
     t = Tables(spark, base)

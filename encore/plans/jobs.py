@@ -208,7 +208,8 @@ def venue_daily_availability(spark: SparkSession, base: str) -> DataFrame:
     """Per venue and day: listed, on-sale and sold-out shows, tickets left."""
     t = Tables(spark, base)
     acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
-    return analytics.venue_daily_availability(acc, lambda subset: snapshots.snapshot_rows(subset, t.performance_rows))
+    return analytics.venue_daily_availability(
+        acc, lambda subset: snapshots.snapshot_rows(subset, t.performance_rows, cluster_by=snapshots.SHOW_CLUSTER))
 
 
 def top_selling_titles(spark: SparkSession, base: str) -> DataFrame:

@@ -253,15 +253,20 @@ def snapshot_changes(fetch_runs: DataFrame, performance_rows: DataFrame) -> Data
 def paired_counts(fetch_runs: DataFrame, performance_rows: DataFrame, value_cols: list[str]) -> DataFrame:
     """Every (new row, old row) pair of equal ``(date, time, name)`` between
     consecutive snapshots, carrying ``value_cols`` of both sides with suffixes
-    ``_before`` and ``_after``.  Unmatched rows are not returned."""
+    ``_before`` and ``_after``.  Unmatched rows are not returned.
+
+    The rows are clustered by venue and key once; each new row gathers the
+    values of its key's rows in the previous snapshot (frame
+    ``rangeBetween(-1, -1)``, a handful of cards) and is paired with each.
+    """
     acc = accepted_runs(fetch_runs, performance_rows)
-    rows = snapshot_rows(acc, performance_rows).where(F.col("date").isNotNull() & F.col("time").isNotNull()
-                                                      & F.col("name").isNotNull())
+    rows = snapshot_rows(acc, performance_rows, cluster_by=SHOW_CLUSTER).where(all_present(ALERT_KEY))
+    prev = Window.partitionBy("venue_id", *ALERT_KEY).orderBy("snapshot_seq").rangeBetween(-1, -1)
+    olds = F.collect_list(F.struct(*[F.col(c).alias(f"{c}_before") for c in value_cols])).over(prev)
     cols = ["venue_id", "snapshot_seq", *ALERT_KEY]
-    new = rows.where(F.col("snapshot_seq") >= 2).select(*cols, *[F.col(c).alias(f"{c}_after") for c in value_cols])
-    old = rows.select("venue_id", (F.col("snapshot_seq") + 1).alias("snapshot_seq"), *ALERT_KEY,
-                      *[F.col(c).alias(f"{c}_before") for c in value_cols])
-    return new.join(old, cols, "inner")
+    gathered = rows.select(*cols, *[F.col(c).alias(f"{c}_after") for c in value_cols], olds.alias("_olds"))
+    return (gathered.where(F.col("snapshot_seq") >= 2)
+            .select(*cols, *[f"{c}_after" for c in value_cols], F.inline("_olds")))
 
 
 def restock_events(fetch_runs: DataFrame, performance_rows: DataFrame) -> DataFrame:

@@ -128,3 +128,55 @@ def alert_latency(alerts: DataFrame, accepted: DataFrame, performance_rows: Data
         F.count(F.lit(1)).alias("runs"), F.sum("_alerts").cast("long").alias("alerts"),
         (F.sum(F.col("_h") * F.col("_alerts")) / F.sum("_alerts")).alias("avg_hours"),
         F.max("_h").alias("max_hours")))
+
+
+def scene_capacity_profile(snap_rows: DataFrame, sold_out_label: str = "Билетов нет") -> DataFrame:
+    """Per venue and scene: how many tickets its shows start with and how many sell out.
+
+    A show is (date, time, name) on one scene of one venue, all non-NULL.
+    Per snapshot a show's count is the largest ticket count of its rows and
+    it is sold out when all its rows are (count 0 or the sold-out label).
+    Its first count is the count of the earliest snapshot that has one.
+    Columns: venue_id, scene, shows, avg_first_count, max_first_count,
+    sold_out_shows.  The per-show steps group by supersets of the rows'
+    clustering, so only the final per-scene aggregate shuffles again.
+    """
+    key = ["venue_id", "date", "time", "name", "scene"]
+    row_sold = F.coalesce(F.col("tickets_num") == 0, F.lit(False)) | \
+        F.coalesce(F.col("tickets") == F.lit(sold_out_label), F.lit(False))
+    per_snapshot = (snap_rows.where(F.col("date").isNotNull() & F.col("time").isNotNull()
+                                    & F.col("name").isNotNull() & F.col("scene").isNotNull())
+                    .groupBy(*key, "snapshot_seq")
+                    .agg(F.max("tickets_num").alias("_count"), F.min(row_sold).alias("_sold_out")))
+    counted_seq = F.when(F.col("_count").isNotNull(), F.col("snapshot_seq"))
+    shows = per_snapshot.groupBy(*key).agg(
+        F.min_by("_count", counted_seq).alias("_first"), F.max("_sold_out").alias("_ever_sold_out"))
+    return shows.groupBy("venue_id", "scene").agg(
+        F.count(F.lit(1)).alias("shows"), F.avg("_first").alias("avg_first_count"),
+        F.max("_first").alias("max_first_count"),
+        F.count(F.when(F.col("_ever_sold_out"), 1)).alias("sold_out_shows"))
+
+
+def subscription_churn(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per week of request (Monday start): subscriptions added and removed by
+    kind, and how many chats changed their lists.
+
+    ``outcomes`` are the replayed outcomes of both request tables
+    (request_seq, chat_id, command, status); ``requests`` give each
+    request's ``sent_at``.  Columns: week_start, titles_added,
+    titles_removed, weekdays_added, weekdays_removed, chats.
+    """
+    changed = outcomes.where(F.col("status").isin("added", "removed")
+                             & F.col("command").isin("subscribe_perf", "subscribe_day", "delete_perf",
+                                                     "delete_day"))
+    sent = requests.dropDuplicates(["request_seq"]).select("request_seq", "sent_at")
+    timed = changed.join(sent, "request_seq")
+    week = F.to_date(F.date_trunc("week", F.col("sent_at").cast("timestamp")))
+
+    def n(command):
+        return F.count(F.when(F.col("command") == command, 1))
+
+    return timed.groupBy(week.alias("week_start")).agg(
+        n("subscribe_perf").alias("titles_added"), n("delete_perf").alias("titles_removed"),
+        n("subscribe_day").alias("weekdays_added"), n("delete_day").alias("weekdays_removed"),
+        F.count_distinct("chat_id").alias("chats"))

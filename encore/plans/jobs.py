@@ -230,6 +230,12 @@ def alert_latency(spark: SparkSession, base: str) -> DataFrame:
     return analytics.alert_latency(alerts, acc, t.performance_rows)
 
 
+def scene_capacity_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue and scene: first ticket counts of its shows and sell-outs."""
+    _, _, rows = _snapshots(spark, base)
+    return analytics.scene_capacity_profile(rows)
+
+
 def venue_fetch_health(spark: SparkSession, base: str) -> DataFrame:
     """Per venue: fetch reliability and the longest gap between snapshots."""
     t = Tables(spark, base)
@@ -310,6 +316,12 @@ def apply_bot_requests(spark: SparkSession, base: str) -> DataFrame:
                                        t.subscription_requests, catalog.title_catalog(current))[2]
 
 
+def subscription_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Per week: subscriptions added and removed by kind, chats changing."""
+    t = Tables(spark, base)
+    return analytics.subscription_churn(apply_bot_requests(spark, base), t.subscription_requests)
+
+
 def repeat_registrations(spark: SparkSession, base: str) -> DataFrame:
     """Chats that tried to register more than once."""
     t = Tables(spark, base)

@@ -118,7 +118,6 @@ def test_apply_bot_requests_equals_one_at_a_time(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_final_tables_of_replay(spark, scale):
-    from encore.operators import catalog as catalog_ops
     from encore.operators import requests
     from encore.sources.tables import Tables
     base = data_dir(scale)
@@ -133,7 +132,6 @@ def test_final_tables_of_replay(spark, scale):
                    r["perf_name"] or r["day_of_week"]) for r in new_subs.collect()), key=repr)
     want = sorted(((c, k, v) for (c, k), vs in lists.items() for v in vs), key=repr)
     assert got == want
-    assert catalog_ops is not None
 
 
 def components(nodes, edges):
@@ -268,3 +266,27 @@ def test_sample_keeps_lonely_venue(spark):
     got = sampling.sample_pages(pages, fraction=0.0).collect()
     assert sorted(r["venue_id"] for r in got) == [1, 2]
     assert pd.Series([r["page_id"] for r in got]).is_unique
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_subscription_churn_from_replay(spark, scale):
+    base = data_dir(scale)
+    catalog = [r["title"] for r in jobs.title_catalog(spark, base).orderBy("position").collect()]
+    outcomes, _, _ = replay(base, catalog)
+    sent = dict(zip(*[table(base, "subscription_requests").drop_duplicates("request_seq")[c]
+                      for c in ("request_seq", "sent_at")]))
+    kinds = ["subscribe_perf", "delete_perf", "subscribe_day", "delete_day"]
+    weeks = {}
+    for seq, (chat, command, status, _) in outcomes.items():
+        if command in kinds and status in ("added", "removed"):
+            at = pd.Timestamp(sent[seq])
+            week = (at - pd.Timedelta(days=at.weekday())).date()
+            counts, chats = weeks.setdefault(week, ({k: 0 for k in kinds}, set()))
+            counts[command] += 1
+            chats.add(chat)
+    expected = {w: (c["subscribe_perf"], c["delete_perf"], c["subscribe_day"], c["delete_day"], len(ch))
+                for w, (c, ch) in weeks.items()}
+    got = {r["week_start"]: (r["titles_added"], r["titles_removed"], r["weekdays_added"],
+                             r["weekdays_removed"], r["chats"])
+           for r in jobs.subscription_churn(spark, base).collect()}
+    assert expected and got == expected

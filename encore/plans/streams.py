@@ -38,14 +38,16 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
 
 
 def run_alert_stream(spark: SparkSession, base: str, root: str | None = None,
-                     with_outbox: bool = False) -> alert_stream.AlertStreamTables:
+                     with_outbox: bool = False, max_files: int | None = None) -> alert_stream.AlertStreamTables:
     """Drain the raw-row stream through the continuous alert job."""
     tables = alert_stream.AlertStreamTables(spark, root or _root(spark, "stream_alerts"))
     t = Tables(spark, base)
     subs = t.subscriptions if with_outbox else None
-    query = alert_stream.start_alert_stream(table_stream(spark, base, "performance_rows"), t.fetch_runs,
-                                            tables, subs)
+    query = alert_stream.start_alert_stream(table_stream(spark, base, "performance_rows", max_files),
+                                            t.fetch_runs, tables, subs)
     query.awaitTermination()
+    # The trigger drained every landed file, so runs still held are complete.
+    alert_stream.flush_pending(spark, t.fetch_runs, tables, subs)
     return tables
 
 

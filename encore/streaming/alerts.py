@@ -1,7 +1,12 @@
 """Continuous alerts: compare each arriving snapshot with the last committed one.
 
-Raw rows arrive in landing order; a run's rows land together (one landing
-is one atomic file or batch).  Per venue, runs that are usable (status
+Raw rows arrive in landing order (``loaded_at``), but a micro-batch may end
+in the middle of a run.  Since rows arrive in landing order, a run is known
+to be complete once a row that landed later has arrived: runs whose last
+row is at the newest landing time seen so far are held back as pending
+state and join the next micro-batch.  When the input is drained (a batch
+job over a finished table), :func:`flush_pending` processes what is still
+held.  Per venue, runs that are usable (status
 'success') are taken in landing order; a run fetched no later than the
 venue's newest committed snapshot is set aside, written to the set-aside
 table and never becomes the baseline.  Each kept run is compared with the
@@ -29,8 +34,9 @@ from encore.operators import routing
 from encore.operators.analytics import alert_kind
 from encore.operators.changes import TicketRule, default_rules, evaluate_rules
 from encore.operators.snapshots import SUCCESS
+from encore import schemas
 from encore.schemas import ALERT_KEY, RAW_FIELDS
-from encore.streaming.state import BatchTable
+from encore.streaming.state import BatchLog, BatchTable
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
@@ -59,20 +65,48 @@ class AlertStreamTables:
         self.set_aside = BatchTable(spark, os.path.join(root, "set_aside"), SET_ASIDE_SCHEMA)
         self.outbox = BatchTable(spark, os.path.join(root, "outbox"), OUTBOX_SCHEMA)
         self.hourly = BatchTable(spark, os.path.join(root, "hourly"), HOURLY_SCHEMA)
+        self.pending = BatchTable(spark, os.path.join(root, "pending"), schemas.PERFORMANCE_ROWS)
+        self.batches = BatchLog(spark, os.path.join(root, "batches"))
 
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
 
 
+def _complete_runs(batch: DataFrame, prev: int | None, tables: AlertStreamTables,
+                   flush: bool) -> tuple[DataFrame, DataFrame]:
+    """(rows of runs known to be complete, rows to hold back).
+
+    ``batch`` plus the rows held back by the previous batch; runs whose newest
+    row landed at the newest landing time seen are held (unless ``flush``).
+    The newest landing time is one scalar, carried as text so that no time
+    zone can shift it.
+    """
+    columns = [f.name for f in schemas.PERFORMANCE_ROWS.fields]
+    incoming = batch.select(*columns).unionByName(tables.pending.at(prev).select(*columns))
+    if flush:
+        return incoming, tables.pending.empty()
+    frontier = incoming.agg(F.max("loaded_at").cast("string")).first()[0]
+    if frontier is None:
+        return incoming, tables.pending.empty()
+    last = incoming.groupBy("run_id").agg(F.max("loaded_at").alias("_last"))
+    held = last.where(F.col("_last") >= F.lit(frontier).cast("timestamp_ntz")).select("run_id")
+    return incoming.join(held, "run_id", "left_anti"), incoming.join(held, "run_id", "left_semi")
+
+
 def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables: AlertStreamTables,
-                  subscriptions: DataFrame | None = None, rules: list[TicketRule] | None = None) -> None:
-    """Compare the runs of one micro-batch and commit the results."""
+                  subscriptions: DataFrame | None = None, rules: list[TicketRule] | None = None,
+                  flush: bool = False) -> None:
+    """Compare the complete runs of one micro-batch and commit the results."""
     rules = rules or default_rules()
-    rows = batch.dropDuplicates().withColumn("tickets_num", ticket_count(F.col("tickets"))).persist()
+    prev = tables.batches.previous(batch_id)
+    batch = batch.persist()
+    ready, held = _complete_runs(batch, prev, tables, flush)
+    tables.pending.write(held, batch_id)
+    rows = ready.dropDuplicates().withColumn("tickets_num", ticket_count(F.col("tickets"))).persist()
     try:
-        progress = tables.progress.latest_before(batch_id)
-        baseline = tables.baseline.latest_before(batch_id)
+        progress = tables.progress.at(prev)
+        baseline = tables.baseline.at(prev)
 
         landed = rows.groupBy("run_id").agg(F.min("loaded_at").alias("landed"),
                                             F.max("loaded_at").alias("_complete"))
@@ -127,8 +161,11 @@ def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables
             (F.coalesce("set_aside", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("set_aside"),
         ).where(F.col("last_run_id").isNotNull() | (F.col("set_aside") > 0)), batch_id)
         runs.unpersist()
+        # Written last: the batch counts as finished only when all its outputs are.
+        tables.batches.finish(batch_id)
     finally:
         rows.unpersist()
+        batch.unpersist()
 
 
 def start_alert_stream(rows_stream: DataFrame, fetch_runs: DataFrame, tables: AlertStreamTables,
@@ -142,9 +179,25 @@ def start_alert_stream(rows_stream: DataFrame, fetch_runs: DataFrame, tables: Al
     return writer.start()
 
 
+def flush_pending(spark: SparkSession, fetch_runs: DataFrame, tables: AlertStreamTables,
+                  subscriptions: DataFrame | None = None, rules: list[TicketRule] | None = None) -> None:
+    """Process the runs still held back once the input is known to be drained.
+
+    Runs as the batch after the newest committed one.  If the stream later
+    resumes with new rows, its next micro-batch has that same id: it reads
+    the state from before this flush, takes the held rows with the new ones
+    and replaces every output of the flush, so nothing is lost or repeated.
+    """
+    last = tables.batches.previous(None)
+    if last is None or tables.pending.at(last).limit(1).count() == 0:
+        return
+    empty = spark.createDataFrame([], schemas.PERFORMANCE_ROWS)
+    process_batch(empty, last + 1, fetch_runs, tables, subscriptions, rules, flush=True)
+
+
 def venue_freshness(tables: AlertStreamTables) -> DataFrame:
     """Per venue with a committed snapshot: the newest one and set-aside count."""
-    return (tables.progress.latest_before(None).where(F.col("last_run_id").isNotNull())
+    return (tables.progress.at(tables.batches.previous(None)).where(F.col("last_run_id").isNotNull())
             .select("venue_id", "last_run_id", "last_fetched_at", "last_landed", "set_aside"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.operators import requests as bulk
-from encore.streaming.state import BatchTable
+from encore.streaming.state import BatchLog, BatchTable
 
 OUTCOME_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("request_seq", T.LongType()), ("chat_id", T.LongType()), ("command", T.StringType()),
@@ -40,6 +40,7 @@ class RequestTables:
         self.users = BatchTable(spark, os.path.join(root, "users"), schemas.BOT_USERS)
         self.subscriptions = BatchTable(spark, os.path.join(root, "subscriptions"), schemas.SUBSCRIPTIONS)
         self.progress = BatchTable(spark, os.path.join(root, "progress"), PROGRESS_SCHEMA)
+        self.batches = BatchLog(spark, os.path.join(root, "batches"))
 
 
 def unify(registrations: DataFrame, subscriptions_requests: DataFrame) -> DataFrame:
@@ -56,11 +57,10 @@ def unify(registrations: DataFrame, subscriptions_requests: DataFrame) -> DataFr
 
 def process_batch(batch: DataFrame, batch_id: int, users0: DataFrame, subs0: DataFrame,
                   catalog: DataFrame, tables: RequestTables) -> None:
-    progress = tables.progress.latest_before(batch_id)
-    last = progress.agg(F.max("last_seq")).first()[0]
-    first_batch = last is None and tables.users.latest_before(batch_id).limit(1).count() == 0
-    users = users0 if first_batch else tables.users.latest_before(batch_id)
-    subs = subs0 if first_batch else tables.subscriptions.latest_before(batch_id)
+    prev = tables.batches.previous(batch_id)
+    last = tables.progress.at(prev).agg(F.max("last_seq")).first()[0]
+    users = users0 if prev is None else tables.users.at(prev)
+    subs = subs0 if prev is None else tables.subscriptions.at(prev)
     fresh = batch.dropDuplicates(["request_seq"])
     if last is not None:
         fresh = fresh.where(F.col("request_seq") > F.lit(last))
@@ -77,6 +77,7 @@ def process_batch(batch: DataFrame, batch_id: int, users0: DataFrame, subs0: Dat
         newest = fresh.agg(F.max("request_seq")).first()[0]
         seq = newest if newest is not None else last
         tables.progress.write(batch.sparkSession.createDataFrame([(seq,)], PROGRESS_SCHEMA), batch_id)
+        tables.batches.finish(batch_id)
     finally:
         fresh.unpersist()
 
@@ -101,4 +102,5 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
 def final_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(users, subscriptions) after the newest committed batch."""
     t = RequestTables(spark, root)
-    return t.users.latest_before(None), t.subscriptions.latest_before(None)
+    last = t.batches.previous(None)
+    return t.users.at(last), t.subscriptions.at(last)

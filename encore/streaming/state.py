@@ -49,6 +49,23 @@ class BatchTable:
         df = self._all()
         return self.empty() if df is None else df.drop(BATCH)
 
+    def last_id_before(self, batch_id: int | None = None) -> int | None:
+        """The largest batch id written below ``batch_id`` (any when None)."""
+        df = self._all()
+        if df is None:
+            return None
+        if batch_id is not None:
+            df = df.where(F.col(BATCH) < batch_id)
+        return df.agg(F.max(BATCH)).first()[0]
+
+    def at(self, batch_id: int | None) -> DataFrame:
+        """Exactly the rows batch ``batch_id`` wrote; empty when it wrote none
+        (an empty write leaves no partition) or when ``batch_id`` is None."""
+        df = self._all()
+        if df is None or batch_id is None:
+            return self.empty()
+        return df.where(F.col(BATCH) == batch_id).drop(BATCH)
+
     def latest_before(self, batch_id: int | None = None) -> DataFrame:
         """The newest partition older than ``batch_id`` (any, when None)."""
         df = self._all()
@@ -61,3 +78,26 @@ class BatchTable:
         if newest is None:
             return self.empty()
         return df.where(F.col(BATCH) == newest).drop(BATCH)
+
+
+BATCH_LOG = T.StructType([T.StructField("done", T.BooleanType())])
+
+
+class BatchLog(BatchTable):
+    """One row per finished micro-batch, written last.
+
+    State tables may write nothing for a batch, which leaves no partition;
+    the log tells which batch came before, so state is read from exactly
+    that batch (see :meth:`BatchTable.at`) and an older partition is never
+    mistaken for the current state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, BATCH_LOG)
+
+    def finish(self, batch_id: int) -> None:
+        self.write(self.spark.createDataFrame([(True,)], BATCH_LOG), batch_id)
+
+    def previous(self, batch_id: int | None) -> int | None:
+        """The newest finished batch before ``batch_id`` (any when None)."""
+        return self.last_id_before(batch_id)

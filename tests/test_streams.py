@@ -128,3 +128,25 @@ def test_request_stream_split_and_restart(spark):
         query.awaitTermination()
     got = request_stream.outcomes(spark, root).select("request_seq", "chat_id", "command", "status", "target")
     assert_same_bag(spark_rows(got), spark_rows(jobs.apply_bot_requests(spark, base)))
+
+
+def by_landing(rows):
+    """Row order of arrival: by loaded_at, ties in table order."""
+    landed = rows["loaded_at"].to_pylist()
+    return sorted(range(rows.num_rows), key=lambda i: landed[i])
+
+
+def test_alert_stream_landings_cut_inside_runs(spark):
+    checkpoint_root(spark)
+    scale = "sf0.001"
+    folder, files = landing_folder(scale, "performance_rows", by_landing, 7)
+    runs_cut = sum(1 for (_, a), (_, b) in zip(files, files[1:])
+                   if a.num_rows and b.num_rows and a["run_id"][-1].as_py() == b["run_id"][0].as_py())
+    assert runs_cut > 0
+    root = tempfile.mkdtemp(prefix="encore-stream-")
+    land(folder, "performance_rows", files[:3])
+    streams.run_alert_stream(spark, folder, root, max_files=1)
+    land(folder, "performance_rows", files[3:])
+    tables = streams.run_alert_stream(spark, folder, root, max_files=1)
+    alerts = tables.alerts.all_batches().select("venue_id", "run_id", "date", "time", "name", "message")
+    assert_same_bag(spark_rows(alerts), sql_rows(data_dir(scale), reference_sql.load("stream_alerts")))

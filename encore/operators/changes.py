@@ -299,5 +299,6 @@ def title_sales_velocity(changes: DataFrame) -> DataFrame:
     drops = changes.where((F.col("change") == "tickets_changed") & b.isNotNull() & a.isNotNull() & (a < b))
     return drops.groupBy("venue_id", "name").agg(
         F.sum((b - a).cast("long")).alias("tickets_sold"),
-        F.count_distinct("date", "time", "scene").alias("shows"),
+        # A struct is counted even when a field is NULL: a show without a scene is a show.
+        F.count_distinct(F.struct("date", "time", "scene")).alias("shows"),
     )

@@ -48,7 +48,9 @@ def late_arrivals(performance_rows: DataFrame, bucket_hours: int = LATE_BUCKET_H
     buckets of its own delay window, so no venue's runs are paired with all
     others.
     """
-    runs = performance_rows.groupBy("run_id", "venue_id", "fetched_at").agg(F.min("loaded_at").alias("landed"))
+    # One fetch time per run (its earliest), even if a stray row carries another.
+    runs = performance_rows.groupBy("run_id", "venue_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.min("loaded_at").alias("landed"))
     later = Window.partitionBy("venue_id").orderBy("fetched_at", "run_id") \
         .rowsBetween(1, Window.unboundedFollowing)
     flagged = runs.withColumn("_min_later", F.min("landed").over(later))

@@ -1,5 +1,6 @@
 -- Runs that landed after a later-fetched run of the same venue had landed.
-WITH runs AS (SELECT run_id, venue_id, fetched_at, min(loaded_at) AS landed FROM performance_rows GROUP BY ALL),
+WITH runs AS (SELECT run_id, venue_id, min(fetched_at) AS fetched_at, min(loaded_at) AS landed
+              FROM performance_rows GROUP BY run_id, venue_id),
 x AS (
   SELECT a.run_id, a.venue_id, a.fetched_at, a.landed, count(*) AS overtaken_by
   FROM runs a JOIN runs b ON b.venue_id = a.venue_id

@@ -14,7 +14,9 @@ previous kept run of its venue, from the same micro-batch or from the
 committed baseline.
 
 Per micro-batch the job writes, in this order: alerts, set-aside runs and
-outbox messages, then the new baseline, then per-venue progress.  All
+outbox messages, then the new snapshot rows of the venues it advanced, then
+per-venue progress (which also records the batch holding each venue's
+baseline, so no batch copies the baselines of venues it did not touch).  All
 writes are partitions keyed by the batch id (see :mod:`encore.streaming.state`),
 so a restart that replays a batch neither drops nor repeats anything, and
 the baseline only advances once the batch's alerts are written.
@@ -36,7 +38,7 @@ from encore.operators.changes import TicketRule, default_rules, evaluate_rules
 from encore.operators.snapshots import SUCCESS
 from encore import schemas
 from encore.schemas import ALERT_KEY, RAW_FIELDS
-from encore.streaming.state import BatchLog, BatchTable
+from encore.streaming.state import BATCH, BatchLog, BatchTable
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
@@ -45,7 +47,8 @@ ALERT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 BASELINE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("venue_id", L), ("run_id", L), ("date", S), ("time", S), ("name", S), ("tickets_num", T.IntegerType())]])
 PROGRESS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("venue_id", L), ("last_run_id", L), ("last_fetched_at", TS), ("last_landed", TS), ("set_aside", L)]])
+    ("venue_id", L), ("last_run_id", L), ("last_fetched_at", TS), ("last_landed", TS), ("set_aside", L),
+    ("baseline_batch", L)]])
 SET_ASIDE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("run_id", L), ("venue_id", L), ("fetched_at", TS), ("landed", TS)]])
 HOURLY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
@@ -94,6 +97,19 @@ def _complete_runs(batch: DataFrame, prev: int | None, tables: AlertStreamTables
     return incoming.join(held, "run_id", "left_anti"), incoming.join(held, "run_id", "left_semi")
 
 
+def _baselines(tables: AlertStreamTables, progress: DataFrame, venues: DataFrame) -> DataFrame:
+    """The committed snapshot rows of ``venues``.
+
+    Each batch stores only the venues it advanced; ``progress`` records per
+    venue which batch holds its newest snapshot, so the read is a semi-join
+    on (venue_id, batch_id) that touches only those partitions.
+    """
+    index = (progress.where(F.col("baseline_batch").isNotNull())
+             .select("venue_id", F.col("baseline_batch").alias(BATCH))
+             .join(venues, "venue_id", "left_semi"))
+    return tables.baseline.with_batch_ids().join(index, ["venue_id", BATCH], "left_semi").drop(BATCH)
+
+
 def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables: AlertStreamTables,
                   subscriptions: DataFrame | None = None, rules: list[TicketRule] | None = None,
                   flush: bool = False) -> None:
@@ -106,7 +122,6 @@ def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables
     rows = ready.dropDuplicates().withColumn("tickets_num", ticket_count(F.col("tickets"))).persist()
     try:
         progress = tables.progress.at(prev)
-        baseline = tables.baseline.at(prev)
 
         landed = rows.groupBy("run_id").agg(F.min("loaded_at").alias("landed"),
                                             F.max("loaded_at").alias("_complete"))
@@ -124,6 +139,7 @@ def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables
             "_seq", F.row_number().over(Window.partitionBy("venue_id").orderBy("fetched_at", "run_id")))
         kept_rows = rows.join(kept.select("run_id", "_seq", "_has_base", F.col("fetched_at").alias("_at")),
                               "run_id")
+        baseline = _baselines(tables, progress, kept.select("venue_id").distinct())
         new = (kept_rows.where((F.col("_seq") >= 2) | F.col("_has_base"))
                .select("venue_id", "_seq", "run_id", "_at", *ALERT_KEY, "tickets_num"))
         old = (kept_rows.select("venue_id", (F.col("_seq") + 1).alias("_seq"), *ALERT_KEY, "tickets_num")
@@ -147,8 +163,7 @@ def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables
         newest = kept.withColumn("_last", F.max("_seq").over(Window.partitionBy("venue_id"))) \
             .where(F.col("_seq") == F.col("_last"))
         advanced = rows.join(newest.select("run_id"), "run_id").select(*[f.name for f in BASELINE_SCHEMA.fields])
-        carried = baseline.join(newest.select("venue_id"), "venue_id", "left_anti")
-        tables.baseline.write(carried.unionByName(advanced), batch_id)
+        tables.baseline.write(advanced, batch_id)
 
         asides = runs.groupBy("venue_id").agg(F.count(F.when(F.col("set_aside"), 1)).alias("_n"))
         moved = progress.join(asides, "venue_id", "full_outer").join(
@@ -159,6 +174,8 @@ def process_batch(batch: DataFrame, batch_id: int, fetch_runs: DataFrame, tables
             F.coalesce("fetched_at", "last_fetched_at").alias("last_fetched_at"),
             F.coalesce("landed", "last_landed").alias("last_landed"),
             (F.coalesce("set_aside", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("set_aside"),
+            F.when(F.col("run_id").isNotNull(), F.lit(batch_id)).otherwise(F.col("baseline_batch"))
+            .cast("long").alias("baseline_batch"),
         ).where(F.col("last_run_id").isNotNull() | (F.col("set_aside") > 0)), batch_id)
         runs.unpersist()
         # Written last: the batch counts as finished only when all its outputs are.

@@ -4,9 +4,11 @@ Every table a micro-batch writes is a Parquet table partitioned by
 ``batch_id`` and written with dynamic partition overwrite.  When a batch is
 retried after a failure or a restart, Spark hands it the same id and the
 same rows, so the retry replaces exactly what the first attempt wrote and
-nothing is duplicated.  State is read as the newest partition older than
-the running batch, so a retried batch never sees its own half-written
-state.
+nothing is duplicated.  Each write also stores one marker row, so a batch's
+partition exists even when it wrote no rows and a rewrite always replaces
+it; readers never see markers.  State is read from the previous finished
+batch (see :class:`BatchLog`), so a retried batch never sees its own
+half-written state.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ROW = "_row"
 
 
 class BatchTable:
@@ -26,20 +29,25 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._stored = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+        self._stored = T.StructType(list(schema.fields) + [T.StructField(ROW, T.BooleanType()),
+                                                           T.StructField(BATCH, T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's partition with ``df``."""
-        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        """Replace this batch's partition with ``df`` (plus one marker row)."""
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(True).alias(ROW))
+        marker = self.spark.createDataFrame([tuple([None] * len(self.schema.fields) + [False])],
+                                            T.StructType(self._stored.fields[:-1]))
+        (rows.unionByName(marker)
          .withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
     def _all(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(self._stored).parquet(self.path)
+            stored = self.spark.read.schema(self._stored).parquet(self.path)
         except AnalysisException:
             return None
+        return stored.where(F.col(ROW)).drop(ROW)
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -49,6 +57,14 @@ class BatchTable:
         df = self._all()
         return self.empty() if df is None else df.drop(BATCH)
 
+    def with_batch_ids(self) -> DataFrame:
+        """Every stored row with its ``batch_id`` column (for joins that pick
+        one batch per key; a join on ``batch_id`` prunes partitions)."""
+        df = self._all()
+        if df is None:
+            return self.spark.createDataFrame([], T.StructType([f for f in self._stored.fields if f.name != ROW]))
+        return df
+
     def last_id_before(self, batch_id: int | None = None) -> int | None:
         """The largest batch id written below ``batch_id`` (any when None)."""
         df = self._all()

@@ -62,12 +62,22 @@ def split_at_runs(files):
     return out
 
 
+# The file source takes new files in modification-time order, which has
+# millisecond resolution; landings get whole seconds apart in name order.
+LANDED_AT = 1_790_000_000
+
+
+def write_landing(path, table, order):
+    pq.write_table(table, path)
+    os.utime(path, (LANDED_AT + order, LANDED_AT + order))
+
+
 def land(folder, table, files):
     target = os.path.join(folder, f"{table}.parquet")
     os.makedirs(target, exist_ok=True)
     for name, t in files:
         if t.num_rows:
-            pq.write_table(t, os.path.join(target, name))
+            write_landing(os.path.join(target, name), t, int(name.split("-")[1].split(".")[0]))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -112,7 +122,7 @@ def test_request_stream_split_and_restart(spark):
             keep = pa.array([(lo is None or v >= lo) and (hi is None or v < hi)
                              for v in rows["request_seq"].to_pylist()])
             os.makedirs(os.path.join(folder, f"{name}.parquet"), exist_ok=True)
-            pq.write_table(rows.filter(keep), os.path.join(folder, f"{name}.parquet", f"part-{i}.parquet"))
+            write_landing(os.path.join(folder, f"{name}.parquet", f"part-{i}.parquet"), rows.filter(keep), i)
 
     t = Tables(spark, base)
     titles = catalog.title_catalog(snapshots.newest_snapshot_rows(t.fetch_runs, t.performance_rows))

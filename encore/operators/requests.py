@@ -316,8 +316,11 @@ def apply_bot_requests(users: DataFrame, subscriptions: DataFrame, registrations
         "chat_id", "perf_name", "day_of_week",
         F.when(F.col("perf_name").isNotNull(), F.lit("title")).otherwise(F.lit("weekday")).alias("kind"),
         F.coalesce("perf_name", "day_of_week").alias("_v"))
-    survivors = stored.join(kept_init, ["chat_id", "kind", "_v"], "left_semi").select(
+    # Rows without any target are not on a list, so no request touches them.
+    untargeted = subscriptions.where(F.col("perf_name").isNull() & F.col("day_of_week").isNull()).select(
         "chat_id", "perf_name", "day_of_week")
+    survivors = stored.join(kept_init, ["chat_id", "kind", "_v"], "left_semi").select(
+        "chat_id", "perf_name", "day_of_week").unionByName(untargeted)
     added = finals.where(F.col("origin") == "added").select(
         "chat_id",
         F.when(F.col("kind") == "title", F.col("target")).alias("perf_name"),

@@ -1,13 +1,24 @@
 """Continuous application of bot requests from both request tables.
 
 Both tables are read as one stream.  Each micro-batch applies its requests
-in ``request_seq`` order on top of the user and subscription tables left by
-the previous batch (see :func:`encore.operators.requests.apply_bot_requests`),
-ignoring any ``request_seq`` already applied, and commits outcomes, users,
-subscriptions and the last applied ``request_seq`` as partitions of its batch
-id.  A replayed batch rewrites the same partitions, so a restart resumes
-after the last applied request with nothing lost or repeated.  Requests are
-expected to arrive in ``request_seq`` order, as the bot numbers them.
+in ``request_seq`` order (see :func:`encore.operators.requests.apply_bot_requests`)
+on top of the state left by the previous batch, ignoring any ``request_seq``
+already applied.  Requests are expected to arrive in ``request_seq`` order,
+as the bot numbers them.
+
+State is stored as changes, so a micro-batch costs in proportion to its own
+requests, not to the size of the tables:
+
+* users never change once added, so a batch stores only the users it added;
+* a batch stores the new subscription list of every chat it touched, plus
+  the list of those chats (a chat whose list became empty has no rows);
+  a chat's current list is the one stored by the newest batch that touched
+  it, or its row in the initial table.
+
+A batch reads only the state of its own chats.  Every output is a partition
+of the batch id, so a replayed batch rewrites the same partitions and a
+restart resumes after the last applied request with nothing lost or
+repeated.
 """
 
 from __future__ import annotations
@@ -21,12 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.operators import requests as bulk
-from encore.streaming.state import BatchLog, BatchTable
+from encore.streaming.state import BATCH, BatchLog, BatchTable
 
 OUTCOME_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("request_seq", T.LongType()), ("chat_id", T.LongType()), ("command", T.StringType()),
     ("status", T.StringType()), ("target", T.StringType())]])
 PROGRESS_SCHEMA = T.StructType([T.StructField("last_seq", T.LongType())])
+TOUCHED_SCHEMA = T.StructType([T.StructField("chat_id", T.LongType())])
 
 # One stream row: either a registration or a subscription request.
 UNIFIED = ["request_seq", "chat_id", "first_name", "nickname", "birthday_text", "command", "choice", "sent_at",
@@ -37,8 +49,9 @@ class RequestTables:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.outcomes = BatchTable(spark, os.path.join(root, "outcomes"), OUTCOME_SCHEMA)
-        self.users = BatchTable(spark, os.path.join(root, "users"), schemas.BOT_USERS)
-        self.subscriptions = BatchTable(spark, os.path.join(root, "subscriptions"), schemas.SUBSCRIPTIONS)
+        self.added_users = BatchTable(spark, os.path.join(root, "added_users"), schemas.BOT_USERS)
+        self.lists = BatchTable(spark, os.path.join(root, "lists"), schemas.SUBSCRIPTIONS)
+        self.touched = BatchTable(spark, os.path.join(root, "touched"), TOUCHED_SCHEMA)
         self.progress = BatchTable(spark, os.path.join(root, "progress"), PROGRESS_SCHEMA)
         self.batches = BatchLog(spark, os.path.join(root, "batches"))
 
@@ -55,29 +68,64 @@ def unify(registrations: DataFrame, subscriptions_requests: DataFrame) -> DataFr
     return regs.unionByName(subs)
 
 
+def current_users(tables: RequestTables, users0: DataFrame, upto: int | None,
+                  chats: DataFrame | None = None) -> DataFrame:
+    """Users after batch ``upto`` (initial users plus every later addition),
+    restricted to ``chats`` when given."""
+    added = tables.added_users.with_batch_ids()
+    added = added.where(F.col(BATCH) <= upto) if upto is not None else added.where(F.lit(False))
+    users = users0.select("chat_id", "first_name", "nickname", "birthday").unionByName(
+        added.select("chat_id", "first_name", "nickname", "birthday"))
+    return users if chats is None else users.join(chats, "chat_id", "left_semi")
+
+
+def current_subscriptions(tables: RequestTables, subs0: DataFrame, upto: int | None,
+                          chats: DataFrame | None = None) -> DataFrame:
+    """Subscription rows after batch ``upto``, restricted to ``chats`` when given.
+
+    Per chat, the list stored by the newest batch that touched it, else the
+    chat's rows of the initial table.
+    """
+    cols = ["chat_id", "perf_name", "day_of_week"]
+    touched = tables.touched.with_batch_ids()
+    touched = touched.where(F.col(BATCH) <= upto) if upto is not None else touched.where(F.lit(False))
+    if chats is not None:
+        touched = touched.join(chats, "chat_id", "left_semi")
+    newest = touched.groupBy("chat_id").agg(F.max(BATCH).alias(BATCH))
+    stored = tables.lists.with_batch_ids().join(newest, ["chat_id", BATCH], "left_semi").select(*cols)
+    initial = subs0.select(*cols)
+    if chats is not None:
+        initial = initial.join(chats, "chat_id", "left_semi")
+    return initial.join(newest, "chat_id", "left_anti").unionByName(stored)
+
+
 def process_batch(batch: DataFrame, batch_id: int, users0: DataFrame, subs0: DataFrame,
                   catalog: DataFrame, tables: RequestTables) -> None:
     prev = tables.batches.previous(batch_id)
     last = tables.progress.at(prev).agg(F.max("last_seq")).first()[0]
-    users = users0 if prev is None else tables.users.at(prev)
-    subs = subs0 if prev is None else tables.subscriptions.at(prev)
     fresh = batch.dropDuplicates(["request_seq"])
     if last is not None:
         fresh = fresh.where(F.col("request_seq") > F.lit(last))
     fresh = fresh.persist()
     try:
+        chats = fresh.select("chat_id").distinct()
+        users = current_users(tables, users0, prev, chats)
+        subs = current_subscriptions(tables, subs0, prev, chats).persist()
         regs = fresh.where(F.col("_source") == "registration").select(
             "request_seq", "chat_id", "first_name", "nickname", "birthday_text", "sent_at")
         reqs = fresh.where(F.col("_source") == "subscription").select(
             "request_seq", "chat_id", "command", "choice", "sent_at")
         new_users, new_subs, outcomes = bulk.apply_bot_requests(users, subs, regs, reqs, catalog)
         tables.outcomes.write(outcomes, batch_id)
-        tables.users.write(new_users, batch_id)
-        tables.subscriptions.write(new_subs, batch_id)
+        tables.added_users.write(new_users.join(users.select("chat_id"), "chat_id", "left_anti"), batch_id)
+        touched = reqs.select("chat_id").distinct()
+        tables.lists.write(new_subs.join(touched, "chat_id", "left_semi"), batch_id)
+        tables.touched.write(touched, batch_id)
         newest = fresh.agg(F.max("request_seq")).first()[0]
         seq = newest if newest is not None else last
         tables.progress.write(batch.sparkSession.createDataFrame([(seq,)], PROGRESS_SCHEMA), batch_id)
         tables.batches.finish(batch_id)
+        subs.unpersist()
     finally:
         fresh.unpersist()
 
@@ -99,8 +147,10 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
     return RequestTables(spark, root).outcomes.all_batches()
 
 
-def final_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(users, subscriptions) after the newest committed batch."""
+def final_tables(spark: SparkSession, root: str, users0: DataFrame,
+                 subs0: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(users, subscriptions) after the newest finished batch, over the
+    initial tables the stream started from."""
     t = RequestTables(spark, root)
     last = t.batches.previous(None)
-    return t.users.at(last), t.subscriptions.at(last)
+    return current_users(t, users0, last), current_subscriptions(t, subs0, last)

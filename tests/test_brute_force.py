@@ -130,7 +130,12 @@ def test_final_tables_of_replay(spark, scale):
     assert sorted(r["chat_id"] for r in new_users.collect()) == sorted(users)
     got = sorted(((r["chat_id"], "title" if r["perf_name"] is not None else "weekday",
                    r["perf_name"] or r["day_of_week"]) for r in new_subs.collect()), key=repr)
-    want = sorted(((c, k, v) for (c, k), vs in lists.items() for v in vs), key=repr)
+    want = [(c, k, v) for (c, k), vs in lists.items() for v in vs]
+    # Rows without title or weekday are on no list; no request touches them.
+    subs = table(base, "subscriptions")
+    want += [(r.chat_id, "weekday", None) for r in subs.itertuples()
+             if r.perf_name is None and r.day_of_week is None]
+    want = sorted(want, key=repr)
     assert got == want
 
 

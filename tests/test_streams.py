@@ -138,6 +138,12 @@ def test_request_stream_split_and_restart(spark):
         query.awaitTermination()
     got = request_stream.outcomes(spark, root).select("request_seq", "chat_id", "command", "status", "target")
     assert_same_bag(spark_rows(got), spark_rows(jobs.apply_bot_requests(spark, base)))
+    from encore.operators import requests as bulk
+    users, subs = request_stream.final_tables(spark, root, t.bot_users, t.subscriptions)
+    want_users, want_subs, _ = bulk.apply_bot_requests(t.bot_users, t.subscriptions, t.registration_requests,
+                                                       t.subscription_requests, titles)
+    assert_same_bag(spark_rows(users), spark_rows(want_users))
+    assert_same_bag(spark_rows(subs), spark_rows(want_subs))
 
 
 def by_landing(rows):

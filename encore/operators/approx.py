@@ -29,11 +29,41 @@ def approx_distinct(col, lg_k: int = HLL_LG_K):
 
 
 def approx_reach_per_title(deliveries: DataFrame) -> DataFrame:
-    """Estimated distinct chats reached per exact title."""
+    """Estimated distinct chats reached per exact title, from delivery rows."""
     return (deliveries.where(F.col("name").isNotNull())
             .groupBy("name").agg(approx_distinct(F.col("chat_id")).alias("chats")))
 
 
+def reach_per_title_from_sketches(details: DataFrame, subscriptions: DataFrame,
+                                  lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct chats that alerts about each exact title reached,
+    without building the deliveries.
+
+    A chat receives an alert's detail row when it follows the row's title or
+    its weekday (both ignoring case), so the chats reached by title ``x`` are
+    the followers of ``x`` plus the followers of every weekday on which ``x``
+    had an alerted row.  One HLL sketch is built per followed title and per
+    weekday, and each title unions its own sketch with those of its
+    weekdays; the work grows with the subscriptions and the distinct
+    (title, weekday) pairs, never with alerts times subscribers.
+    ``details``: alert detail rows with ``name`` and ``day_of_week``.
+    """
+    named = details.where(F.col("name").isNotNull()).select(
+        "name", F.lower("name").alias("_t"), F.lower("day_of_week").alias("_d"))
+    by_title = (subscriptions.where(F.col("perf_name").isNotNull())
+                .groupBy(F.lower("perf_name").alias("_t"))
+                .agg(F.hll_sketch_agg("chat_id", lg_k).alias("_sketch")))
+    by_day = (subscriptions.where(F.col("day_of_week").isNotNull())
+              .groupBy(F.lower("day_of_week").alias("_d"))
+              .agg(F.hll_sketch_agg("chat_id", lg_k).alias("_sketch")))
+    title_parts = named.select("name", "_t").distinct().join(by_title, "_t").select("name", "_sketch")
+    day_parts = (named.where(F.col("_d").isNotNull()).select("name", "_d").distinct()
+                 .join(by_day, "_d").select("name", "_sketch"))
+    merged = title_parts.unionByName(day_parts).groupBy("name").agg(
+        F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select("name", F.round(F.hll_sketch_estimate("_sketch")).cast("long").alias("chats"))
+
+
 def approx_sellout_hours(lifetime: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Per title, approximate quantiles of hours from on sale to sold out."""
     hours = (F.unix_micros(F.col("sold_out_at").cast("timestamp"))

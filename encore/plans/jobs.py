@@ -362,9 +362,15 @@ def committed_deliveries(spark: SparkSession, base: str) -> tuple[DataFrame, Dat
 
 
 def approx_reach_per_title(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct chats reached per title over the whole history."""
-    _, deliveries = committed_deliveries(spark, base)
-    return approx.approx_reach_per_title(deliveries)
+    """Approximate distinct chats reached per title over the whole history
+    (deliveries of every committed snapshot), from mergeable sketches of the
+    followers rather than from the deliveries themselves."""
+    t = Tables(spark, base)
+    committed = arrival.committed_snapshots(t.fetch_runs, t.performance_rows)
+    alerts = changes.replay_over(committed, t.performance_rows)
+    rows = snapshots.snapshot_rows(committed, t.performance_rows, typed=False)
+    details = routing.alert_details(alerts.drop("snapshot_seq"), rows)
+    return approx.reach_per_title_from_sketches(details, t.subscriptions)
 
 
 def approx_sellout_hours(spark: SparkSession, base: str) -> DataFrame:

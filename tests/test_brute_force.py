@@ -199,7 +199,7 @@ def test_approx_reach_per_title_bounds(spark, scale):
     _, deliveries = jobs.committed_deliveries(spark, base)
     exact = {r["name"]: r["n"] for r in deliveries.where(F.col("name").isNotNull()).groupBy("name")
              .agg(F.count_distinct("chat_id").alias("n")).collect()}
-    got = {r["name"]: r["chats"] for r in approx.approx_reach_per_title(deliveries).collect()}
+    got = {r["name"]: r["chats"] for r in jobs.approx_reach_per_title(spark, base).collect()}
     assert set(got) == set(exact)
     for name, n in exact.items():
         if n < 100:

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import approx, sampling
+from encore.operators import sampling
 from encore.plans import jobs
 from tests.compare import data_dir, duck
 

@@ -180,3 +180,22 @@ def subscription_churn(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
         n("subscribe_perf").alias("titles_added"), n("delete_perf").alias("titles_removed"),
         n("subscribe_day").alias("weekdays_added"), n("delete_day").alias("weekdays_removed"),
         F.count_distinct("chat_id").alias("chats"))
+
+
+def title_follow_growth(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per exact title and week of request (Monday start): chats that started
+    following it, chats that stopped, and the net change.
+
+    ``outcomes`` are replayed request outcomes (request_seq, command, status,
+    target); ``requests`` give each request's ``sent_at``.  Columns: title,
+    week_start, started, stopped, net.
+    """
+    moves = outcomes.where(
+        ((F.col("command") == "subscribe_perf") & (F.col("status") == "added"))
+        | ((F.col("command") == "delete_perf") & (F.col("status") == "removed")))
+    sent = requests.dropDuplicates(["request_seq"]).select("request_seq", "sent_at")
+    week = F.to_date(F.date_trunc("week", F.col("sent_at").cast("timestamp")))
+    counted = moves.join(sent, "request_seq").groupBy(F.col("target").alias("title"), week.alias("week_start")).agg(
+        F.count(F.when(F.col("command") == "subscribe_perf", 1)).alias("started"),
+        F.count(F.when(F.col("command") == "delete_perf", 1)).alias("stopped"))
+    return counted.withColumn("net", F.col("started") - F.col("stopped"))

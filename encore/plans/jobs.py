@@ -322,6 +322,12 @@ def subscription_churn(spark: SparkSession, base: str) -> DataFrame:
     return analytics.subscription_churn(apply_bot_requests(spark, base), t.subscription_requests)
 
 
+def title_follow_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Per title and week: chats that started and stopped following it."""
+    t = Tables(spark, base)
+    return analytics.title_follow_growth(apply_bot_requests(spark, base), t.subscription_requests)
+
+
 def repeat_registrations(spark: SparkSession, base: str) -> DataFrame:
     """Chats that tried to register more than once."""
     t = Tables(spark, base)

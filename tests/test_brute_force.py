@@ -295,3 +295,25 @@ def test_subscription_churn_from_replay(spark, scale):
                              r["weekdays_removed"], r["chats"])
            for r in jobs.subscription_churn(spark, base).collect()}
     assert expected and got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_title_follow_growth_from_replay(spark, scale):
+    base = data_dir(scale)
+    catalog = [r["title"] for r in jobs.title_catalog(spark, base).orderBy("position").collect()]
+    outcomes, _, _ = replay(base, catalog)
+    sent = dict(zip(*[table(base, "subscription_requests").drop_duplicates("request_seq")[c]
+                      for c in ("request_seq", "sent_at")]))
+    expected = {}
+    for seq, (_, command, status, target) in outcomes.items():
+        move = {("subscribe_perf", "added"): 0, ("delete_perf", "removed"): 1}.get((command, status))
+        if move is None:
+            continue
+        at = pd.Timestamp(sent[seq])
+        key = (target, (at - pd.Timedelta(days=at.weekday())).date())
+        counts = expected.setdefault(key, [0, 0])
+        counts[move] += 1
+    expected = {k: (a, b, a - b) for k, (a, b) in expected.items()}
+    got = {(r["title"], r["week_start"]): (r["started"], r["stopped"], r["net"])
+           for r in jobs.title_follow_growth(spark, base).collect()}
+    assert expected and got == expected

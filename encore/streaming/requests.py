@@ -13,7 +13,9 @@ requests, not to the size of the tables:
 * a batch stores the new subscription list of every chat it touched, plus
   the list of those chats (a chat whose list became empty has no rows);
   a chat's current list is the one stored by the newest batch that touched
-  it, or its row in the initial table.
+  it, or its row in the initial table;
+* every ``COMPACT_AFTER_BATCHES`` batches the current tables are written as
+  a new base, and reads take the newest base plus only later changes.
 
 A batch reads only the state of its own chats.  Every output is a partition
 of the batch id, so a replayed batch rewrites the same partitions and a
@@ -54,6 +56,9 @@ class RequestTables:
         self.touched = BatchTable(spark, os.path.join(root, "touched"), TOUCHED_SCHEMA)
         self.progress = BatchTable(spark, os.path.join(root, "progress"), PROGRESS_SCHEMA)
         self.batches = BatchLog(spark, os.path.join(root, "batches"))
+        self.base_users = BatchTable(spark, os.path.join(root, "base_users"), schemas.BOT_USERS)
+        self.base_subscriptions = BatchTable(spark, os.path.join(root, "base_subscriptions"),
+                                             schemas.SUBSCRIPTIONS)
 
 
 def unify(registrations: DataFrame, subscriptions_requests: DataFrame) -> DataFrame:
@@ -68,39 +73,73 @@ def unify(registrations: DataFrame, subscriptions_requests: DataFrame) -> DataFr
     return regs.unionByName(subs)
 
 
+# A new base of the user and subscription tables is written once this many
+# batches have added changes since the last one, so reads never scan an
+# ever-growing change log.
+COMPACT_AFTER_BATCHES = 50
+
+
+def _base_at(tables: RequestTables, upto: int | None) -> int | None:
+    """The newest base written at or before batch ``upto``."""
+    if upto is None:
+        return None
+    return tables.base_users.last_id_before(upto + 1)
+
+
+def _changes(table: BatchTable, after: int | None, upto: int | None) -> DataFrame:
+    rows = table.with_batch_ids()
+    if upto is None:
+        return rows.where(F.lit(False))
+    rows = rows.where(F.col(BATCH) <= upto)
+    return rows if after is None else rows.where(F.col(BATCH) > after)
+
+
 def current_users(tables: RequestTables, users0: DataFrame, upto: int | None,
-                  chats: DataFrame | None = None) -> DataFrame:
-    """Users after batch ``upto`` (initial users plus every later addition),
-    restricted to ``chats`` when given."""
-    added = tables.added_users.with_batch_ids()
-    added = added.where(F.col(BATCH) <= upto) if upto is not None else added.where(F.lit(False))
-    users = users0.select("chat_id", "first_name", "nickname", "birthday").unionByName(
-        added.select("chat_id", "first_name", "nickname", "birthday"))
+                  chats: DataFrame | None = None, base_upto: int | None = None) -> DataFrame:
+    """Users after batch ``upto``: the newest base (or the initial users) plus
+    every later addition, restricted to ``chats`` when given.  Bases are taken
+    from batches up to ``base_upto`` (default ``upto``)."""
+    cols = ["chat_id", "first_name", "nickname", "birthday"]
+    base_id = _base_at(tables, upto if base_upto is None else base_upto)
+    initial = users0 if base_id is None else tables.base_users.at(base_id)
+    users = initial.select(*cols).unionByName(_changes(tables.added_users, base_id, upto).select(*cols))
     return users if chats is None else users.join(chats, "chat_id", "left_semi")
 
 
 def current_subscriptions(tables: RequestTables, subs0: DataFrame, upto: int | None,
-                          chats: DataFrame | None = None) -> DataFrame:
+                          chats: DataFrame | None = None, base_upto: int | None = None) -> DataFrame:
     """Subscription rows after batch ``upto``, restricted to ``chats`` when given.
 
-    Per chat, the list stored by the newest batch that touched it, else the
-    chat's rows of the initial table.
+    Per chat, the list stored by the newest batch that touched it after the
+    newest base, else the chat's rows of that base (or of the initial table).
     """
     cols = ["chat_id", "perf_name", "day_of_week"]
-    touched = tables.touched.with_batch_ids()
-    touched = touched.where(F.col(BATCH) <= upto) if upto is not None else touched.where(F.lit(False))
+    base_id = _base_at(tables, upto if base_upto is None else base_upto)
+    touched = _changes(tables.touched, base_id, upto)
     if chats is not None:
         touched = touched.join(chats, "chat_id", "left_semi")
     newest = touched.groupBy("chat_id").agg(F.max(BATCH).alias(BATCH))
     stored = tables.lists.with_batch_ids().join(newest, ["chat_id", BATCH], "left_semi").select(*cols)
-    initial = subs0.select(*cols)
+    initial = (subs0 if base_id is None else tables.base_subscriptions.at(base_id)).select(*cols)
     if chats is not None:
         initial = initial.join(chats, "chat_id", "left_semi")
     return initial.join(newest, "chat_id", "left_anti").unionByName(stored)
 
 
+def compact(tables: RequestTables, users0: DataFrame, subs0: DataFrame, batch_id: int) -> None:
+    """Write the tables as of ``batch_id`` as a new base.
+
+    Built from bases of earlier batches only, so a retried batch never reads
+    the base partition it is rewriting; subscriptions are written before
+    users, whose base marks the pair as complete."""
+    before = batch_id - 1
+    tables.base_subscriptions.write(current_subscriptions(tables, subs0, batch_id, base_upto=before), batch_id)
+    tables.base_users.write(current_users(tables, users0, batch_id, base_upto=before), batch_id)
+
+
 def process_batch(batch: DataFrame, batch_id: int, users0: DataFrame, subs0: DataFrame,
-                  catalog: DataFrame, tables: RequestTables) -> None:
+                  catalog: DataFrame, tables: RequestTables,
+                  compact_after: int = COMPACT_AFTER_BATCHES) -> None:
     prev = tables.batches.previous(batch_id)
     last = tables.progress.at(prev).agg(F.max("last_seq")).first()[0]
     fresh = batch.dropDuplicates(["request_seq"])
@@ -124,6 +163,12 @@ def process_batch(batch: DataFrame, batch_id: int, users0: DataFrame, subs0: Dat
         newest = fresh.agg(F.max("request_seq")).first()[0]
         seq = newest if newest is not None else last
         tables.progress.write(batch.sparkSession.createDataFrame([(seq,)], PROGRESS_SCHEMA), batch_id)
+        base_id = _base_at(tables, prev)
+        since = batch_id if base_id is None else batch_id - base_id
+        if since >= compact_after:
+            # The base is read only by later batches, which find it through
+            # the batch log once this batch has finished.
+            compact(tables, users0, subs0, batch_id)
         tables.batches.finish(batch_id)
         subs.unpersist()
     finally:
@@ -132,13 +177,15 @@ def process_batch(batch: DataFrame, batch_id: int, users0: DataFrame, subs0: Dat
 
 def start_request_stream(registrations: DataFrame, subscription_requests: DataFrame, users: DataFrame,
                          subscriptions: DataFrame, catalog: DataFrame, root: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+                         compact_after: int = COMPACT_AFTER_BATCHES) -> StreamingQuery:
     """Start applying both request streams on top of the given tables."""
     spark = registrations.sparkSession
     tables = RequestTables(spark, root)
     stream = unify(registrations, subscription_requests)
     return (stream.writeStream
-            .foreachBatch(lambda df, bid: process_batch(df, bid, users, subscriptions, catalog, tables))
+            .foreachBatch(lambda df, bid: process_batch(df, bid, users, subscriptions, catalog, tables,
+                                                        compact_after))
             .option("checkpointLocation", os.path.join(root, "_checkpoint"))
             .trigger(**(trigger or {"availableNow": True})).start())
 

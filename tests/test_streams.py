@@ -113,11 +113,12 @@ def test_request_stream_split_and_restart(spark):
     seqs = sorted(set(tables["registration_requests"]["request_seq"].to_pylist())
                   | set(tables["subscription_requests"]["request_seq"].to_pylist()))
     # Both tables are cut at the same request_seq bounds, so requests arrive in order.
-    cuts = [seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3]]
+    parts = 4
+    cuts = [seqs[k * len(seqs) // parts] for k in range(1, parts)]
 
     def land_part(i):
         lo = None if i == 0 else cuts[i - 1]
-        hi = None if i == 2 else cuts[i]
+        hi = None if i == parts - 1 else cuts[i]
         for name, rows in tables.items():
             keep = pa.array([(lo is None or v >= lo) and (hi is None or v < hi)
                              for v in rows["request_seq"].to_pylist()])
@@ -128,13 +129,15 @@ def test_request_stream_split_and_restart(spark):
     titles = catalog.title_catalog(snapshots.newest_snapshot_rows(t.fetch_runs, t.performance_rows))
     root = tempfile.mkdtemp(prefix="encore-requests-")
     land_part(0)
-    for parts in ([], [1, 2]):
-        for i in parts:
+    for later in ([], [1, 2, 3]):
+        for i in later:
             land_part(i)
+        # A base after two batches: the final tables are that base plus the
+        # changes of the last batch.
         query = request_stream.start_request_stream(
             streams.table_stream(spark, folder, "registration_requests", max_files=1),
             streams.table_stream(spark, folder, "subscription_requests", max_files=1),
-            t.bot_users, t.subscriptions, titles, root)
+            t.bot_users, t.subscriptions, titles, root, compact_after=2)
         query.awaitTermination()
     got = request_stream.outcomes(spark, root).select("request_seq", "chat_id", "command", "status", "target")
     assert_same_bag(spark_rows(got), spark_rows(jobs.apply_bot_requests(spark, base)))

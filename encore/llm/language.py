@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.text import bounded_sample
 from encore.session import ship_package
 
 #: At most so many documents are learned from, with an excerpt of each.
@@ -175,9 +176,9 @@ def learn_languages(documents: DataFrame) -> ByteNetwork:
     """
     ship_package(documents.sparkSession)
     start = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    rows = (documents.where("lang is not null and length(text) > 0")
-            .select("lang", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text"))
-            .orderBy(F.xxhash64("text"), "text", "lang").limit(TRAINING_DOCUMENTS).collect())
+    labelled = (documents.where("lang is not null and length(text) > 0")
+                .select("lang", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text")))
+    rows = bounded_sample(labelled, "text", TRAINING_DOCUMENTS).collect()
     network = ByteNetwork(sorted({r["lang"] for r in rows}))
     if rows:
         network.train([r["text"] for r in rows], [r["lang"] for r in rows])

@@ -9,6 +9,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Texts are hashed in slices of about this many characters, so memory doesn't follow a batch.
 SLICE_CHARS = 1 << 20
@@ -104,6 +105,15 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mix(runs))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows and never more, picked by a hash of the column ``key``.
+
+    A task hands on its share of the sample only, however many tasks there are.
+    """
+    share = rows.count() // size + 1
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(share)) == 0).orderBy(F.xxhash64(F.lit(1), key), key).limit(size)
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` doesn't have yet."""
     taken = {c.lower() for c in rows.columns}

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.text import bounded_sample
 from encore.session import checkpoint_root, ship_package
 
 WORD = re.compile(r"[^\W_]+")
@@ -167,7 +168,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
     """
     checkpoint_root(documents.sparkSession)
     ship_package(documents.sparkSession)
-    picked = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    picked = bounded_sample(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", TRAINING_DOCUMENTS)
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     used = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("toxic", words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))

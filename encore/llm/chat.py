@@ -6,20 +6,21 @@ turn once. A node's position ids go on from its parent's, and its tokens attend
 their own node and to the intervals of its ancestors, which is what they would see
 in a conversation alone.
 
-The nodes' paths sort depth-first, so the layout is a distributed sort with a
-running sum, however many conversations share a turn.
+A node belongs to the smallest conversation that passes it, so a conversation owns
+the turns from some point on, a chain, and its earlier turns are runs of other chains.
+These runs sort the chains depth-first: the layout is a distributed sort with a
+running sum, and its size follows the turns, however long or shared they are.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from encore.llm.packing import load_tokenizer
 from encore.session import checkpoint_root, ship_package
 
 #: A turn is "### role", a line feed, its text, "</turn>" and a line feed. A backslash
@@ -28,7 +29,9 @@ CONTROL = r"(\\|###|</turn>)"
 CONTROL_OR_LINE = r"(\\|###|</turn>|\n)"
 TURN = r"(?s)^### ([^\\\n]*+(?:\\.[^\\\n]*+)*+)\n(.*)</turn>\n$"
 LEARNED_ROLE = "assistant"
-_NODE = "path array<bigint>, role string, ids array<int>, loss_from int, loss_to int, part int, start bigint, end bigint"
+#: Texts tokenized at once.
+_ROWS = 500
+_NO_ID = -(1 << 63)
 
 
 def _escape(text: Column, control: str = CONTROL) -> Column:
@@ -39,94 +42,107 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\" + CONTROL_OR_LINE, "$1")
 
 
-@cache
-def _tokenizer(tokenizer_file: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    # What looks like a special token in a text is ordinary text.
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def conversation_paths(conversations: DataFrame) -> DataFrame:
-    """Each conversation's turns in order, and their hashes, which lead through the tree to its last turn."""
+def _visits(conversations: DataFrame) -> DataFrame:
+    """One row for each turn of a conversation: its depth, its node, and the chain that the node belongs to."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-            .withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))))
+    turns = (conversations.groupBy(F.coalesce("conv_id", F.lit(_NO_ID)).alias("conv")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+             .select("conv", F.posexplode("turns").alias("depth", "turn"))
+             .select("conv", "depth", "turn.role", "turn.text", F.xxhash64("turn.role", "turn.text").alias("hash")))
+    # A node is named by two running sums of all hashes so far, each mixed with its depth.
+    upto = Window.partitionBy("conv").orderBy("depth")
+    sums = [F.bit_xor(F.xxhash64(F.lit(k), "hash", "depth")).over(upto) for k in (1, 2)]
+    turns = turns.withColumn("node", F.struct(*(x.alias(f"n{k}") for k, x in enumerate(sums)))).drop("hash")
+    chains = turns.groupBy("node").agg(F.min("conv").alias("chain"))
+    return turns.join(chains, "node").drop("node")
 
 
-def format_tree(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The prefix tree of ``conversations``: one row for each node, laid out depth-first.
+def format_tree(conversations: DataFrame, ranks_file: str) -> tuple[DataFrame, DataFrame]:
+    """The prefix tree of ``conversations``, laid out depth-first, and the way of each conversation through it.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored. Turns with equal numbers are ordered by role and text, a null number
-    comes first, and a null role or text is empty. Repeated rows are turns of their own.
-
-    Returns ``path`` (the hashes of the turns up to the node), ``role``, ``ids`` (its
-    tokens), ``loss_from`` and ``loss_to`` (the tokens among them to learn from, empty
-    but for an assistant's text), ``start`` and ``end`` (its place in the layout),
-    ``position`` (the position id of its first token) and ``attends`` (the intervals of
-    the layout that its tokens see, the last one, its own, only backwards).
+    comes first, and a null role or text is empty. Repeated rows are turns of their own,
+    and rows with a null conv_id are one conversation.
+
+    The tree has one row for each node: ``chain`` and ``depth`` name it, ``ids`` are its
+    tokens, ``loss_from`` and ``loss_to`` the tokens among them to learn from (none but
+    for an assistant's text), ``start`` and ``end`` its place in the layout, ``position``
+    the position id of its first token, and ``attends`` the intervals of the layout that
+    its tokens see, the last one only backwards. The way has ``conv_id``, ``depth`` and
+    ``chain`` for each turn.
     """
-    checkpoint_root(conversations.sparkSession)
-    ship_package(conversations.sparkSession)
-    upto = F.transform(F.sequence(F.lit(1), F.size("path")),
-                       lambda k: F.struct(F.slice("path", F.lit(1), k).alias("path"), F.get("turns", k - 1).alias("turn")))
-    nodes = (conversation_paths(conversations).select(F.inline(upto)).groupBy("path").agg(F.first("turn").alias("turn"))
-             .select("path", "turn.role", _escape(F.col("turn.role"), CONTROL_OR_LINE).alias("name"), _escape(F.col("turn.text")).alias("text")))
+    spark = conversations.sparkSession
+    checkpoint_root(spark)
+    ship_package(spark)
+    visits = _visits(conversations).checkpoint()
+    runs = (visits.groupBy("conv", "chain").agg(F.min("depth").alias("first"), F.max("depth").alias("last")))
+    # Where chains leave another one, those that leave it deeper come first.
+    ways = runs.groupBy("conv").agg(F.sort_array(F.collect_list(F.struct("first", "chain"))).alias("runs"))
+    order = F.transform("runs", lambda r: F.struct((-r["first"]).alias("up"), r["chain"].alias("chain")))
+    nodes = (visits.where("conv = chain").join(ways.select("conv", order.alias("order")), "conv")
+             .select("order", "chain", "depth", "role", _escape(F.col("role"), CONTROL_OR_LINE).alias("name"), _escape(F.col("text")).alias("text")))
 
     def lay_out(batches):
-        tokenizer, start = _tokenizer(tokenizer_file), 0
+        tokenizer, start = load_tokenizer(ranks_file)[0], 0
+        tail = tokenizer.encode_to_numpy("</turn>\n", disallowed_special=())
         for batch in batches:
-            parts = [tokenizer.encode_batch_fast(list(p), add_special_tokens=False) for p in ("### " + batch["name"] + "\n", batch["text"])]
-            tail = tokenizer.encode("</turn>\n", add_special_tokens=False).ids
-            rows = []
-            for path, role, head, text in zip(batch["path"], batch["role"], *parts):
-                first = len(head.ids)
-                ids = head.ids + text.ids + tail
-                last = first + len(text.ids) if role == LEARNED_ROLE else first
-                rows.append((path, role, ids, first, last, TaskContext.get().partitionId(), start, start + len(ids)))
-                start += len(ids)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _NODE.split(", ")])
-
-    parts = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = nodes.repartitionByRange(parts, "path").sortWithinPartitions("path").mapInPandas(lay_out, _NODE).checkpoint()
+            for at in range(0, len(batch), _ROWS):
+                part, rows = batch.iloc[at:at + _ROWS], []
+                for chain, depth, role, name, text in zip(*(part[c] for c in ("chain", "depth", "role", "name", "text"))):
+                    head = tokenizer.encode_to_numpy(f"### {name}\n", disallowed_special=())
+                    body = tokenizer.encode_to_numpy(text, disallowed_special=())
+                    ids = np.concatenate([head, body, tail]).astype(np.int32)
+                    last = len(head) + len(body) if role == LEARNED_ROLE else len(head)
+                    rows.append((chain, depth, ids, len(head), last, TaskContext.get().partitionId(), start, start + len(ids)))
+                    start += len(ids)
+                yield pd.DataFrame(rows, columns=["chain", "depth", "ids", "loss_from", "loss_to", "part", "start", "end"])
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = (nodes.repartitionByRange(parts, "order", "depth").sortWithinPartitions("order", "depth")
+            .mapInPandas(lay_out, "chain long, depth int, ids array<int>, loss_from int, loss_to int, part int, start long, end long").checkpoint())
     # One row for each partition, so this is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = laid.groupBy("part").agg(F.max("end").alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"))
     laid = (laid.join(F.broadcast(shifts), "part").withColumn("start", F.col("start") + F.col("shift"))
             .withColumn("end", F.col("end") + F.col("shift")).drop("part", "shift"))
 
-    ancestors = F.transform(F.sequence(F.lit(1), F.size("path")), lambda k: F.slice("path", F.lit(1), k))
-    seen = (laid.select("path", F.explode(ancestors).alias("ancestor"))
-            .join(laid.select(F.col("path").alias("ancestor"), "start", "end"), "ancestor")
-            .groupBy("path").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("attends")))
-    before_own = F.aggregate("attends", F.lit(0).cast("long"), lambda total, a: total + a["end"] - a["start"]) - (F.col("end") - F.col("start"))
-    return laid.join(seen, "path").withColumn("position", before_own)
-
-
-def read_conversations(tree: DataFrame, conversations: DataFrame, tokenizer_file: str) -> DataFrame:
+    starts = laid.groupBy("chain").agg(F.min("start").alias("chain_start"))
+    ends = laid.select("chain", F.col("depth").alias("last"), "end")
+    seen = (runs.where("conv != chain").join(ends, ["chain", "last"]).join(starts, "chain")
+            .groupBy(F.col("conv").alias("chain")).agg(F.sort_array(F.collect_list(F.struct("first", F.col("chain_start").alias("start"), "end"))).alias("seen")))
+    intervals = F.transform(F.coalesce("seen", F.array().cast("array<struct<first: int, start: bigint, end: bigint>>")),
+                            lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end")))
+    earlier = F.aggregate(intervals, F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    tree = (laid.join(starts, "chain").join(seen, "chain", "left")
+            .withColumn("position", earlier + F.col("start") - F.col("chain_start"))
+            .withColumn("attends", F.concat(intervals, F.array(F.struct(F.col("chain_start").alias("start"), "end"))))
+            .drop("chain_start", "seen"))
+    return tree, visits.select(F.when(F.col("conv") != _NO_ID, F.col("conv")).alias("conv_id"), "depth", "chain")
+
+
+def read_conversations(tree: DataFrame, ways: DataFrame, ranks_file: str) -> DataFrame:
     """Put conversations together again from the tokens of the tree.
 
-    Returns ``conv_id``, ``turns`` (structs of ``formatted``, ``role``, ``text`` and
-    ``learned``, the text under the loss mask), in order.
+    Returns ``conv_id`` and ``turns``, structs of ``formatted``, ``role``, ``text`` and
+    ``learned``, the text under the loss mask, in order.
     """
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series(_tokenizer(tokenizer_file).decode_batch([list(i) for i in ids], skip_special_tokens=False), dtype=object)
+        tokenizer = load_tokenizer(ranks_file)[0]
+        return pd.Series([tokenizer.decode_bytes(i.tolist()).decode() for i in ids], dtype=object)
 
     learned = F.slice("ids", F.col("loss_from") + 1, F.col("loss_to") - F.col("loss_from"))
-    turns = (tree.select("path", decode("ids").alias("formatted"), decode(learned).alias("learned"))
-             .select("path", F.struct("formatted", _unescape(F.regexp_extract("formatted", TURN, 1)).alias("role"),
-                                      _unescape(F.regexp_extract("formatted", TURN, 2)).alias("text"), _unescape(F.col("learned")).alias("learned")).alias("turn")))
-    upto = F.transform(F.sequence(F.lit(1), F.size("path")), lambda k: F.slice("path", F.lit(1), k))
-    return (conversation_paths(conversations).select("conv_id", F.posexplode(upto).alias("place", "path")).join(turns, "path")
-            .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "turn"))).alias("turns"))
+    turns = (tree.select("chain", "depth", decode("ids").alias("formatted"), decode(learned).alias("learned"))
+             .select("chain", "depth", F.struct("formatted", _unescape(F.regexp_extract("formatted", TURN, 1)).alias("role"),
+                                                _unescape(F.regexp_extract("formatted", TURN, 2)).alias("text"), _unescape(F.col("learned")).alias("learned")).alias("turn")))
+    return (ways.join(turns, ["chain", "depth"])
+            .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("depth", "turn"))).alias("turns"))
             .withColumn("turns", F.transform("turns", lambda t: t["turn"])))
 
 
-def conversation_digests(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
+def conversation_digests(conversations: DataFrame, ranks_file: str) -> DataFrame:
     """What the formatted text holds of each conversation, to compare with the source."""
-    read = read_conversations(format_tree(conversations, tokenizer_file), conversations, tokenizer_file)
+    read = read_conversations(*format_tree(conversations, ranks_file), ranks_file)
     text = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join(F.transform("turns", lambda t: t["learned"]), "")
     formatted = F.array_join(F.transform("turns", lambda t: t["formatted"]), "")

@@ -39,7 +39,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @cache
-def _tokenizer(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def load_tokenizer(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer, and for each id whether it ends a sentence."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -156,7 +156,7 @@ def pack_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     ship_package(documents.sparkSession)
 
     def pack(batches):
-        tokenizer, ends_sentence = _tokenizer(ranks_file)
+        tokenizer, ends_sentence = load_tokenizer(ranks_file)
         packer = Packer(TaskContext.get().partitionId() << 33)
         for batch in batches:
             pieces = []

@@ -73,10 +73,14 @@ def learn_characters(samples: DataFrame) -> list[float]:
               .where(F.col("pair").rlike(f"^[{CHARACTERS}]{{2}}$")).groupBy("random", "pair").count().collect()}
     if len({kind for kind, _ in counts}) < 2:
         return [0.0] * len(CHARACTERS) ** 2
-    ratios = []
-    for first in CHARACTERS:
-        after = {kind: [counts.get((kind, first + second), 0) + 1 for second in CHARACTERS] for kind in (True, False)}
-        ratios += [math.log(a / sum(after[True])) - math.log(b / sum(after[False])) for a, b in zip(after[True], after[False])]
+    logs = {}
+    for kind in (True, False):
+        every = [sum(counts.get((kind, first + second), 0) for first in CHARACTERS) + 0.5 for second in CHARACTERS]
+        # Rare pairs lean on how often their second character occurs at all.
+        expected = [n / sum(every) * len(CHARACTERS) for n in every]
+        after = [[counts.get((kind, first + second), 0) + e for second, e in zip(CHARACTERS, expected)] for first in CHARACTERS]
+        logs[kind] = [math.log(n / sum(row)) for row in after for n in row]
+    ratios = [a - b for a, b in zip(logs[True], logs[False])]
     return ratios
 
 

@@ -98,14 +98,13 @@ def run_refresh(spark: SparkSession, base: str, stage_root: str, store: ServingS
 
     Order: raw and normalized stages, alerts, outbox and the skipped-venue
     report, then one commit of the serving timetable and alerts.  The
-    baseline is the store's published timetable, or the raw table's newest
-    accepted snapshots before the first publication.  A venue whose new run
+    baseline is the store's published timetable and nothing else, so a refresh
+    of an empty store, new or reset, raises no alerts.  A venue whose new run
     is already the published one is not compared again, so a rerun after a
     stop changes nothing.  Write errors propagate.
     """
     published = store.read("performances")
-    has_published = published.limit(1).count() > 0
-    outputs = refresh_outputs(spark, base, published if has_published else None)
+    outputs = refresh_outputs(spark, base, published)
     done = published.select("venue_id", "run_id").distinct()
     for name in ("raw", "normalized", "alerts", "outbox"):
         todo = outputs[name].join(done, ["venue_id", "run_id"], "left_anti")
@@ -183,7 +182,7 @@ def reset_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return store.counts()
 
 
-def read_serving_baseline(spark: SparkSession, base: str, partitions: int = 8) -> DataFrame:
+def read_serving_baseline(spark: SparkSession, base: str) -> DataFrame:
     """Publish the newest timetable, then read it back as the baseline.
 
     The store is read by a parallel Parquet scan; a JDBC serving database is
@@ -195,4 +194,4 @@ def read_serving_baseline(spark: SparkSession, base: str, partitions: int = 8) -
     store.create()
     publish(store, current_timetable(t.fetch_runs, t.performance_rows),
             changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False))
-    return store.read("performances").repartition(partitions, "venue_id")
+    return store.read("performances")

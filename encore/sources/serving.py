@@ -43,7 +43,10 @@ class ServingStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMITS).parquet(os.path.join(self.root, "_commits"))
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a missing folder means that nothing is committed yet.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_version(self) -> int | None:

@@ -6,6 +6,8 @@ venue's newest successful page run with cards against the newest accepted
 snapshot of the raw table, ticket rules, fan-out and message text.
 """
 
+import os
+
 import pytest
 
 from encore.plans import jobs, refresh, streams
@@ -75,3 +77,12 @@ def test_stream_page_ingest_equals_batch(spark, scale):
     base = data_dir(scale)
     assert_same_bag(spark_rows(streams.stream_page_ingest(spark, base)),
                     spark_rows(jobs.load_timetable(spark, base)))
+
+
+def test_refresh_after_a_reset_is_silent(spark, data_root, tmp_path):
+    store = refresh.ServingStore(spark, str(tmp_path / "store"))
+    store.create()
+    refresh.reset(store)
+    outputs = refresh.run_refresh(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "stages"), store)
+    assert outputs["alerts"].count() == 0 and outputs["outbox"].count() == 0
+    assert store.read("performances").count() > 0

@@ -16,6 +16,7 @@ applied at once and every request gets exactly one outcome:
 from __future__ import annotations
 
 import datetime as dt
+from bisect import insort
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -209,7 +210,9 @@ def _replay_lists(batches):
     its final entries (``final`` true, ``origin`` 'init' or 'added').
     """
     current = None
+    #: The group's entries in list order, and their values in lower case.
     entries: list[tuple[str, str]] = []
+    held: set[str] = set()
     out: list[tuple] = []
 
     def close(group):
@@ -223,20 +226,22 @@ def _replay_lists(batches):
             if group != current:
                 if current is not None:
                     close(current)
-                current, entries = group, []
+                current, entries, held = group, [], set()
             if op == "init":
-                entries.append((value, "init"))
+                insort(entries, (value, "init"))
+                held.add(value.lower())
             elif op == "add":
-                if any(v.lower() == value.lower() for v, _ in entries):
+                if value.lower() in held:
                     out.append((group[0], kind, int(seq), "duplicate", value, False, None))
                 else:
-                    entries.append((value, "added"))
+                    insort(entries, (value, "added"))
+                    held.add(value.lower())
                     out.append((group[0], kind, int(seq), "added", value, False, None))
             else:
-                ordered = sorted(entries, key=lambda e: e[0])
-                if pos is not None and not pd.isna(pos) and 1 <= int(pos) <= len(ordered):
-                    gone = ordered[int(pos) - 1][0]
+                if pos is not None and not pd.isna(pos) and 1 <= int(pos) <= len(entries):
+                    gone = entries[int(pos) - 1][0]
                     entries = [e for e in entries if e[0].lower() != gone.lower()]
+                    held.remove(gone.lower())
                     out.append((group[0], kind, int(seq), "removed", gone, False, None))
                 else:
                     out.append((group[0], kind, int(seq), "invalid", None, False, None))
@@ -304,10 +309,13 @@ def apply_bot_requests(users: DataFrame, subscriptions: DataFrame, registrations
     ship_package(requests.sparkSession)
     replayed = events.mapInPandas(_replay_lists, REPLAY_SCHEMA)
 
-    commands = classified.select("request_seq", "command")
-    stateful = (replayed.where(~F.col("final"))
-                .join(commands, "request_seq")
-                .select("request_seq", "chat_id", "command", "status", "target"))
+    # An outcome and its list tell the command.
+    title = F.col("kind") == "title"
+    command = (F.when(F.col("status").isin("added", "duplicate"),
+                      F.when(title, F.lit(SUBSCRIBE_TITLE)).otherwise(F.lit(SUBSCRIBE_WEEKDAY)))
+               .otherwise(F.when(title, F.lit(REMOVE_TITLE)).otherwise(F.lit(REMOVE_WEEKDAY))))
+    stateful = replayed.where(~F.col("final")).select(
+        "request_seq", "chat_id", command.alias("command"), "status", "target")
     outcomes = reg_out.unionByName(decided).unionByName(stateful)
 
     finals = replayed.where(F.col("final"))

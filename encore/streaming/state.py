@@ -28,7 +28,8 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        # Marker rows hold nulls in every column.
+        self.schema = schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
         self._stored = T.StructType(list(schema.fields) + [T.StructField(ROW, T.BooleanType()),
                                                            T.StructField(BATCH, T.LongType())])
 
@@ -82,19 +83,6 @@ class BatchTable:
             return self.empty()
         return df.where(F.col(BATCH) == batch_id).drop(BATCH)
 
-    def latest_before(self, batch_id: int | None = None) -> DataFrame:
-        """The newest partition older than ``batch_id`` (any, when None)."""
-        df = self._all()
-        if df is None:
-            return self.empty()
-        ids = df.select(BATCH).distinct()
-        if batch_id is not None:
-            ids = ids.where(F.col(BATCH) < batch_id)
-        newest = ids.agg(F.max(BATCH)).first()[0]
-        if newest is None:
-            return self.empty()
-        return df.where(F.col(BATCH) == newest).drop(BATCH)
-
 
 BATCH_LOG = T.StructType([T.StructField("done", T.BooleanType())])
 

@@ -101,7 +101,6 @@ def test_alert_stream_split_and_restart(spark, scale):
 
 def test_request_stream_split_and_restart(spark):
     from encore.operators import catalog, snapshots
-    from encore.plans import jobs
     from encore.sources.tables import Tables
     from encore.streaming import requests as request_stream
     checkpoint_root(spark)
@@ -139,9 +138,16 @@ def test_request_stream_split_and_restart(spark):
             streams.table_stream(spark, folder, "subscription_requests", max_files=1),
             t.bot_users, t.subscriptions, titles, root, compact_after=2)
         query.awaitTermination()
+    assert_requests_applied(spark, root, base, t, titles)
+
+
+def assert_requests_applied(spark, root, base, t, titles):
+    """The stream's outcomes, users and subscriptions are those of the batch job."""
+    from encore.operators import requests as bulk
+    from encore.plans import jobs
+    from encore.streaming import requests as request_stream
     got = request_stream.outcomes(spark, root).select("request_seq", "chat_id", "command", "status", "target")
     assert_same_bag(spark_rows(got), spark_rows(jobs.apply_bot_requests(spark, base)))
-    from encore.operators import requests as bulk
     users, subs = request_stream.final_tables(spark, root, t.bot_users, t.subscriptions)
     want_users, want_subs, _ = bulk.apply_bot_requests(t.bot_users, t.subscriptions, t.registration_requests,
                                                        t.subscription_requests, titles)
@@ -149,6 +155,34 @@ def test_request_stream_split_and_restart(spark):
     assert_same_bag(spark_rows(subs), spark_rows(want_subs))
 
 
+@pytest.mark.parametrize("scale, whole, split", [
+    ("sf0.001", "registration_requests", "subscription_requests"),
+    ("odd", "subscription_requests", "registration_requests"),
+])
+def test_requests_that_arrive_late_are_applied(spark, scale, whole, split):
+    """One table lands at once, the other in three parts, newest first, and one part lands twice."""
+    from encore.operators import catalog, snapshots
+    from encore.sources.tables import Tables
+    from encore.streaming import requests as request_stream
+    checkpoint_root(spark)
+    base = data_dir(scale)
+    folder = tempfile.mkdtemp(prefix="encore-landing-")
+    rows = pq.read_table(os.path.join(base, f"{split}.parquet")).sort_by([("request_seq", "descending")])
+    third = -(-rows.num_rows // 3)
+    parts = [rows.slice(k * third, third) for k in (0, 1, 0, 2)]
+    t = Tables(spark, base)
+    titles = catalog.title_catalog(snapshots.newest_snapshot_rows(t.fetch_runs, t.performance_rows)).persist()
+    root = tempfile.mkdtemp(prefix="encore-requests-")
+    land(folder, whole, [("part-0.parquet", pq.read_table(os.path.join(base, f"{whole}.parquet")))])
+    for landed in ([0, 1], [2, 3]):
+        land(folder, split, [(f"part-{k}.parquet", parts[k]) for k in landed])
+        request_stream.start_request_stream(
+            streams.table_stream(spark, folder, "registration_requests", max_files=1),
+            streams.table_stream(spark, folder, "subscription_requests", max_files=1),
+            t.bot_users, t.subscriptions, titles, root, compact_after=2).awaitTermination()
+    assert_requests_applied(spark, root, base, t, titles)
+
+
 def by_landing(rows):
     """Row order of arrival: by loaded_at, ties in table order."""
     landed = rows["loaded_at"].to_pylist()

@@ -16,6 +16,7 @@ NULL when the element is missing and ``''`` when it is empty.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,6 +35,10 @@ VOID_TAGS = frozenset([
 ])
 # Elements whose text is code or markup, not visible text.
 HIDDEN_TEXT_TAGS = frozenset(["script", "style", "template"])
+# The start of a tag, looked for after a page's last ">".
+UNFINISHED_TAG = re.compile(r"<(?:[a-zA-Z/!?]|\Z)")
+# Pages are turned into Python strings so many at a time.
+PAGES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -178,9 +183,13 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Node:
-    """Parse a page leniently into a tree; never raises on malformed markup."""
+    """Parse a page leniently into a tree; never raises on malformed markup.
+
+    A tag that a cut-off page ends in is dropped, so it never shows as text.
+    """
     builder = _TreeBuilder()
-    builder.feed(html)
+    unfinished = UNFINISHED_TAG.search(html, html.rfind(">") + 1)
+    builder.feed(html[:unfinished.start()] if unfinished else html)
     builder.close()
     return builder.root
 
@@ -234,11 +243,12 @@ def _parsed_schema(layout: Layout) -> T.StructType:
 
 
 def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFrame:
-    """Parse every distinct page once: one row per page with its cards.
+    """Parse pages where they are read: one row per distinct page with its cards.
 
     Columns: page_id, run_id, venue_id, fetched_at, html_complete,
     day_blocks, error (NULL, 'no_html' or the parser's complaint), cards
-    (array of field structs).  Pages are distinct by ``page_id``.
+    (array of field structs).  Pages are distinct by ``page_id``; repeats are
+    dropped after parsing, so only the small parsed rows are shuffled.
     """
     schema = _parsed_schema(layout)
     arrow_schema = pa.schema([
@@ -250,7 +260,7 @@ def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFram
     names = layout.field_names
 
     def parse_batches(batches):
-        for batch in batches:
+        for batch in (b.slice(at, PAGES_AT_ONCE) for b in batches for at in range(0, b.num_rows, PAGES_AT_ONCE)):
             htmls = batch.column("html").to_pylist()
             blocks, errors, cards, complete = [], [], [], []
             for html in htmls:
@@ -263,7 +273,7 @@ def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFram
                     blocks.append(n_blocks), errors.append(None)
                     cards.append([{k: r.get(k) for k in names} for r in recs])
                 except Exception as exc:
-                    blocks.append(0), errors.append(f"{type(exc).__name__}: {exc}"[:500]), cards.append([])
+                    blocks.append(0), errors.append(f"{type(exc).__name__}: {exc}"), cards.append([])
             yield pa.RecordBatch.from_arrays([
                 batch.column("page_id"), batch.column("run_id"), batch.column("venue_id"),
                 batch.column("fetched_at").cast(pa.timestamp("us")),
@@ -272,8 +282,8 @@ def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFram
             ], schema=arrow_schema)
 
     ship_package(pages.sparkSession)
-    distinct = pages.dropDuplicates(["page_id"]).select("page_id", "run_id", "venue_id", "fetched_at", "html")
-    return distinct.mapInArrow(parse_batches, schema)
+    return (pages.select("page_id", "run_id", "venue_id", "fetched_at", "html")
+            .mapInArrow(parse_batches, schema).dropDuplicates(["page_id"]))
 
 
 def page_cards(parsed: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFrame:

@@ -11,11 +11,3 @@ def scan_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     location) and ``html``.  Files are read in parallel, one row each."""
     return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html")))
-
-
-def as_page_table(pages: DataFrame, run_id: int, venue_id: int, fetched_at: str) -> DataFrame:
-    """Give scanned pages the columns of the stored page table for one fetch."""
-    return pages.select(
-        F.xxhash64("url").alias("page_id"), F.lit(run_id).cast("long").alias("run_id"),
-        F.lit(venue_id).cast("long").alias("venue_id"), "url",
-        F.lit(fetched_at).cast("timestamp_ntz").alias("fetched_at"), "html")

@@ -75,6 +75,21 @@ def test_audit_and_problems(spark):
     assert problems == {2: "no_html", 3: "no_cards"}
 
 
+@pytest.mark.parametrize("field, end, text", [
+    ("name", "Опе</di", "Опе"), ("name", "Опера<", "Опера"), ("price", "500<b cla", "500"), ("price", "1 < 2", "1 < 2")])
+def test_page_cut_inside_a_field(field, end, text):
+    """A made-up page that ends in a tag: the rest of the tag isn't text."""
+    cls = {"name": "PosterCard-contentWrapper", "price": "PosterCard-price"}[field]
+    page = f'<div class="PosterCatalogItem"><div class="PosterCatalogItem-card"><div class="{cls}">{end}'
+    assert extract.extract_records(page)[1][0][field] == text
+
+
+def test_pages_are_parsed_before_the_shuffle(spark):
+    plan = extract.parse_pages(pages_df(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+    assert "html#" not in plan[:plan.index("MapInArrow")]
+
+
 def test_custom_layout(spark):
     page = "<nav><ul><li><a>один</a><a>два</a></li><li>без ссылки</li><nav><li><a>вложено</a></li></nav></ul></nav>"
     layout = extract.custom_layout("nav", "li", "a")

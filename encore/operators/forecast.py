@@ -57,8 +57,10 @@ def observations(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
     Columns: the key, snapshot_seq, fetched_at, starts_at, tickets (largest
     count of the key's rows), sold_out, hours_left (to the start), sold_rate
     (tickets sold per hour since the show's first count), observed_hours,
-    title_rate (the title's mean rate over all its shows), sells_out (the
-    show sold out before its start; NULL while unknown).
+    title_rate (the title's mean rate over all its shows at earlier fetches;
+    NULL at its first), sells_out (the show sold out before its start; NULL
+    until it has started, also if it is sold out already, as the shows known
+    so far would otherwise be mostly sold-out ones).
     """
     states = key_states(snap_rows).join(accepted.select("venue_id", "snapshot_seq", "fetched_at"),
                                         ["venue_id", "snapshot_seq"])
@@ -80,10 +82,13 @@ def observations(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
         F.max("starts_at").over(whole).alias("_start"))
     newest = accepted.groupBy("venue_id").agg(F.max("fetched_at").alias("_venue_newest"))
     obs = obs.join(newest, "venue_id")
-    known = F.when(F.col("_ever_sold_out"), F.lit(1.0)).when(
-        F.col("_start") < F.col("_venue_newest"), F.lit(0.0))
-    title_rates = obs.groupBy("name").agg(F.avg("sold_rate").alias("title_rate"))
-    return (obs.withColumn("sells_out", known).join(title_rates, "name")
+    known = F.when(F.col("_start") < F.col("_venue_newest"), F.col("_ever_sold_out").cast("double"))
+    # One row per title and fetch time, however many shows a title has.
+    fetches = obs.groupBy("name", "fetched_at").agg(F.sum("sold_rate").alias("_sum"), F.count("sold_rate").alias("_n"))
+    earlier = Window.partitionBy("name").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    title_rates = fetches.select("name", "fetched_at",
+                                 (F.sum("_sum").over(earlier) / F.sum("_n").over(earlier)).alias("title_rate"))
+    return (obs.withColumn("sells_out", known).join(title_rates, ["name", "fetched_at"])
             .drop("_ever_sold_out", "_last_seen", "_start", "_venue_newest"))
 
 
@@ -114,8 +119,8 @@ def on_sale_now(obs: DataFrame) -> DataFrame:
 def sellout_forecast(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
     """Probability that each show now on sale sells out before it starts.
 
-    Trained on all snapshots of shows whose outcome is known (sold out, or
-    started without selling out) while they were on sale.  The observation
+    Trained on all snapshots of shows that have started, taken while they
+    were on sale.  The observation
     table is checkpointed once, since fitting reads it several times.  Columns: venue_id,
     date, time, name, tickets, hours_left, probability, sells_out.
     """

@@ -28,12 +28,6 @@ def approx_distinct(col, lg_k: int = HLL_LG_K):
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))).cast("long")
 
 
-def approx_reach_per_title(deliveries: DataFrame) -> DataFrame:
-    """Estimated distinct chats reached per exact title, from delivery rows."""
-    return (deliveries.where(F.col("name").isNotNull())
-            .groupBy("name").agg(approx_distinct(F.col("chat_id")).alias("chats")))
-
-
 def reach_per_title_from_sketches(details: DataFrame, subscriptions: DataFrame,
                                   lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct chats that alerts about each exact title reached,

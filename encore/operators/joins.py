@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by ``broadcast_if_small``.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds few rows.
-
-    The bound is checked with a count (one cheap aggregate job over the
-    already-projected side).  Above the bound the frame is returned as is and
-    Spark plans a shuffle join, which adaptive execution may still turn into
-    a broadcast once it sees the real sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
                 buckets: int, salt_from: list[str]) -> DataFrame:
@@ -40,25 +25,25 @@ def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_key
 
 # A key with at least this many rows on the split side is treated as hot.
 HOT_KEY_MIN_ROWS = 50_000
-# At most this many hot keys are handled; the list is broadcast, so it is bounded.
-HOT_KEY_LIMIT = 256
+# A hot key also holds at least this share of all rows.  So there are at most a
+# thousand hot keys, and their list can be broadcast.
+HOT_KEY_SHARE = 0.001
 
 
 def hot_key_join(copied: DataFrame, split: DataFrame, copied_key: str, split_key: str, buckets: int,
-                 split_salt_from: list[str], min_rows: int = HOT_KEY_MIN_ROWS,
-                 max_keys: int = HOT_KEY_LIMIT) -> DataFrame:
+                 split_salt_from: list[str], min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Inner equi-join ``copied.copied_key == split.split_key`` that spreads hot keys.
 
-    A key is hot when ``split`` holds at least ``min_rows`` rows of it (for
-    example a title that a third of all chats follow).  The hot keys, at most
-    ``max_keys`` of the largest, are found with one aggregate and broadcast
-    (their number is bounded, not their data).  Rows of ``split`` with a hot
+    A key is hot when ``split`` holds at least ``min_rows`` rows of it and a
+    thousandth of all rows (for example a title that a third of all chats
+    follow).  The hot keys are found with one aggregate and broadcast.  Rows of ``split`` with a hot
     key go to one of ``buckets`` salts by a hash of ``split_salt_from``; rows
     of ``copied`` with a hot key are copied once per salt.  All other keys
     join as usual with salt 0.  The result equals the plain inner join.
     """
     counts = split.groupBy(F.col(split_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_hot_n"))
-    hot = (counts.where(F.col("_hot_n") >= min_rows).orderBy(F.col("_hot_n").desc()).limit(max_keys)
+    share = counts.agg(F.sum("_hot_n") * F.lit(HOT_KEY_SHARE)).scalar()
+    hot = (counts.where((F.col("_hot_n") >= min_rows) & (F.col("_hot_n") >= share))
            .select("_hot_key", F.lit(True).alias("_hot")))
     hot = F.broadcast(hot)
     s = split.join(hot, split[split_key] == hot["_hot_key"], "left").drop("_hot_key")

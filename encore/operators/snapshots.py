@@ -117,20 +117,6 @@ def snapshots_as_of(fetch_runs: DataFrame, performance_rows: DataFrame, moment)
     return snapshot_rows(current, performance_rows)
 
 
-def unique_show_rows(snap_rows: DataFrame, key: list[str]) -> DataFrame:
-    """Snapshot rows whose ``key`` is fully non-NULL and held by one row only.
-
-    Keys held by several rows of a snapshot are ambiguous for change sets and
-    histories and are left out.  Uses an aggregate, so a key with very many
-    rows is combined map-side instead of being buffered in one window.
-    """
-    group = ["venue_id", "snapshot_seq"] + key
-    complete = snap_rows.where(all_present(key))
-    counted = complete.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    single = counted.where(F.col("_n") == 1).drop("_n")
-    return complete.join(single, group, "left_semi")
-
-
 def show_states(snap_rows: DataFrame, key: list[str], sold_out_label: str) -> DataFrame:
     """Per venue, snapshot and key (all non-NULL): whether the show is sold
     out there, whether it is on sale, and its largest ticket count.

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from encore.functions.validation import EDGE_SPACE
 
-MAX_ROUNDS = 64
-
 
 def _normal(name):
     return F.lower(F.regexp_replace(name, EDGE_SPACE, ""))
@@ -54,17 +52,16 @@ def spelling_edges(performance_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes``: one column ``name``; ``edges``: columns ``a``, ``b``.
-    Returns ``name``, ``label``.  Raises if it has not converged after
-    ``max_rounds`` rounds.
+    Returns ``name``, ``label``.  Labels only ever get smaller, so the rounds end.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint(eager=True)
     labels = nodes.select("name", F.col("name").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("name", "a"), "a").select(F.col("b").alias("name"), "label")
         merged = labels.unionByName(offered).groupBy("name").agg(F.min("label").alias("label"))
         parents = merged.select(F.col("name").alias("label"), F.col("label").alias("_up"))
@@ -76,7 +73,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def title_spelling_groups(performance_rows: DataFrame) -> DataFrame:

@@ -44,15 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder on shared storage; this is read from the
-    session and never overridden.  Only when nothing is set (local runs and
-    tests) a fresh folder is created so that ``DataFrame.checkpoint`` and the
-    streaming jobs have somewhere to write.
+    session and never overridden.  When nothing is set, a local session gets a
+    fresh folder, so that ``DataFrame.checkpoint`` and the streaming jobs have
+    somewhere to write; on a cluster that is an error, as its machines wouldn't
+    share the folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="encore-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -103,15 +103,19 @@ def find_secrets(text: Column, ratios: list[float]) -> Column:
 
     Start and end count characters, the end is exclusive. Null and empty texts have none.
     """
-    known = known_secrets(text)
     strings = _matches(text, CANDIDATE, 0, 0, KINDS.index("random"))
 
-    def unknown(span: Column) -> Column:
-        string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        apart = ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return string.rlike("[A-Za-z]") & (randomness(string, ratios) > MARGIN) & apart
+    def with_random(known: Column) -> Column:
+        def unknown(span: Column) -> Column:
+            string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+            apart = ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+            return string.rlike("[A-Za-z]") & (randomness(string, ratios) > MARGIN) & apart
 
-    return F.coalesce(F.sort_array(F.concat(known, F.filter(strings, unknown))), F.array().cast(SPAN))
+        return F.sort_array(F.concat(known, F.filter(strings, unknown)))
+
+    # As a lambda's argument the known forms are searched once a text, not once for each string.
+    found = F.get(F.transform(F.array(known_secrets(text)), with_random), F.lit(0))
+    return F.coalesce(found, F.array().cast(SPAN))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

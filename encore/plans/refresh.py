@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
@@ -22,112 +22,87 @@ from encore.operators.snapshots import SUCCESS
 from encore.schemas import RAW_FIELDS
 from encore.session import checkpoint_root, scratch_path
 from encore.sources.serving import TABLE_SCHEMAS, ServingStore
+from encore.sources.stages import RunStages
 from encore.sources.tables import Tables
 
 SERVING_COLUMNS = ["venue_id", "run_id", *RAW_FIELDS, "tickets_num", "min_price", "max_price"]
 
 
-def newest_page_snapshots(fetch_runs: DataFrame, timetable_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per venue, the newest fetch in the page table with status 'success'
-    whose distinct pages yield at least one card.
+def unpublished_runs(fetch_runs: DataFrame, published: DataFrame) -> DataFrame:
+    """Successful runs newer than the one published for their venue.
 
-    Returns (typed distinct rows of those runs, parse report per page).  The
-    parsed pages are checkpointed once, so the costly parse is never
-    repeated by later branches of the plan.
+    Columns: run_id, venue_id, started_at.  Without a published run, all count.
     """
-    parsed = extract.parse_pages(timetable_pages).checkpoint()
-    cards = extract.page_cards(parsed)
-    with_cards = (parsed.where(F.size("cards") > 0).select("run_id").distinct()
-                  .join(fetch_runs.where(F.col("status") == SUCCESS)
-                        .select("run_id", "venue_id", F.col("started_at").alias("_started")), "run_id"))
-    newest = (with_cards.withColumn("_r", F.row_number().over(
-        Window.partitionBy("venue_id").orderBy(F.col("_started").desc(), F.col("run_id").desc())))
-        .where(F.col("_r") == 1).select("run_id"))
-    rows = cards.join(newest, "run_id", "left_semi").dropDuplicates(["run_id", "venue_id", "fetched_at", *RAW_FIELDS])
-    return with_typed_labels(rows.drop("page_id")), parsed
-
-
-def refresh_outputs(spark: SparkSession, base: str, baseline: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every output of one refresh as lazy DataFrames (parsing is done once).
-
-    ``baseline`` holds the published timetable (venue_id, date, time, name,
-    tickets_num, ...); by default each venue's newest accepted snapshot of
-    the raw table.  Venues lacking a new snapshot or a baseline produce no
-    alerts and are listed in ``skipped``.
-    """
-    checkpoint_root(spark)
-    t = Tables(spark, base)
-    new_rows, parsed = newest_page_snapshots(t.fetch_runs, t.timetable_pages)
-    if baseline is None:
-        baseline = snapshots.newest_snapshot_rows(t.fetch_runs, t.performance_rows)
-    alerts = changes.compare_with_baseline(new_rows, baseline)
-    details = routing.alert_details(alerts, new_rows)
-    deliveries = routing.route_deliveries(details, t.subscriptions)
-    fresh = new_rows.select("venue_id").distinct().withColumn("_new", F.lit(True))
-    based = baseline.select("venue_id").distinct().withColumn("_base", F.lit(True))
-    venues = t.fetch_runs.select("venue_id").distinct()
-    skipped = (venues.join(fresh, "venue_id", "left").join(based, "venue_id", "left")
-               .where(F.col("_new").isNull() | F.col("_base").isNull())
-               .select("venue_id", F.when(F.col("_new").isNull(), F.lit("no_usable_pages"))
-                       .otherwise(F.lit("no_baseline")).alias("reason")))
-    return {
-        "raw": new_rows.select("run_id", "venue_id", "fetched_at", *RAW_FIELDS),
-        "normalized": new_rows.select("run_id", "venue_id", "fetched_at", *RAW_FIELDS,
-                                      "tickets_num", "min_price", "max_price"),
-        "alerts": alerts,
-        "outbox": routing.outbox(deliveries),
-        "skipped": skipped,
-        "problems": extract.page_problems(parsed),
-        "timetable": new_rows.select(*SERVING_COLUMNS),
-    }
+    times = fetch_runs.select("venue_id", "run_id", "started_at")
+    last = (published.select("venue_id", "run_id").distinct().join(times, ["venue_id", "run_id"])
+            .select("venue_id", F.struct("started_at", "run_id").alias("_last")))
+    newer = F.col("_last").isNull() | (F.struct("started_at", "run_id") > F.col("_last"))
+    return (fetch_runs.where(F.col("status") == SUCCESS).join(last, "venue_id", "left").where(newer)
+            .select("run_id", "venue_id", "started_at"))
 
 
-def refresh_cycle(spark: SparkSession, base: str) -> DataFrame:
-    """The outbox one refresh produces: newest pages against the newest
-    accepted snapshot of each venue."""
-    return refresh_outputs(spark, base)["outbox"]
+def newest_with_cards(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per venue, the newest of ``runs`` whose pages yield at least one card (venue_id, run_id)."""
+    with_cards = runs.join(parsed.where(F.size("cards") > 0).select("run_id"), "run_id", "left_semi")
+    newest = F.max(F.struct("started_at", "run_id"))
+    return with_cards.groupBy("venue_id").agg(newest.alias("_newest")).select("venue_id", "_newest.run_id")
 
 
-def _write_by_run(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+def skipped_venues(fetch_runs: DataFrame, newest: DataFrame, published: DataFrame) -> DataFrame:
+    """Venues that this refresh cannot compare, each with the reason."""
+    fresh = newest.select("venue_id", F.lit(True).alias("_new"))
+    based = published.select("venue_id").distinct().withColumn("_base", F.lit(True))
+    return (fetch_runs.select("venue_id").distinct().join(fresh, "venue_id", "left").join(based, "venue_id", "left")
+            .where(F.col("_new").isNull() | F.col("_base").isNull())
+            .select("venue_id", F.when(F.col("_new").isNull(), F.lit("no_new_pages"))
+                    .otherwise(F.lit("no_baseline")).alias("reason")))
 
 
 def run_refresh(spark: SparkSession, base: str, stage_root: str, store: ServingStore) -> dict[str, DataFrame]:
-    """Run one refresh and publish it; returns the written outputs read back.
-
-    Order: raw and normalized stages, alerts, outbox and the skipped-venue
-    report, then one commit of the serving timetable and alerts.  The
-    baseline is the store's published timetable and nothing else, so a refresh
-    of an empty store, new or reset, raises no alerts.  A venue whose new run
-    is already the published one is not compared again, so a rerun after a
-    stop changes nothing.  Write errors propagate.
+    """Run one refresh and publish it; returns what it wrote, read back.
+
+    Per venue, the newest successful fetch with cards that is newer than the
+    published one is compared with the published timetable.  Written in this
+    order: raw and normalized rows, alerts and outbox, each replacing what the
+    same run wrote before; the reports of skipped venues and page problems; and
+    last, in one commit, the new timetable and its alerts.  A refresh stopped
+    before that commit can run again from the start, one that runs after it
+    finds nothing new.  A venue without a published timetable raises no
+    alerts.  Errors are never caught.
     """
+    checkpoint_root(spark)
+    t = Tables(spark, base)
+    stages = RunStages(spark, stage_root)
     published = store.read("performances")
-    outputs = refresh_outputs(spark, base, published)
-    done = published.select("venue_id", "run_id").distinct()
-    for name in ("raw", "normalized", "alerts", "outbox"):
-        todo = outputs[name].join(done, ["venue_id", "run_id"], "left_anti")
-        _write_by_run(todo, os.path.join(stage_root, name))
-    outputs["skipped"].write.mode("overwrite").parquet(os.path.join(stage_root, "skipped"))
-    outputs["problems"].write.mode("overwrite").parquet(os.path.join(stage_root, "problems"))
-
-    timetable = outputs["timetable"]
-    refreshed = timetable.select("venue_id").distinct()
-    keep = published.join(refreshed, "venue_id", "left_anti")
-    store_alerts = store.read("alerts")
-    new_alerts = spark.read.schema(outputs["alerts"].schema).parquet(os.path.join(stage_root, "alerts"))
-    fresh_alerts = new_alerts.join(timetable.select("venue_id", "run_id").distinct(), ["venue_id", "run_id"],
-                                   "left_semi")
-    pending = timetable.join(done, ["venue_id", "run_id"], "left_anti")
-    if pending.limit(1).count() > 0:
-        store.commit({
-            "performances": keep.unionByName(timetable),
-            "alerts": store_alerts.join(refreshed, "venue_id", "left_anti").unionByName(
-                fresh_alerts.select(*store_alerts.columns)),
-        })
-    return {name: spark.read.schema(outputs[name].schema).parquet(os.path.join(stage_root, name))
-            for name in ("raw", "normalized", "alerts", "outbox", "skipped")}
+    candidates = unpublished_runs(t.fetch_runs, published)
+    pages = t.timetable_pages.join(candidates.select("run_id"), "run_id", "left_semi")
+    parsed = extract.parse_pages(pages).checkpoint()
+    # One row per venue; every stage below is limited to these runs.
+    newest = newest_with_cards(parsed, candidates).checkpoint()
+
+    cards = extract.page_cards(parsed).join(newest.select("run_id"), "run_id", "left_semi")
+    raw = stages.replace("raw", cards.select("run_id", "venue_id", "fetched_at", *RAW_FIELDS).distinct(), newest)
+    rows = stages.replace("normalized", with_typed_labels(raw), newest)
+    alerts = stages.replace("alerts", changes.compare_with_baseline(rows, published), newest)
+    deliveries = routing.route_deliveries(routing.alert_details(alerts, rows), t.subscriptions)
+    outbox = stages.replace("outbox", routing.outbox(deliveries), newest)
+    reports = {"skipped": skipped_venues(t.fetch_runs, newest, published), "problems": extract.page_problems(parsed)}
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(os.path.join(stage_root, name))
+        reports[name] = spark.read.schema(report.schema).parquet(os.path.join(stage_root, name))
+
+    if not newest.isEmpty():
+        publish(store, rows.select(*SERVING_COLUMNS), alerts)
+    return {"raw": raw, "normalized": rows, "alerts": alerts, "outbox": outbox, **reports}
+
+
+def refresh_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """The outbox of one refresh: publish each venue's newest accepted snapshot,
+    then take the newest pages through :func:`run_refresh`."""
+    t = Tables(spark, base)
+    store = _fresh_store(spark, "refresh_cycle")
+    publish(store, current_timetable(t.fetch_runs, t.performance_rows), store.read("alerts"))
+    return run_refresh(spark, base, os.path.join(store.root, "stages"), store)["outbox"]
 
 
 def publish(store: ServingStore, timetable: DataFrame, alerts: DataFrame) -> int:

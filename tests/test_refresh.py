@@ -7,10 +7,15 @@ snapshot of the raw table, ticket rules, fan-out and message text.
 """
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from encore.plans import jobs, refresh, streams
+from encore.schemas import OUTBOX
+from encore.sources.stages import RunStages
+from encore.sources.tables import Tables
 from tests.compare import assert_same_bag, data_dir, duck, rows, spark_rows
 
 REFRESH_SQL = """
@@ -86,3 +91,50 @@ def test_refresh_after_a_reset_is_silent(spark, data_root, tmp_path):
     outputs = refresh.run_refresh(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "stages"), store)
     assert outputs["alerts"].count() == 0 and outputs["outbox"].count() == 0
     assert store.read("performances").count() > 0
+
+
+@pytest.fixture
+def published(spark, data_root, tmp_path):
+    """A folder of tables that a test may change, and a store with its newest accepted snapshots."""
+    base = str(tmp_path / "tables")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), base)
+    store = refresh.ServingStore(spark, str(tmp_path / "store"))
+    t = Tables(spark, base)
+    refresh.publish(store, refresh.current_timetable(t.fetch_runs, t.performance_rows), store.read("alerts"))
+    return base, store
+
+
+def test_refresh_stopped_before_publishing_runs_again(spark, tmp_path, published, monkeypatch):
+    base, store = published
+    stages = str(tmp_path / "stages")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.run_refresh(spark, base, stages, store)
+    sent = spark_rows(RunStages(spark, stages).read("outbox", OUTBOX))
+    assert sent
+    again = refresh.run_refresh(spark, base, stages, store)
+    assert_same_bag(spark_rows(again["outbox"]), sent)
+    assert_same_bag(spark_rows(RunStages(spark, stages).read("outbox", OUTBOX)), sent)
+    # Once published, the same pages hold nothing new and what was written stays.
+    version = store.current_version()
+    assert refresh.run_refresh(spark, base, stages, store)["outbox"].count() == 0
+    assert store.current_version() == version
+    assert_same_bag(spark_rows(RunStages(spark, stages).read("outbox", OUTBOX)), sent)
+
+
+def test_repeated_run_without_subscribers_empties_its_outbox(spark, tmp_path, published, monkeypatch):
+    base, store = published
+    stages = str(tmp_path / "stages")
+    monkeypatch.setattr(refresh, "publish", lambda *args: None)
+    assert refresh.run_refresh(spark, base, stages, store)["outbox"].count() > 0
+    path = os.path.join(base, "subscriptions.parquet")
+    pq.write_table(pq.read_table(path).slice(0, 0), path)
+    spark.catalog.clearCache()
+    outputs = refresh.run_refresh(spark, base, stages, store)
+    assert outputs["alerts"].count() > 0
+    assert RunStages(spark, stages).read("outbox", OUTBOX).count() == 0

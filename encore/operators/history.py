@@ -52,6 +52,49 @@ def performance_lifetime(accepted: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def sale_openings(accepted: DataFrame, states: DataFrame) -> DataFrame:
+    """Per venue, weekday (1 is Monday) and hour: shows that went on sale then,
+    their titles, and how many sold out later and after how many days.
+
+    Shows on sale in a venue's first snapshot are left out: when they opened
+    wasn't seen.
+    """
+    shows = states.groupBy("venue_id", *ALERT_KEY).agg(
+        F.min(F.when(F.col("on_sale"), F.col("snapshot_seq"))).alias("_opened"),
+        F.min(F.when(F.col("sold_out"), F.col("snapshot_seq"))).alias("_sold")).where(F.col("_opened") > 1)
+    times = _seq_times(accepted)
+    timed = (shows.join(times.toDF("venue_id", "_opened", "on_sale_at"), ["venue_id", "_opened"])
+             .join(times.toDF("venue_id", "_sold", "sold_out_at"), ["venue_id", "_sold"], "left"))
+    days = (F.unix_micros(F.col("sold_out_at").cast("timestamp"))
+            - F.unix_micros(F.col("on_sale_at").cast("timestamp"))) / F.lit(8.64e10)
+    later = F.col("sold_out_at") > F.col("on_sale_at")
+    return timed.groupBy("venue_id", (F.weekday("on_sale_at") + 1).alias("weekday"), F.hour("on_sale_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("openings"), F.count_distinct("name").alias("titles"),
+        F.count_if(later).alias("sold_out"), F.avg(F.when(later, days)).alias("mean_days_to_sellout"))
+
+
+def false_sale_alerts(alerts: DataFrame, states: DataFrame) -> DataFrame:
+    """'Tickets appeared' alerts for shows on sale before and never sold out since.
+
+    ``alerts`` holds those alerts of all snapshots.  ``cause`` tells what the
+    snapshot before showed: 'unlisted', no ticket count at all ('no_count'), or
+    'several_cards' with equal date, time and name.
+    """
+    seq = F.col("snapshot_seq")
+    order = Window.partitionBy("venue_id", *ALERT_KEY).orderBy("snapshot_seq")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    cause = (F.when(F.coalesce(F.lag("snapshot_seq").over(order), F.lit(0)) < seq - 1, F.lit("unlisted"))
+             .when(F.lag("max_tickets").over(order).isNull(), F.lit("no_count")).otherwise(F.lit("several_cards")))
+    seen = states.select("venue_id", "snapshot_seq", *ALERT_KEY,
+                         F.max(F.when(F.col("on_sale"), seq)).over(earlier).alias("last_on_sale"),
+                         F.max(F.when(F.col("sold_out"), seq)).over(earlier).alias("_sold"), cause.alias("cause"))
+    misleading = seen.where(F.col("last_on_sale") > F.coalesce("_sold", F.lit(0)))
+    key = ["venue_id", "snapshot_seq", *ALERT_KEY]
+    counted = alerts.groupBy(*key, "run_id").agg(F.count(F.lit(1)).alias("alerts"))
+    return counted.join(misleading, key).select("venue_id", "snapshot_seq", "run_id", *ALERT_KEY, "alerts",
+                                                "last_on_sale", "cause")
+
+
 def cancelled_performances(accepted: DataFrame, snap_rows: DataFrame, states: DataFrame) -> DataFrame:
     """Shows that vanished while a later snapshot still listed their date.
 

@@ -39,15 +39,16 @@ def alert_details(alerts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
 
 def route_deliveries(details: DataFrame, subscriptions: DataFrame,
                      weekday_buckets: int = WEEKDAY_SALT_BUCKETS, title_buckets: int = HOT_TITLE_BUCKETS,
-                     hot_title_rows: int | None = None) -> DataFrame:
+                     hot_title_rows: int | None = None, carry: list[str] | None = None) -> DataFrame:
     """Fan detail rows out to title and weekday subscribers.
 
     Returns venue_id, run_id, chat_id, route, matched, text, plus the alert's
     date, time, name and message (callers project them away).  A chat that
     follows both the title and the weekday gets both deliveries.
-    ``hot_title_rows`` sets how many subscribers make a title hot.
+    ``hot_title_rows`` sets how many subscribers make a title hot; ``carry``
+    names further detail columns to return.
     """
-    keep = ["venue_id", "run_id", *ALERT_KEY, "message"]
+    keep = ["venue_id", "run_id", *ALERT_KEY, "message", *(carry or [])]
     title_side = details.select(
         *keep, F.lower("name").alias("_key"), F.lit("title").alias("route"),
         F.col("name").alias("matched"),
@@ -69,7 +70,7 @@ def route_deliveries(details: DataFrame, subscriptions: DataFrame,
     weekdays = salted_join(weekday_side.where(F.col("_key").isNotNull()), by_weekday,
                            big_keys=["_key"], small_keys=["_skey"], buckets=weekday_buckets,
                            salt_from=["_h"])
-    cols = ["venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message"]
+    cols = ["venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message", *(carry or [])]
     return titled.select(*cols).unionByName(weekdays.select(*cols))
 
 

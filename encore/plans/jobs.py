@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import (analytics, approx, arrival, catalog, changes, extract, forecast, history, quality, requests,
-                              routing, sampling, snapshots, spelling)
-from encore.schemas import RAW_FIELDS
+from encore.operators import (analytics, approx, arrival, catalog, changes, extract, forecast, history, prices, quality,
+                              requests, routing, sampling, sending, snapshots, spelling)
+from encore.schemas import RAW_FIELDS, SHOW_KEY
 from encore.session import checkpoint_root
 from encore.sources.tables import Tables
 
@@ -202,6 +202,28 @@ def delivery_fanout(spark: SparkSession, base: str) -> DataFrame:
     return routing.delivery_fanout(alerts, deliveries)
 
 
+def send_price_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One ready-to-send message per changed price range and subscriber."""
+    t, _, rows = _snapshots(spark, base)
+    carry = ["snapshot_seq", "scene", *prices.PRICE_CHANGE]
+    deliveries = routing.route_deliveries(prices.price_alerts(rows), t.subscriptions, carry=carry)
+    return deliveries.select("venue_id", "snapshot_seq", "run_id", "chat_id", "route", "matched", *SHOW_KEY,
+                             *prices.PRICE_CHANGE, "text")
+
+
+# --- sending -----------------------------------------------------------------
+
+def resend_undelivered(spark: SparkSession, base: str) -> DataFrame:
+    """The messages that must still go out after failed or interrupted sending."""
+    return sending.resend_undelivered(sending.message_states(Tables(spark, base).delivery_log))
+
+
+def delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per refresh run: messages delivered, waiting and given up, and the wait."""
+    t = Tables(spark, base)
+    return sending.delivery_report(sending.message_states(t.delivery_log), t.fetch_runs)
+
+
 # --- reports ---------------------------------------------------------------
 
 def venue_daily_availability(spark: SparkSession, base: str) -> DataFrame:
@@ -243,6 +265,25 @@ def venue_fetch_health(spark: SparkSession, base: str) -> DataFrame:
     return analytics.venue_fetch_health(t.fetch_runs, acc)
 
 
+def venue_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue and month: how often and how far price ranges moved."""
+    _, acc, rows = _snapshots(spark, base)
+    return prices.venue_price_drift(acc, rows)
+
+
+def sale_openings(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue, weekday and hour: shows that went on sale then."""
+    _, acc, rows = _snapshots(spark, base)
+    return history.sale_openings(acc, history.key_states(rows))
+
+
+def false_sale_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """'Tickets appeared' alerts for shows that had been on sale all along."""
+    t, acc, rows = _snapshots(spark, base)
+    alerts = changes.replay_over(acc, t.performance_rows, [changes.became_available()])
+    return history.false_sale_alerts(alerts, history.key_states(rows))
+
+
 # --- data quality ----------------------------------------------------------
 
 def quarantine_bad_runs(spark: SparkSession, base: str) -> DataFrame:

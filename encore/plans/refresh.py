@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import changes, extract, routing, snapshots
+from encore.operators import changes, extract, routing, sending, snapshots
 from encore.operators.snapshots import SUCCESS
 from encore.schemas import RAW_FIELDS
 from encore.session import checkpoint_root, scratch_path
@@ -170,3 +170,22 @@ def read_serving_baseline(spark: SparkSession, base: str) -> DataFrame:
     publish(store, current_timetable(t.fetch_runs, t.performance_rows),
             changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False))
     return store.read("performances")
+
+
+def prune_subscriptions(store: ServingStore, delivery_log: DataFrame) -> DataFrame:
+    """Drop the stored subscriptions of chats that cannot be reached; returns them.
+
+    The store keeps the version before, from which the dropped rows are read.
+    """
+    subscriptions = store.read("subscriptions")
+    gone = sending.unreachable_chats(delivery_log)
+    store.commit({"subscriptions": subscriptions.join(gone, "chat_id", "left_anti")})
+    return subscriptions.join(gone, "chat_id").select("chat_id", "perf_name", "day_of_week", "refused_at")
+
+
+def prune_unreachable_chats(spark: SparkSession, base: str) -> DataFrame:
+    """Load the serving subscriptions and prune them by the sender's log."""
+    t = Tables(spark, base)
+    store = _fresh_store(spark, "prune_unreachable_chats")
+    store.commit({"subscriptions": t.subscriptions})
+    return prune_subscriptions(store, t.delivery_log)

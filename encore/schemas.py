@@ -55,6 +55,10 @@ SUBSCRIPTION_REQUESTS = _struct(
     ("request_seq", L), ("chat_id", L), ("command", S), ("choice", S), ("sent_at", TS),
 )
 
+DELIVERY_LOG = _struct(
+    ("message_id", L), ("run_id", L), ("chat_id", L), ("logged_at", TS), ("status", S), ("error", S),
+)
+
 TABLES = {
     "fetch_runs": FETCH_RUNS,
     "performance_rows": PERFORMANCE_ROWS,
@@ -63,6 +67,7 @@ TABLES = {
     "subscriptions": SUBSCRIPTIONS,
     "registration_requests": REGISTRATION_REQUESTS,
     "subscription_requests": SUBSCRIPTION_REQUESTS,
+    "delivery_log": DELIVERY_LOG,
 }
 
 # Rows extracted from a page: page identity, then the nine raw fields.

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ["fetch_runs", "performance_rows", "timetable_pages", "bot_users", "subscriptions",
-                  "registration_requests", "subscription_requests"]
+                  "registration_requests", "subscription_requests", "delivery_log"]
 
 
 def data_dir(scale: str) -> str:

@@ -85,7 +85,7 @@ def stream_dedupe_rows(spark: SparkSession, base: str) -> DataFrame:
     root = _root(spark, "stream_dedupe_rows")
     query = ingest.start_dedupe(table_stream(spark, base, "performance_rows"), root)
     query.awaitTermination()
-    return ingest.read_output(spark, root, schemas.PERFORMANCE_ROWS)
+    return ingest.distinct_rows(spark, root)
 
 
 def stream_page_ingest(spark: SparkSession, base: str) -> DataFrame:

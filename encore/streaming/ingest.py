@@ -12,16 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from encore import schemas
 from encore.functions.labels import with_typed_labels
 from encore.operators import extract
-from encore.streaming.state import BatchTable
+from encore.streaming.state import BATCH, BatchTable
 
 NORMALIZED_SCHEMA = T.StructType(list(schemas.PERFORMANCE_ROWS.fields)
                                  + [T.StructField(n, t) for n, t in schemas.NORMALIZED_COLUMNS])
 PROBLEM_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("run_id", T.LongType()),
                                T.StructField("venue_id", T.LongType()), T.StructField("problem", T.StringType())])
 
-# How long after a landing a repeated copy of its rows can still arrive.
-DEDUPE_DELAY = "1 hour"
-
 
 def _sink(df: DataFrame, root: str, trigger: dict | None) -> StreamingQuery:
     """Append to a Parquet folder with the file sink's exactly-once log."""
@@ -41,17 +38,37 @@ def start_normalize(rows_stream: DataFrame, root: str, trigger: dict | None = No
     return _sink(with_typed_labels(rows_stream), root, trigger)
 
 
-def start_dedupe(rows_stream: DataFrame, root: str, delay: str = DEDUPE_DELAY,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct raw row once.
+class DistinctRowTables:
+    """The distinct raw rows, and which runs each micro-batch added rows to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.rows = BatchTable(spark, os.path.join(root, "rows"), schemas.PERFORMANCE_ROWS)
+        self.runs = BatchTable(spark, os.path.join(root, "runs"), T.StructType([T.StructField("run_id", T.LongType())]))
+
+
+def start_dedupe(rows_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each distinct raw row once, however late it or its copy arrives.
 
-    Copies of a landing carry the same ``loaded_at``; the watermark on it
-    bounds the state to the rows of the last ``delay`` of landings.
+    Copies belong to the same run, so a micro-batch is compared only with the
+    stored rows of its own runs, read from the batches that hold them.
     """
-    columns = rows_stream.columns
-    timed = rows_stream.withColumn("_landed", F.col("loaded_at").cast("timestamp"))
-    distinct = timed.withWatermark("_landed", delay).dropDuplicates(columns + ["_landed"]).select(*columns)
-    return _sink(distinct, root, trigger)
+    tables = DistinctRowTables(rows_stream.sparkSession, root)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        runs = batch.select("run_id").distinct()
+        held = (tables.runs.with_batch_ids().where(F.col(BATCH) < batch_id).join(runs, "run_id", "left_semi"))
+        stored = tables.rows.with_batch_ids().join(held, ["run_id", BATCH], "left_semi").select(*batch.columns)
+        tables.rows.write(batch.subtract(stored), batch_id)
+        tables.runs.write(runs, batch_id)
+
+    return (rows_stream.writeStream.foreachBatch(process)
+            .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that :func:`start_dedupe` stored under ``root``."""
+    return DistinctRowTables(spark, root).rows.all_batches()
 
 
 class PageIngestTables:

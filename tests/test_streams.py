@@ -16,6 +16,7 @@ import pytest
 from encore.plans import sql as reference_sql
 from encore.plans import streams
 from encore.session import checkpoint_root
+from encore.streaming import ingest
 from tests.compare import assert_same_bag, data_dir, spark_rows, sql_rows
 
 COPIED = ["fetch_runs", "subscriptions"]
@@ -203,3 +204,16 @@ def test_alert_stream_landings_cut_inside_runs(spark):
     tables = streams.run_alert_stream(spark, folder, root, max_files=1)
     alerts = tables.alerts.all_batches().select("venue_id", "run_id", "date", "time", "name", "message")
     assert_same_bag(spark_rows(alerts), sql_rows(data_dir(scale), reference_sql.load("stream_alerts")))
+
+
+def test_distinct_rows_keep_late_landings(spark):
+    """Rows land newest first, days apart, and one part lands twice with a restart between."""
+    checkpoint_root(spark)
+    folder, files = landing_folder("odd", "performance_rows", by_landing, 3)
+    parts = [rows for _, rows in reversed(files)]
+    root = tempfile.mkdtemp(prefix="encore-distinct-")
+    for landed in ([0, 1], [2, 3]):
+        land(folder, "performance_rows", [(f"part-{k}.parquet", (parts + parts[:1])[k]) for k in landed])
+        ingest.start_dedupe(streams.table_stream(spark, folder, "performance_rows", max_files=1), root).awaitTermination()
+    assert_same_bag(spark_rows(ingest.distinct_rows(spark, root)),
+                    sql_rows(data_dir("odd"), reference_sql.load("stream_dedupe_rows")))

@@ -177,22 +177,6 @@ def detect_alerts(fetch_runs: DataFrame, performance_rows: DataFrame,
     return out.orderBy(*ALERT_KEY, "message", "venue_id", "run_id") if sort else out
 
 
-def compare_with_baseline(new_rows: DataFrame, baseline_rows: DataFrame,
-                          rules: list[TicketRule] | None = None) -> DataFrame:
-    """Alerts of new snapshot rows against a stored baseline, per venue.
-
-    ``new_rows`` holds venue_id, run_id, the key and ``tickets_num``;
-    ``baseline_rows`` holds venue_id, the key and ``tickets_num``.  A venue
-    whose baseline is empty yields nothing (a first load raises no alerts).
-    """
-    rules = rules or default_rules()
-    have_baseline = baseline_rows.select("venue_id").distinct()
-    new = new_rows.join(have_baseline, "venue_id", "left_semi")
-    out = evaluate_rules(new.select("venue_id", "run_id", *ALERT_KEY, "tickets_num"),
-                         baseline_rows.select("venue_id", *ALERT_KEY, "tickets_num"), ["venue_id"], rules)
-    return out.select("venue_id", "run_id", *ALERT_KEY, "message")
-
-
 def unique_shows(snap_rows: DataFrame, values: list[str]) -> DataFrame:
     """One row per venue, snapshot and show key ``(date, time, name, scene)``
     held by exactly one row, with that row's ``values``.

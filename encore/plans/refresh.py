@@ -13,13 +13,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
 from encore.operators import changes, extract, routing, sending, snapshots
 from encore.operators.snapshots import SUCCESS
-from encore.schemas import RAW_FIELDS
+from encore.schemas import ALERT_KEY, RAW_FIELDS
 from encore.session import checkpoint_root, scratch_path
 from encore.sources.serving import TABLE_SCHEMAS, ServingStore
 from encore.sources.stages import RunStages
@@ -41,16 +41,42 @@ def unpublished_runs(fetch_runs: DataFrame, published: DataFrame) -> DataFrame:
             .select("run_id", "venue_id", "started_at"))
 
 
-def newest_with_cards(parsed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per venue, the newest of ``runs`` whose pages yield at least one card (venue_id, run_id)."""
-    with_cards = runs.join(parsed.where(F.size("cards") > 0).select("run_id"), "run_id", "left_semi")
-    newest = F.max(F.struct("started_at", "run_id"))
-    return with_cards.groupBy("venue_id").agg(newest.alias("_newest")).select("venue_id", "_newest.run_id")
+def runs_to_compare(parsed: DataFrame, candidates: DataFrame, published: DataFrame, every_run: bool) -> DataFrame:
+    """Per venue, the candidates whose pages yield at least one card, or only the newest of them.
 
-
-def skipped_venues(fetch_runs: DataFrame, newest: DataFrame, published: DataFrame) -> DataFrame:
+    Columns: venue_id, run_id, snapshot_seq, newest.  Numbers follow the time of
+    the fetch.  They start at 2 where a published timetable, which counts as 1,
+    comes before, else at 1.
+    """
+    with_cards = candidates.join(parsed.where(F.size("cards") > 0).select("run_id"), "run_id", "left_semi")
+    order = Window.partitionBy("venue_id").orderBy("started_at", "run_id")
+    ranked = with_cards.select("venue_id", "run_id", F.row_number().over(order).alias("_n"),
+                               F.lead("run_id").over(order).isNull().alias("newest"))
+    if not every_run:
+        ranked = ranked.where("newest").withColumn("_n", F.lit(1))
+    based = published.select("venue_id").distinct().withColumn("_base", F.lit(1))
+    number = F.col("_n") + F.coalesce("_base", F.lit(0))
+    return ranked.join(based, "venue_id", "left").select("venue_id", "run_id", number.cast("long").alias("snapshot_seq"),
+                                                         "newest")
+
+
+def skipped_runs(fetch_runs: DataFrame, timetable_pages: DataFrame, candidates: DataFrame, parsed: DataFrame,
+                 compared: DataFrame) -> DataFrame:
+    """Runs with stored pages that were not compared, each with the reason."""
+    runs = fetch_runs.join(timetable_pages.select("run_id"), "run_id", "left_semi").join(
+        compared.select("run_id"), "run_id", "left_anti")
+    new = candidates.select("run_id", F.lit(True).alias("_new"))
+    cards = parsed.groupBy("run_id").agg(F.sum(F.size("cards")).alias("_cards"))
+    reason = (F.when(F.coalesce("status", F.lit("")) != SUCCESS, F.lit("not_successful"))
+              .when(F.col("_new").isNull(), F.lit("not_newer")).when(F.col("_cards") > 0, F.lit("newer_run_taken"))
+              .otherwise(F.lit("no_cards")))
+    return (runs.join(new, "run_id", "left").join(cards, "run_id", "left")
+            .select("venue_id", "run_id", reason.alias("reason")))
+
+
+def skipped_venues(fetch_runs: DataFrame, compared: DataFrame, published: DataFrame) -> DataFrame:
     """Venues that this refresh cannot compare, each with the reason."""
-    fresh = newest.select("venue_id", F.lit(True).alias("_new"))
+    fresh = compared.select("venue_id").distinct().withColumn("_new", F.lit(True))
     based = published.select("venue_id").distinct().withColumn("_base", F.lit(True))
     return (fetch_runs.select("venue_id").distinct().join(fresh, "venue_id", "left").join(based, "venue_id", "left")
             .where(F.col("_new").isNull() | F.col("_base").isNull())
@@ -58,13 +84,16 @@ def skipped_venues(fetch_runs: DataFrame, newest: DataFrame, published: DataFram
                     .otherwise(F.lit("no_baseline")).alias("reason")))
 
 
-def run_refresh(spark: SparkSession, base: str, stage_root: str, store: ServingStore) -> dict[str, DataFrame]:
+def run_refresh(spark: SparkSession, base: str, stage_root: str, store: ServingStore,
+                every_run: bool = False) -> dict[str, DataFrame]:
     """Run one refresh and publish it; returns what it wrote, read back.
 
     Per venue, the newest successful fetch with cards that is newer than the
-    published one is compared with the published timetable.  Written in this
+    published one is compared with the published timetable.  With ``every_run``,
+    as after an outage, all such fetches are compared, each with the one before
+    it, which raises what the missed refreshes would have.  Written in this
     order: raw and normalized rows, alerts and outbox, each replacing what the
-    same run wrote before; the reports of skipped venues and page problems; and
+    same run wrote before; the reports of skipped venues and runs and of page problems; and
     last, in one commit, the new timetable and its alerts.  A refresh stopped
     before that commit can run again from the start, one that runs after it
     finds nothing new.  A venue without a published timetable raises no
@@ -77,32 +106,49 @@ def run_refresh(spark: SparkSession, base: str, stage_root: str, store: ServingS
     candidates = unpublished_runs(t.fetch_runs, published)
     pages = t.timetable_pages.join(candidates.select("run_id"), "run_id", "left_semi")
     parsed = extract.parse_pages(pages).checkpoint()
-    # One row per venue; every stage below is limited to these runs.
-    newest = newest_with_cards(parsed, candidates).checkpoint()
-
-    cards = extract.page_cards(parsed).join(newest.select("run_id"), "run_id", "left_semi")
-    raw = stages.replace("raw", cards.select("run_id", "venue_id", "fetched_at", *RAW_FIELDS).distinct(), newest)
-    rows = stages.replace("normalized", with_typed_labels(raw), newest)
-    alerts = stages.replace("alerts", changes.compare_with_baseline(rows, published), newest)
+    # One row per run; every stage below is limited to these runs.
+    runs = runs_to_compare(parsed, candidates, published, every_run).checkpoint()
+
+    cards = extract.page_cards(parsed).join(runs.select("run_id"), "run_id", "left_semi")
+    # Cards equal in all text fields count once within a run.
+    distinct = cards.groupBy("run_id", "venue_id", *RAW_FIELDS).agg(F.min("fetched_at").alias("fetched_at"))
+    raw = stages.replace("raw", distinct.select("run_id", "venue_id", "fetched_at", *RAW_FIELDS), runs)
+    rows = stages.replace("normalized", with_typed_labels(raw), runs)
+    compared = ["venue_id", "run_id", "snapshot_seq", *ALERT_KEY, "tickets_num"]
+    numbered = rows.join(runs.select("run_id", "snapshot_seq"), "run_id").select(*compared).unionByName(
+        published.withColumn("snapshot_seq", F.lit(1).cast("long")).join(runs, "venue_id", "left_semi").select(*compared))
+    found = changes.evaluate_consecutive(numbered, changes.default_rules())
+    alerts = stages.replace("alerts", found.select("venue_id", "run_id", *ALERT_KEY, "message"), runs)
     deliveries = routing.route_deliveries(routing.alert_details(alerts, rows), t.subscriptions)
-    outbox = stages.replace("outbox", routing.outbox(deliveries), newest)
-    reports = {"skipped": skipped_venues(t.fetch_runs, newest, published), "problems": extract.page_problems(parsed)}
+    outbox = stages.replace("outbox", routing.outbox(deliveries), runs)
+    reports = {"skipped": skipped_venues(t.fetch_runs, runs, published),
+               "skipped_runs": skipped_runs(t.fetch_runs, t.timetable_pages, candidates, parsed, runs),
+               "problems": extract.page_problems(parsed)}
     for name, report in reports.items():
         report.write.mode("overwrite").parquet(os.path.join(stage_root, name))
         reports[name] = spark.read.schema(report.schema).parquet(os.path.join(stage_root, name))
 
-    if not newest.isEmpty():
-        publish(store, rows.select(*SERVING_COLUMNS), alerts)
+    if not runs.isEmpty():
+        publish(store, rows.join(runs.where("newest").select("run_id"), "run_id", "left_semi").select(*SERVING_COLUMNS), alerts)
     return {"raw": raw, "normalized": rows, "alerts": alerts, "outbox": outbox, **reports}
 
 
-def refresh_cycle(spark: SparkSession, base: str) -> DataFrame:
-    """The outbox of one refresh: publish each venue's newest accepted snapshot,
-    then take the newest pages through :func:`run_refresh`."""
+def _refresh_from_rows(spark: SparkSession, base: str, job: str, every_run: bool) -> dict[str, DataFrame]:
+    """Publish each venue's newest accepted snapshot, then refresh from the stored pages."""
     t = Tables(spark, base)
-    store = _fresh_store(spark, "refresh_cycle")
+    store = _fresh_store(spark, job)
     publish(store, current_timetable(t.fetch_runs, t.performance_rows), store.read("alerts"))
-    return run_refresh(spark, base, os.path.join(store.root, "stages"), store)["outbox"]
+    return run_refresh(spark, base, os.path.join(store.root, "stages"), store, every_run)
+
+
+def refresh_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """The outbox of one refresh with the newest pages."""
+    return _refresh_from_rows(spark, base, "refresh_cycle", every_run=False)["outbox"]
+
+
+def catch_up_refreshes(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts of every stored fetch that no refresh has worked through."""
+    return _refresh_from_rows(spark, base, "catch_up_refreshes", every_run=True)["alerts"]
 
 
 def publish(store: ServingStore, timetable: DataFrame, alerts: DataFrame) -> int:

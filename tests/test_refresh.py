@@ -138,3 +138,42 @@ def test_repeated_run_without_subscribers_empties_its_outbox(spark, tmp_path, pu
     outputs = refresh.run_refresh(spark, base, stages, store)
     assert outputs["alerts"].count() > 0
     assert RunStages(spark, stages).read("outbox", OUTBOX).count() == 0
+
+
+CATCH_UP_SQL = """
+WITH d AS (SELECT DISTINCT * FROM performance_rows),
+base AS (
+  SELECT f.venue_id, f.run_id, f.started_at FROM fetch_runs f
+  WHERE f.status = 'success' AND f.run_id IN (SELECT run_id FROM d)
+  QUALIFY row_number() OVER (PARTITION BY f.venue_id ORDER BY f.started_at DESC, f.run_id DESC) = 1),
+pending AS (
+  SELECT f.venue_id, f.run_id, f.started_at FROM fetch_runs f LEFT JOIN base b ON b.venue_id = f.venue_id
+  WHERE f.status = 'success' AND f.run_id IN (SELECT run_id FROM page_rows)
+    AND (b.run_id IS NULL OR (f.started_at, f.run_id) > (b.started_at, b.run_id))),
+runs AS (
+  SELECT *, lag(run_id) OVER (PARTITION BY venue_id ORDER BY started_at, run_id) AS previous
+  FROM (FROM base UNION ALL FROM pending)),
+cards AS (
+  SELECT run_id, date, time, name, TRY_CAST(NULLIF(regexp_extract(tickets, '[0-9]+'), '') AS INTEGER) AS n
+  FROM (SELECT run_id, date, day_of_week, type, name, age, time, scene, tickets, price FROM d
+        UNION SELECT run_id, date, day_of_week, type, name, age, time, scene, tickets, price FROM page_rows)),
+pairs AS (
+  SELECT r.venue_id, r.run_id, a.date, a.time, a.name, a.n AS a, b.n AS b
+  FROM runs r JOIN cards a ON a.run_id = r.run_id
+  LEFT JOIN cards b ON b.run_id = r.previous AND b.date = a.date AND b.time = a.time AND b.name = a.name
+  WHERE r.previous IS NOT NULL)
+SELECT venue_id, run_id, date, time, name, 'Появились билеты на спектакль' AS message
+FROM pairs WHERE (b IS NULL OR b = 0) AND a > 0
+UNION ALL
+SELECT venue_id, run_id, date, time, name, 'Осталось мало билетов: ' || a FROM pairs WHERE b > 10 AND a <= 10
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_catch_up_raises_what_missed_refreshes_would_have(spark, scale):
+    base = data_dir(scale)
+    con = duck(base)
+    con.register("page_rows", jobs.load_timetable(spark, base).toPandas())
+    expected = rows(con.sql(CATCH_UP_SQL).df())
+    assert len({row[1] for row in expected}) > len({row[0] for row in expected})
+    assert_same_bag(spark_rows(refresh.catch_up_refreshes(spark, base)), expected)

@@ -3,9 +3,11 @@
 Every text becomes the set of its runs of five words. An LSH forest proposes
 the pairs: each tree labels a text with a string of MinHash values, and texts
 that share a prefix of a label lie side by side in the tree's sorted order. The
-join starts with the longest prefix. From the similarity of the links found it
-estimates how many were missed, and shortens the prefix until the estimate
-reaches the target recall. Every link is verified on the complete sets.
+join starts with the longest prefix that finds even a pair at the threshold with
+the target recall, so no pair depends on how similar the others are. From the
+similarity of the links found it estimates how many were missed, and shortens the
+prefix until the estimate reaches the target too. Every link is verified on the
+complete sets.
 
 Texts with equal sets are joined once, whatever their number of copies. A large
 group of similar texts is dealt out in blocks, and a task reports how many links
@@ -212,7 +214,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .withColumn("doc_id", F.col("one.doc_id")))
 
     found, tried = None, None
-    for depth in range(DEPTH, 0, -1):
+    longest = max(d for d in range(1, DEPTH + 1) if (1 - SIMILARITY ** d) ** TREES <= 1 - TARGET_RECALL)
+    for depth in range(longest, 0, -1):
         wanted = _blocks(texts, depth).join(texts.select("text_key", "doc_id", "copies", "labels"), "text_key")
         sets = (wanted.join(rows.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
                 .select("text", "text_key", "tree", "part", "block", "copies", "labels")
@@ -222,6 +225,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .mapInPandas(_links(depth, tried), schema).checkpoint())
         found = found.unionByName(new) if found else new
         pairs, missed = found.agg(F.sum("pairs"), F.sum(f"missed_{depth}")).first()
+        # Without any link the prefix has still reached the target at the threshold.
         if not pairs or pairs >= TARGET_RECALL * (pairs + missed):
             break
         tried = depth

@@ -41,6 +41,17 @@ def test_links_and_groups_equal_brute_force(spark):
     assert sum(n for _, n in found.values()) >= TARGET_RECALL * sum(map(len, linked))
 
 
+@pytest.mark.parametrize("crowd", [0, 400])
+def test_pairs_at_the_threshold_are_found_whatever_else_there_is(spark, crowd):
+    rng = random.Random(6)
+    # 90 runs of five words each, of which 80 are shared: a similarity of exactly 0.8.
+    pairs = [(t := text(rng, 94), " ".join(t.split()[:84]) + " " + text(rng, 10)) for _ in range(1500)]
+    hot = text(rng, 300)
+    rows = [*enumerate(t for pair in pairs for t in pair), *((10_000 + k, f"{hot} {k}") for k in range(crowd))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 10000 and n_links = 1").count()
+    assert found >= TARGET_RECALL * 2 * len(pairs)
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(2)
     a, b = text(rng, 50), text(rng, 50)

@@ -14,6 +14,7 @@ about, which weighs less than abuse.
 from __future__ import annotations
 
 import re
+from math import prod
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ FUZZY_LENGTH = 5
 MISSPELLED = 0.65
 QUOTED = 0.35
 WINDOW = 6
-#: A text needs a find in every so many words, as one alone may be chance in a long text.
+#: One find alone may be chance in a long text and counts for so many words; several are judged by the worst so many words.
 SPREAD = 150
 #: Words that report or discuss a term instead of using it.
 REPORTING = frozenset("word words term terms called said says wrote quote quoted wort begriff sagte schrieb mot terme dit palabra dijo escribió".split())
@@ -138,16 +139,32 @@ class Lexicon:
         found = {w for w in set(words) if self.weight(w)}
         if not found:
             return 0.0
-        innocent, meant = 1.0, 0.0
+        finds: list[tuple[int, float]] = []
         recent: list[str] = []
-        for match in WORD.finditer(lowered):
+        for place, match in enumerate(WORD.finditer(lowered)):
             word = match.group()
             if word in found:
-                weight = self.weights[word] * _meant(lowered, match.start(), match.end(), recent)
-                innocent *= 1 - weight
-                meant += weight
+                finds.append((place, self.weights[word] * _meant(lowered, match.start(), match.end(), recent)))
             recent = [*recent[1 - WINDOW:], word]
-        return (1 - innocent) * min(1.0, max(1.0, meant) * SPREAD / len(words))
+        weights = [weight for _, weight in finds]
+        overall = (1 - prod(1 - w for w in weights)) * min(1.0, max(1.0, sum(weights)) * SPREAD / len(words))
+        return max(overall, _worst_passage(finds))
+
+
+def _worst_passage(finds: list[tuple[int, float]]) -> float:
+    """The highest score of any ``SPREAD`` words that hold two finds or more, whatever the text's length; else 0.
+
+    ``finds`` has each find's place, in words, and its weight.
+    """
+    worst, first, meant, densest = 0.0, 0, 0.0, (0, 0)
+    for last, (place, weight) in enumerate(finds):
+        meant += weight
+        while place - finds[first][0] >= SPREAD:
+            meant -= finds[first][1]
+            first += 1
+        if last > first and meant > worst:
+            worst, densest = meant, (first, last + 1)
+    return 1 - prod(1 - weight for _, weight in finds[slice(*densest)])
 
 
 def _meant(text: str, start: int, end: int, before: list[str]) -> float:

@@ -44,6 +44,15 @@ def test_quotation_weighs_less_than_abuse():
     assert lexicon.score(None) == lexicon.score("") == lexicon.score("a fine day") == 0
 
 
+def test_length_does_not_hide_abuse():
+    lexicon, plain = Lexicon({"blockhead": 0.95, "noddy": 0.9}), "a fine day " * 1500
+    tirade = "you blockhead and noddy " * 10
+    assert lexicon.score(plain + tirade + plain) == pytest.approx(lexicon.score(tirade)) and lexicon.score(tirade) > 0.99
+    assert lexicon.score(f"{plain} blockhead {'so ' * 100} noddy {plain}") > 0.7
+    # One term, or two far apart, may be chance in so long a text.
+    assert lexicon.score(f"{plain} blockhead {plain}") < 0.1 and lexicon.score(f"blockhead {plain} noddy") < 0.1
+
+
 def test_secrets_match_the_patterns_and_redaction_hides_them(spark):
     # All of these credentials are made up for the test.
     texts = ["é password=abcdef and TOKEN : 'x1y2z3w4' end", "password=token: abcdefgh", "AKIA" + "A1" * 8 + " AKIA12", "f" * 24 + "é" + "0a" * 12, "", None,

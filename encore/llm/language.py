@@ -3,8 +3,8 @@
 Two gated recurrent layers, one from each end, pass over windows of bytes. They
 take two bytes a step and give every position a probability for each language; a
 document's probabilities are the means over its positions. Training is plain
-backpropagation through time in numpy, on excerpts of a bounded sample of
-labelled documents. Scoring reads every byte of every text.
+backpropagation through time in numpy, on excerpts of a bounded sample of each
+language's labelled documents. Scoring reads every byte of every text.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.text import bounded_sample
+from encore.llm.text import sample_of_each
 from encore.session import ship_package
 
-#: At most so many documents are learned from, with an excerpt of each.
-TRAINING_DOCUMENTS = 4_000
+#: About so many different documents of each language are learned from, with an excerpt of each.
+TRAINING_DOCUMENTS = 1_000
 EXCERPT_CHARS = 500
 HIDDEN = 8
 #: Bytes of a window; the network starts anew in each.
@@ -130,7 +130,7 @@ class ByteNetwork:
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
         for turn in range(1, ROUNDS + 1):
-            targets = np.arange(BATCH) % len(pools)
+            targets = (turn * BATCH + np.arange(BATCH)) % len(pools)
             pairs = np.stack([pools[k][rng.integers(len(pools[k]))] for k in targets])
             _, slopes = self.gradients(pairs, targets)
             rate = RATE * min(1, 2 * (1 - turn / (ROUNDS + 1)))
@@ -171,14 +171,16 @@ class ByteNetwork:
 def learn_languages(documents: DataFrame) -> ByteNetwork:
     """A network trained on ``text`` and ``lang`` of labelled documents.
 
-    Rows without a language or text are passed over. With no labelled row the
+    Every language is learned, however rare: about ``TRAINING_DOCUMENTS`` different
+    texts of each are used, or all if it has fewer. Rows without a language or text are passed over. With no labelled row the
     network knows no language, and every text is ``und``.
     """
     ship_package(documents.sparkSession)
     start = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     labelled = (documents.where("lang is not null and length(text) > 0")
                 .select("lang", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text")))
-    rows = bounded_sample(labelled, "text", TRAINING_DOCUMENTS).collect()
+    # Sorted, so that the same documents always train the same network.
+    rows = sorted(sample_of_each(labelled, "lang", "text", TRAINING_DOCUMENTS).collect())
     network = ByteNetwork(sorted({r["lang"] for r in rows}))
     if rows:
         network.train([r["text"] for r in rows], [r["lang"] for r in rows])

@@ -114,6 +114,17 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), F.lit(share)) == 0).orderBy(F.xxhash64(F.lit(1), key), key).limit(size)
 
 
+def sample_of_each(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """About ``size`` distinct values of ``key`` for each ``group``, picked by a hash; all of them if there are fewer.
+
+    Copies count once, so they can't crowd out other values, and a rare group is
+    kept whole however large the others are. Returns the two columns.
+    """
+    shares = rows.groupBy(group).agg((F.floor(F.approx_count_distinct(F.xxhash64(key)) / size) + 1).alias("_share"))
+    return (rows.select(group, key).join(F.broadcast(shares), group)
+            .where(F.pmod(F.xxhash64(key), F.col("_share")) == 0).select(group, key).distinct())
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` doesn't have yet."""
     taken = {c.lower() for c in rows.columns}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import chat, credentials, packing, warc
 from encore.llm.language import ByteNetwork, language, learn_languages
+from encore.llm.text import sample_of_each
 from encore.llm.tokens import TokenCounter
 from encore.llm.toxicity import Lexicon
 from encore.session import checkpoint_root
@@ -91,6 +92,17 @@ def test_network_gradient_and_accuracy(spark):
     assert all(r.f.lang == (r.lang if r.doc_id >= 0 else "und") for r in found)
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    many = spark.range(60_000).select(F.lit("x").alias("lang"), F.concat(F.lit("lor ipsa "), F.col("id").cast("string")).alias("text"))
+    copies = spark.range(20_000).select(F.lit("y").alias("lang"), F.lit("kwe zug yth").alias("text"))
+    rare = spark.createDataFrame([("y", f"kwe {k}") for k in range(5)] + [("z", "mun ofo")], "lang string, text string")
+    rows = many.unionByName(copies).unionByName(rare)
+    assert learn_languages(rows).languages == ["x", "y", "z"]
+    sample = [tuple(r) for r in sample_of_each(rows, "lang", "text", 1000).collect()]
+    assert len(sample) == len(set(sample)) and 800 < sum(lang == "x" for lang, _ in sample) < 1200
+    assert {r for r in sample if r[0] != "x"} == {("y", "kwe zug yth"), ("z", "mun ofo"), *(("y", f"kwe {k}") for k in range(5))}
+
+
 def test_spliced_counts_equal_whole_encoding():
     counter, rng = TokenCounter(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), chunk=200, overlap=10), random.Random(2)
     parts = ["a", "the ", " ", "  ", "é", "\n", "<s>", "▁", "日本", "x" * 40, "."]

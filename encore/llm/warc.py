@@ -1,7 +1,8 @@
 """Web archives (WARC files): writing with deduplication, and parallel reading.
 
-A large archive is read in splits, and a split may begin anywhere. Every "WARC/1."
-is a candidate for a record's start, also one that a web page merely mentions. The
+A large archive is read in splits, and a split may begin anywhere. Every line that
+starts with "WARC/1." is a candidate for a record's start, also one within a web
+page. No line of a header starts so, whatever its values hold, so none is cut. The
 length in a true record's header leads to the next record, so each task emits for
 its candidates where their chain leaves the split. Pointer jumping from the start
 of the file over these exits tells where the first true record of each split
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from encore.session import checkpoint_root, ship_package
 
 MAGIC = "WARC/1."
+#: What the text is cut at; a record's offset is that of the line feed before it.
+CUT = "\n" + MAGIC
 END = "\r\n\r\n"
 #: Smaller payloads are always stored; a reference would take as much space.
 LEAST_SHARED_BYTES = 100
@@ -65,8 +68,12 @@ def _pieces(batches):
     for batch in batches:
         for path, split, size, text in zip(batch["path"], batch["split"], batch["size"], batch["text"]):
             if (path, split) != at:
-                at, start = (path, split), 0 if split else -len(MAGIC)
-            end = start + len(MAGIC) + size
+                at, start = (path, split), 0
+                if not split and text.startswith(MAGIC.encode()):
+                    text, size = text[len(MAGIC):], size - len(MAGIC)  # No line feed comes before a file's first record.
+                elif not split:
+                    start = -len(CUT) - size
+            end = start + len(CUT) + size
             yield path, split, start, end, text
             start = end
 
@@ -78,17 +85,21 @@ def _successor(start: int, header: bytes) -> int | None:
 
 
 def _exits(batches):
-    """For each candidate of a split, where its chain of records leaves the split; none if it breaks."""
+    """For each candidate of a split, where its chain of records leaves the split; none if it breaks.
+
+    A chain leaves the split behind its last candidate, ``last``.
+    """
     for (path, split), pieces in groupby(_pieces(batches), key=lambda piece: piece[:2]):
         candidates, size = [], 0
         for _, _, start, size, header in pieces:
             if start >= 0:
                 candidates.append((start, _successor(start, header)))
         exits: dict[int, int | None] = {}
+        last = candidates[-1][0] if candidates else None
         for start, after in reversed(candidates):
-            exits[start] = exits.get(after) if after is None or after < size else after
-        rows = [(path, split, None, None, size), *((path, split, start, out, size) for start, out in exits.items() if out is not None)]
-        yield pd.DataFrame(rows, columns=["path", "split", "start", "exit", "size"]).astype({"start": "Int64", "exit": "Int64"})
+            exits[start] = exits.get(after) if after is None or after <= last else after
+        rows = [(path, split, None, None, size, last), *((path, split, start, out, size, last) for start, out in exits.items() if out is not None)]
+        yield pd.DataFrame(rows, columns=["path", "split", "start", "exit", "size", "last"]).astype({"start": "Int64", "exit": "Int64", "last": "Int64"})
 
 
 def _records(batches, entries):
@@ -107,8 +118,6 @@ def _records(batches, entries):
             if base + start >= end:
                 header = text.partition(END.encode())[0]
                 at, end, parts = base + start, _successor(base + start, header), []
-                if end is None:
-                    break  # The archive is damaged here; nothing after this can be trusted.
                 text = text[len(header) + len(END):]
             else:
                 text = MAGIC.encode() + text
@@ -116,12 +125,14 @@ def _records(batches, entries):
             held += len(text)
             if base + after >= end:
                 content = b"".join(parts)
-                out.append((path, end, at, header, content[:-len(END)] if header is not None else content, header is not None))
+                if header is not None:
+                    content = content[:end - at - len(MAGIC) - len(header) - 2 * len(END)]
+                out.append((path, end, at, header, content, header is not None))
                 parts = []
             if held > 16_000_000:
                 yield pd.DataFrame(out, columns=columns)
                 out, held = [], 0
-        if parts and end is not None:
+        if parts:
             out.append((path, end, at, header, b"".join(parts), False))
         yield pd.DataFrame(out, columns=columns)
 
@@ -130,11 +141,13 @@ def _entries(exits: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
     """For each split its first magic's offset and its first true record's, found from the file's start.
 
     There is one row for each split of a file, so this is small beside the archive.
+    Raises ``ValueError`` if a file's chain of records doesn't lead to its end.
     """
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (exits.groupBy("path", "split").agg(F.max("size").alias("size"))
+    splits = (exits.groupBy("path", "split").agg(F.max("size").alias("size"), F.max("last").alias("last"))
               .withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0))).checkpoint())
-    reached = splits.where("split = 0").select("path", F.lit(0).cast("long").alias("at"))
+    reached = (splits.where("split = 0").select("path", F.lit(0).cast("long").alias("at"))
+               .union(exits.where("split = 0 and start = 0").select("path", "exit")))
     if splits.where("split > 0").limit(1).count():
         jumps = (exits.where("start is not null").join(splits, ["path", "split"])
                  .select("path", (F.col("base") + F.col("start")).alias("at"), (F.col("base") + F.col("exit")).alias("to")).checkpoint())
@@ -145,6 +158,11 @@ def _entries(exits: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
             # Each round jumps twice as far.
             farther = jumps.select("path", F.col("at").alias("to"), F.col("to").alias("_to"))
             jumps = jumps.join(farther, ["path", "to"]).select("path", "at", F.col("_to").alias("to")).checkpoint()
+    ends = splits.groupBy("path").agg(F.max(F.col("base") + F.col("last")).alias("last"), F.max(F.col("base") + F.col("size")).alias("size"))
+    damaged = (reached.groupBy("path").agg(F.max("at").alias("at")).join(ends, "path")
+               .where("at <= last or at > size").select("path").first())
+    if damaged:
+        raise ValueError(f"{damaged['path']} is damaged: its records don't lead to its end")
     first = (splits.join(reached, "path").where(F.col("at") >= F.col("base"))
              .groupBy("path", "split").agg(F.min("at").alias("entry")))
     rows = splits.join(first, ["path", "split"], "left").select("path", "split", "base", F.coalesce("entry", F.lit((1 << 62))).alias("entry"))
@@ -155,15 +173,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of uncompressed WARC files: ``header`` without its first seven bytes, and ``content``.
 
     Text that only looks like a record, within the content of another, is left
-    where it is. Reading a file ends where its chain of records is broken.
+    where it is. A file whose chain of records breaks before its end raises ``ValueError``.
     """
     checkpoint_root(spark)
     ship_package(spark)
-    lines = (spark.read.option("lineSep", MAGIC).text(path)
+    lines = (spark.read.option("lineSep", CUT).text(path)
              .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
-                     F.octet_length("value").cast("long").alias("size"), "value"))
+                     F.octet_length("value").cast("long").alias("size"),
+                     # The line feed of the cut may end a header.
+                     F.concat("value", F.lit("\n")).alias("value")))
     header = F.substring_index("value", END, 1).cast("binary").alias("text")
-    exits = lines.select("path", "split", "size", header).mapInPandas(_exits, "path string, split long, start long, exit long, size long").checkpoint()
+    exits = lines.select("path", "split", "size", header).mapInPandas(_exits, "path string, split long, start long, exit long, size long, last long").checkpoint()
     entries = _entries(exits)
     records = (lines.select("path", "split", "size", F.col("value").cast("binary").alias("text"))
                .mapInPandas(partial(_records, entries=spark.sparkContext.broadcast(entries)),
@@ -175,8 +195,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     joined = F.aggregate("pieces", F.lit(b""), lambda all_, piece: F.concat(all_, piece["content"]))
     return whole.unionByName(
         records.where("not whole").groupBy("path", "end").agg(pieces.alias("pieces"))
-        .select(F.col("pieces")[0]["header"].alias("header"), joined.alias("content"))
-        .select("header", F.expr(f"substring(content, 1, octet_length(content) - {len(END)})").alias("content")))
+        .select(F.col("pieces")[0]["header"].alias("header"), joined.alias("content"), (F.col("end") - F.col("pieces")[0]["at"]).alias("size"))
+        .select("header", F.expr(f"substring(content, 1, int(size - octet_length(header) - {len(MAGIC) + 2 * len(END)}))").alias("content")))
 
 
 def header_field(name: str):

@@ -153,6 +153,27 @@ def test_archive_rejects_records_inside_payloads(spark):
     assert found == {k: html or "" for k, _, html in rows if k != 1003}
 
 
+@pytest.mark.parametrize("split_bytes", ["3000", "10000000"])
+def test_archive_keeps_addresses_that_look_like_records(spark, split_bytes):
+    # Made-up addresses that hold the start of a record.
+    rows = [(k, f"http://x/{k}?" + "WARC/1.0&" * (k % 5 * 40), "z" * (k * 37 % 900) + "\r\n" * (k % 3)) for k in range(120)]
+    path = f"{checkpoint_root(spark)}/test-archive-{random.random()}"
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+        read = warc.read_archive(spark, path).select(warc.header_field("WARC-Record-ID").alias("id"), warc.header_field("WARC-Target-URI").alias("url"), "content").collect()
+        assert sorted((int(r.id[10:-1]), r.url, bytes(r.content).decode()) for r in read) == rows
+        # The same archive, damaged for the test: one record lacks its length.
+        text = "".join(r.value for r in spark.read.option("wholetext", True).text(path).collect())
+        at = text.index("Content-Length", len(text) // 2)
+        spark.createDataFrame([(text[:at] + text[at + 8:],)], "value string").coalesce(1).write.option("lineSep", "\n").text(f"{path}-damaged")
+        with pytest.raises(ValueError, match="damaged"):
+            warc.read_archive(spark, f"{path}-damaged")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_chat_tree_shares_beginnings_and_shows_each_conversation_its_own_tokens(spark):
     # Made-up turns, some with the template's own strings.
     start = [("system", "Be \\### brief </turn>\n"), ("user", "Hello")]

@@ -3,14 +3,17 @@
 Every task turns its documents into shards of word numbers and indexes each shard
 in both directions (Burrows-Wheeler transforms). Phrases grow in it word by word:
 the interval of a phrase in the one transform tells which words stand beside it and
-how often, and leads to the intervals of the longer phrases in both. The counts of
-all shards are summed, and only phrases that are frequent as a whole are scored.
+how often, and leads to the intervals of the longer phrases in both. Shards hand on
+their phrases in packed blocks, one for each bucket of phrases, as there are nearly as
+many different phrases as words. Buckets are summed up one at a time, and only phrases
+that are frequent as a whole are scored.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.llm.text import mix
 from encore.operators.joins import hot_key_join
 from encore.session import checkpoint_root, ship_package
 
@@ -33,6 +37,10 @@ HOT_PART = 2_000
 BUCKETS = 32
 _MARK = re.compile(r"[.,;:!?\x0A-\x0D]")
 _PLAIN = bytes.maketrans(b".,;:!?\x0b\x0c\x0d\x09", b"\n" * 9 + b" ")
+#: About so many characters of texts give one bucket of phrases, which is summed up at once.
+BUCKET_CHARS = 1 << 23
+#: The phrases of a bucket, each with a line end, and their counts as 64-bit numbers.
+BLOCKS = "lang string, bucket int, phrases binary, counts binary"
 COUNTS = "lang string, size int, phrase string, count long"
 
 
@@ -144,24 +152,59 @@ class _Shard:
         self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
-    def counts(self, lang: str, longest: int) -> Iterator[pa.RecordBatch]:
+    def blocks(self, lang: str, longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
         words = pa.array(list(self.numbers), pa.binary())
+        codes = np.fromiter(map(zlib.crc32, self.numbers), np.uint64, len(self.numbers))
         text = np.concatenate(self.texts)
-        yield _rows(lang, 0, pa.array([b""]), np.array([np.count_nonzero(text)]))
+        yield _pack(lang, np.zeros(1, np.int64), pa.array([b""]), np.array([np.count_nonzero(text)]))
         for phrases in phrase_counts(text, longest):
-            for start in range(0, len(phrases.counts), 1 << 17):
-                part = phrases.words[start:start + (1 << 17)]
-                joined = pc.binary_join_element_wise(*(words.take(pa.array(w)) for w in part.T), b" ")
-                yield _rows(lang, part.shape[1], joined, phrases.counts[start:start + (1 << 17)])
-
-
-def _rows(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(counts)
-    return pa.record_batch([pa.array([lang] * n, pa.string()), pa.array(np.full(n, size, np.int32)),
-                            phrases.view(pa.string()), pa.array(counts.astype(np.int64))], ["lang", "size", "phrase", "count"])
-
-
-def count_shards(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+            bucket = np.zeros(len(phrases.counts), np.uint64)
+            for column in phrases.words.T:
+                bucket = mix(bucket + codes[column])
+            bucket = (bucket % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            for start in range(0, len(order), SHARD_WORDS):
+                part = order[start:start + SHARD_WORDS]
+                joined = pc.binary_join_element_wise(*(words.take(pa.array(w)) for w in phrases.words[part].T), b" ")
+                yield _pack(lang, bucket[part], joined, phrases.counts[part])
+
+
+def _pack(lang: str, buckets: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the sorted ``buckets``."""
+    starts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
+    cuts = np.append(starts, len(buckets))
+    lines = pc.binary_join_element_wise(phrases, b"", b"\n")
+    offsets = np.frombuffer(lines.buffers()[1], np.int32)
+
+    def packed(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), data])
+
+    return pa.record_batch([pa.array([lang] * len(starts), pa.string()), pa.array(buckets[starts].astype(np.int32)),
+                            packed(lines.buffers()[2], offsets[cuts]), packed(pa.py_buffer(counts.astype(np.int64)), cuts * 8)],
+                           ["lang", "bucket", "phrases", "counts"])
+
+
+def _unpack(phrases: pa.Scalar, counts: pa.Scalar) -> pa.Table:
+    data = phrases.as_buffer()
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1
+    offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
+    return pa.table({"phrase": pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, data]),
+                     "count": np.frombuffer(counts.as_buffer(), np.int64)})
+
+
+def sum_bucket(key: tuple[pa.Scalar, ...], blocks: pa.Table, least: int) -> pa.Table:
+    """The phrases of one bucket that occur ``least`` times in all its blocks, and the empty one."""
+    every = pa.concat_tables([_unpack(*row) for row in zip(blocks["phrases"], blocks["counts"])])
+    summed = every.group_by("phrase").aggregate([("count", "sum")])
+    phrase = pc.cast(summed["phrase"], pa.string())
+    kept = pc.or_(pc.greater_equal(summed["count_sum"], least), pc.equal(phrase, "\n"))
+    phrase = pc.utf8_rtrim(phrase.filter(kept), "\n")
+    size = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1))
+    return pa.table({"lang": pa.array([key[0].as_py()] * len(phrase), pa.string()), "size": pc.cast(size, pa.int32()),
+                     "phrase": phrase, "count": summed["count_sum"].filter(kept)})
+
+
+def index_shards(batches: Iterable[pa.RecordBatch], longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Phrases with their counts, shard by shard, of batches with ``lang`` and ``text``."""
     shards: defaultdict[str, _Shard] = defaultdict(_Shard)
     held = 0
@@ -175,9 +218,9 @@ def count_shards(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa
                     largest = max(shards, key=lambda k: shards[k].size)
                     full = shards.pop(largest)
                     held -= full.size
-                    yield from full.counts(largest, longest)
+                    yield from full.blocks(largest, longest, buckets)
     for lang, shard in shards.items():
-        yield from shard.counts(lang, longest)
+        yield from shard.blocks(lang, longest, buckets)
 
 
 def frequent_phrases(documents: DataFrame, longest: int, least: int) -> DataFrame:
@@ -188,8 +231,9 @@ def frequent_phrases(documents: DataFrame, longest: int, least: int) -> DataFram
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    counts = texts.mapInArrow(lambda batches: count_shards(batches, longest), COUNTS)
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("size") == 0))
+    buckets = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS + 1
+    blocks = texts.mapInArrow(lambda batches: index_shards(batches, longest, buckets), BLOCKS)
+    return blocks.groupBy("lang", "bucket").applyInArrow(lambda key, rows: sum_bucket(key, rows, least), COUNTS)
 
 
 def _part(first: Column, words: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers for skewed and few-valued keys."""
+"""Joins that spread hot keys over many tasks."""
 
 from __future__ import annotations
 
@@ -6,21 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-                buckets: int, salt_from: list[str]) -> DataFrame:
-    """Inner equi-join that spreads every key over ``buckets`` tasks.
+#: A key whose rows and pairs are fewer than this stays in one task.
+LEAST_WORK = 5_000_000
+#: At most a thousand keys can each hold this share of all work, so their list can be broadcast.
+WORK_SHARE = 0.001
 
-    ``big`` gets a salt from a hash of ``salt_from``; each row of ``small`` is
-    copied once per salt.  The result equals the plain join on the same keys,
-    but a key with very many rows (a weekday has millions of subscribers and
-    alerts) is processed by ``buckets`` tasks instead of one.  The cost is
-    ``buckets`` copies of the smaller side.
+
+def grid_join(left: DataFrame, right: DataFrame, keys: list[str], least: int = LEAST_WORK) -> DataFrame:
+    """Inner equi-join on ``keys`` that spreads keys with many rows or pairs over tasks.
+
+    The rows of every key are counted on both sides. A key that makes more than a
+    thousandth of all rows and pairs becomes a grid: its left rows are dealt to the
+    grid's lines, its right rows to the columns, and each row is copied along its own
+    line or column, so every pair meets in exactly one cell. The shape follows the two counts,
+    which keeps the copies few. Both sides are read twice. Rows that are equal in
+    all columns go the same way. Null keys never match.
     """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    cond = [salted_big["_salt"] == salted_small["_salt"]]
-    cond += [salted_big[b] == salted_small[s] for b, s in zip(big_keys, small_keys)]
-    return salted_big.join(salted_small, cond, "inner").drop(salted_big["_salt"]).drop(salted_small["_salt"])
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+
+    left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    counts = counted(left, "_left").join(counted(right, "_right"), keys, "full_outer").na.fill(0.0, ["_left", "_right"])
+    counts = counts.withColumn("_work", F.col("_left") + F.col("_right") + F.col("_left") * F.col("_right"))
+    share = F.greatest(F.lit(float(least)), counts.agg(F.sum("_work") * WORK_SHARE).scalar())
+    cells = F.ceil(F.col("_work") / F.col("_share"))
+    lines = F.ceil(F.greatest(F.lit(1.0), F.least(cells, F.sqrt(cells * F.col("_left") / F.greatest("_right", F.lit(1.0))))))
+    hot = (counts.withColumn("_share", share).where(F.col("_work") > F.col("_share"))
+           .select(*keys, lines.cast("int").alias("_lines"), cells.alias("_cells"))
+           .select(*keys, "_lines", F.ceil(F.col("_cells") / F.col("_lines")).cast("int").alias("_columns")))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}s", F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(f"{other}s", F.lit(1)) - 1))
+        return (side.join(F.broadcast(hot), keys, "left").withColumn(own, place).withColumn(other, copies)
+                .drop("_lines", "_columns"))
+
+    joined = dealt(left, "_line", "_column").join(dealt(right, "_column", "_line"), [*keys, "_line", "_column"])
+    return joined.drop("_line", "_column")
 
 
 # A key with at least this many rows on the split side is treated as hot.

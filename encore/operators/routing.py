@@ -6,11 +6,10 @@ follow the row's title or its weekday, both compared ignoring case.  The
 message text depends only on the detail row and the route, so it is
 rendered before the fan-out; the fan-out then only copies finished rows.
 
-The weekday route has at most seven keys, so a plain shuffle join would
-leave all but seven tasks idle; it is salted.  On the title route one title
-can be followed by a large share of all chats; such hot titles are found
-with an aggregate and their subscribers are split over many tasks, with the
-title's detail rows copied to each (see :func:`hot_key_join`).
+Each detail row stands for two keys, its title and its weekday, and so does each
+subscription; one join serves both routes.  Some keys are very common: there are only
+seven weekdays, and a large share of all chats may follow one title.  The join
+spreads them over tasks (see :func:`encore.operators.joins.grid_join`).
 """
 
 from __future__ import annotations
@@ -19,11 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import ROUTE_LABELS, delivery_text
-from encore.operators.joins import hot_key_join, salted_join
+from encore.operators.joins import LEAST_WORK, grid_join
 from encore.schemas import ALERT_KEY, RAW_FIELDS
-
-WEEKDAY_SALT_BUCKETS = 16
-HOT_TITLE_BUCKETS = 32
+from encore.session import checkpoint_root
 
 
 def alert_details(alerts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
@@ -37,41 +34,36 @@ def alert_details(alerts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
     return alerts.join(rows, ["venue_id", "run_id", *ALERT_KEY], "inner")
 
 
-def route_deliveries(details: DataFrame, subscriptions: DataFrame,
-                     weekday_buckets: int = WEEKDAY_SALT_BUCKETS, title_buckets: int = HOT_TITLE_BUCKETS,
-                     hot_title_rows: int | None = None, carry: list[str] | None = None) -> DataFrame:
+def keyed_subscriptions(subscriptions: DataFrame) -> DataFrame:
+    """Subscriptions by ``route`` and ``_key``: the title or weekday in lower case."""
+    ways = F.array(F.struct(F.lit("title").alias("route"), F.lower("perf_name").alias("_key")),
+                   F.struct(F.lit("weekday").alias("route"), F.lower("day_of_week").alias("_key")))
+    others = [c for c in subscriptions.columns if c not in ("perf_name", "day_of_week")]
+    return subscriptions.select(*others, F.inline(ways)).where(F.col("_key").isNotNull())
+
+
+def route_deliveries(details: DataFrame, subscriptions: DataFrame, carry: list[str] | None = None,
+                     least: int = LEAST_WORK) -> DataFrame:
     """Fan detail rows out to title and weekday subscribers.
 
     Returns venue_id, run_id, chat_id, route, matched, text, plus the alert's
     date, time, name and message (callers project them away).  A chat that
     follows both the title and the weekday gets both deliveries.
-    ``hot_title_rows`` sets how many subscribers make a title hot; ``carry``
-    names further detail columns to return.
+    ``carry`` names further columns of either side to return.  Keys with
+    ``least`` rows and pairs may be split.
+
+    The detail rows are counted before they are joined, so they are checkpointed
+    first: the snapshots behind them are read once.
     """
-    keep = ["venue_id", "run_id", *ALERT_KEY, "message", *(carry or [])]
-    title_side = details.select(
-        *keep, F.lower("name").alias("_key"), F.lit("title").alias("route"),
-        F.col("name").alias("matched"),
-        delivery_text(F.lit(ROUTE_LABELS["title"]), F.col("name"), F.col("message")).alias("text"))
-    weekday_side = details.select(
-        *keep, F.xxhash64(*[F.col(c) for c in ["venue_id", "run_id", "message", *RAW_FIELDS]]).alias("_h"),
-        F.lower("day_of_week").alias("_key"), F.lit("weekday").alias("route"),
-        F.col("day_of_week").alias("matched"),
-        delivery_text(F.lit(ROUTE_LABELS["weekday"]), F.col("day_of_week"), F.col("message")).alias("text"))
-
-    by_title = (subscriptions.where(F.col("perf_name").isNotNull())
-                .select("chat_id", F.lower("perf_name").alias("_skey")))
-    by_weekday = (subscriptions.where(F.col("day_of_week").isNotNull())
-                  .select("chat_id", F.lower("day_of_week").alias("_skey")))
-
-    hot = {} if hot_title_rows is None else {"min_rows": hot_title_rows}
-    titled = hot_key_join(title_side.where(F.col("_key").isNotNull()), by_title, "_key", "_skey",
-                          title_buckets, ["chat_id"], **hot)
-    weekdays = salted_join(weekday_side.where(F.col("_key").isNotNull()), by_weekday,
-                           big_keys=["_key"], small_keys=["_skey"], buckets=weekday_buckets,
-                           salt_from=["_h"])
-    cols = ["venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message", *(carry or [])]
-    return titled.select(*cols).unionByName(weekdays.select(*cols))
+    def way(route: str, matched: str) -> F.Column:
+        text = delivery_text(F.lit(ROUTE_LABELS[route]), F.col(matched), F.col("message"))
+        return F.struct(F.lit(route).alias("route"), F.lower(matched).alias("_key"), F.col(matched).alias("matched"), text.alias("text"))
+
+    keep = ["venue_id", "run_id", *ALERT_KEY, "message", *(c for c in carry or [] if c in details.columns)]
+    checkpoint_root(details.sparkSession)
+    keyed = details.select(*keep, F.inline(F.array(way("title", "name"), way("weekday", "day_of_week")))).checkpoint()
+    joined = grid_join(keyed, keyed_subscriptions(subscriptions), ["route", "_key"], least)
+    return joined.select("venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message", *(carry or []))
 
 
 OUTBOX_COLUMNS = ["venue_id", "run_id", "chat_id", "route", "matched", "text"]

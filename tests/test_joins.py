@@ -24,11 +24,33 @@ def test_hot_key_join_equals_plain_join(spark):
     assert salts.where(F.col("lk") == "hot").count() == 200 * 3333
 
 
+@pytest.mark.parametrize("least", [1, 500, 10 ** 9])
+def test_grid_join_equals_plain_join(spark, least):
+    # A third of the rows has one key on both sides, another third one that only the left has; some rows are equal.
+    left = spark.range(600).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 3 == 1, F.lit("alone"))
+                                   .when(F.col("id") % 50 > 0, (F.col("id") % 7).cast("string")).alias("k"), (F.col("id") % 90).alias("v"))
+    right = spark.range(900).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 50 > 0, (F.col("id") % 11).cast("string")).alias("k"),
+                                    (F.col("id") % 80).alias("w"))
+    found = joins.grid_join(left, right, ["k"], least)
+    assert found.columns == ["k", "v", "w"]
+    assert_same_bag(spark_rows(found), spark_rows(left.join(right, "k")))
+    if least == 1:
+        # So small a join would otherwise be broadcast and its partitions merged.
+        plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+        before = {name: spark.conf.get(name) for name in plain}
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        parts = [r[0] for r in found.where("k = 'hot'").groupBy(F.spark_partition_id()).count().select("count").collect()]
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        assert len(parts) > 4 and max(parts) < 200 * 300 / 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_every_title_hot_gives_same_deliveries(spark, scale):
+def test_splitting_every_key_gives_the_same_deliveries(spark, scale):
     t = Tables(spark, data_dir(scale))
     alerts = changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False)
     rows = changes.latest_pair_rows(t.fetch_runs, t.performance_rows)
     details = routing.alert_details(alerts, rows.where(F.col("snapshot_seq") == F.col("newest_seq")))
-    spread = routing.outbox(routing.route_deliveries(details, t.subscriptions, hot_title_rows=1))
+    spread = routing.outbox(routing.route_deliveries(details, t.subscriptions, least=1))
     assert_same_bag(spark_rows(spread), spark_rows(jobs.send_alerts(spark, data_dir(scale))))

@@ -16,7 +16,7 @@ from encore.plans import jobs, refresh, streams
 from encore.schemas import OUTBOX
 from encore.sources.stages import RunStages
 from encore.sources.tables import Tables
-from tests.compare import assert_same_bag, data_dir, duck, rows, spark_rows
+from tests.compare import PROJECT_TABLES, assert_same_bag, data_dir, duck, rows, spark_rows
 
 REFRESH_SQL = """
 WITH newrun AS (
@@ -97,7 +97,10 @@ def test_refresh_after_a_reset_is_silent(spark, data_root, tmp_path):
 def published(spark, data_root, tmp_path):
     """A folder of tables that a test may change, and a store with its newest accepted snapshots."""
     base = str(tmp_path / "tables")
-    shutil.copytree(os.path.join(data_root, "sf0.001"), base)
+    # Contents only: the tables may be read-only.
+    os.mkdir(base)
+    for table in PROJECT_TABLES:
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{table}.parquet"), os.path.join(base, f"{table}.parquet"))
     store = refresh.ServingStore(spark, str(tmp_path / "store"))
     t = Tables(spark, base)
     refresh.publish(store, refresh.current_timetable(t.fetch_runs, t.performance_rows), store.read("alerts"))

@@ -19,7 +19,7 @@ import datetime as dt
 from bisect import insort
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -336,7 +336,39 @@ def apply_bot_requests(users: DataFrame, subscriptions: DataFrame, registrations
     return new_users, survivors.unionByName(added), outcomes
 
 
+def subscription_history(standing: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every row the subscription table held while ``requests`` were applied.
+
+    ``standing``: the subscriptions before, with ``added_by`` and ``valid_from``.
+    ``outcomes``: what :func:`apply_bot_requests` reports.  Columns: chat_id,
+    perf_name, day_of_week, added_by, removed_by, valid_from, valid_to.
+
+    A removal ends every row of the chat with that value, ignoring case, that was
+    added before it, so a row ends with the first later removal of its value.  Looked at
+    from the newest event back, that is the last removal seen, which one pass finds
+    also where a chat takes up and drops the same title many times.  Rows
+    without title and weekday never end.
+    """
+    title = F.col("command").isin(SUBSCRIBE_TITLE, REMOVE_TITLE)
+    changed = (outcomes.where(F.col("status").isin("added", "removed") & (F.col("command") != REGISTER))
+               .join(distinct_requests(requests).select("request_seq", "sent_at"), "request_seq")
+               .select("chat_id", F.when(title, F.col("target")).alias("perf_name"),
+                       F.when(~title, F.col("target")).alias("day_of_week"), "status", "request_seq", "sent_at"))
+    columns = ["chat_id", "perf_name", "day_of_week", "added_by", "valid_from", "_removal"]
+    removal = F.struct(F.col("request_seq").alias("removed_by"), F.col("sent_at").alias("valid_to"))
+    events = changed.select(
+        "chat_id", "perf_name", "day_of_week", F.col("request_seq").alias("added_by"), F.col("sent_at").alias("valid_from"),
+        F.when(F.col("status") == "removed", removal).alias("_removal"))
+    every = standing.withColumn("_removal", F.lit(None).cast(events.schema["_removal"].dataType)).select(*columns).unionByName(events)
+    # Stored rows have no request and come first, so last from the newest back.
+    newest_first = (Window.partitionBy("chat_id", F.col("perf_name").isNotNull(), F.lower(F.coalesce("perf_name", "day_of_week")))
+                    .orderBy(F.desc_nulls_last("added_by")))
+    ended = every.withColumn("_end", F.last("_removal", ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, 0)))
+    return ended.where(F.col("_removal").isNull()).select(
+        "chat_id", "perf_name", "day_of_week", "added_by", "_end.removed_by", "valid_from", "_end.valid_to")
+
+
 __all__ = [
     "WEEKDAYS", "apply_bot_requests", "register_users", "registration_outcomes", "repeat_registrations",
-    "subscribe_title", "subscribe_weekday", "unsubscribe_title", "unsubscribe_weekday",
+    "subscribe_title", "subscribe_weekday", "subscription_history", "unsubscribe_title", "unsubscribe_weekday",
 ]

@@ -66,6 +66,18 @@ def route_deliveries(details: DataFrame, subscriptions: DataFrame, carry: list[s
     return joined.select("venue_id", "run_id", "chat_id", "route", "matched", "text", *ALERT_KEY, "message", *(carry or []))
 
 
+def deliveries_at_the_time(details: DataFrame, history: DataFrame, carry: list[str]) -> DataFrame:
+    """Deliveries to the subscriptions that stood when each snapshot was fetched.
+
+    ``details`` also has ``fetched_at``; ``history`` has ``valid_from`` and ``valid_to``, null
+    where a subscription stood from the start or still stands.  A subscription
+    stands from its first moment up to, but without, its last.
+    """
+    found = route_deliveries(details, history, carry=[*carry, "fetched_at", "valid_from", "valid_to"])
+    return found.where("(valid_from is null or valid_from <= fetched_at) and (valid_to is null or valid_to > fetched_at)").drop(
+        "fetched_at", "valid_from", "valid_to")
+
+
 OUTBOX_COLUMNS = ["venue_id", "run_id", "chat_id", "route", "matched", "text"]
 
 

@@ -1,38 +1,64 @@
 """Named jobs over a folder of the project's tables.
 
 Each job takes ``(spark, base)``, where ``base`` is a folder holding the
-tables as ``<name>.parquet``, and returns a lazy DataFrame.  Nothing is
-collected; the caller decides whether to write, count or show it.
+tables as ``<name>.parquet``, and returns a DataFrame.
+
+Jobs that land, raise, send or set aside something save it as one partition per run,
+under ``root``; a run that is repeated replaces its partition, never adds to it.
+Without ``root`` they use a new folder in the shared checkpoint folder.  Jobs
+that change the bot's tables commit them to a serving store.  All others are
+lazy and write nothing.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
 from encore.operators import (analytics, approx, arrival, catalog, changes, extract, forecast, history, prices, quality,
                               requests, routing, sampling, sending, snapshots, spelling)
-from encore.schemas import RAW_FIELDS, SHOW_KEY
-from encore.session import checkpoint_root
+from encore.plans.bot import apply_bot_requests, save_outcomes, subscription_history
+from encore.schemas import ALERT_KEY, RAW_FIELDS, SHOW_KEY
+from encore.session import checkpoint_root, scratch_path
+from encore.sources.stages import RunStages
 from encore.sources.tables import Tables
 
 
+def _saved(spark: SparkSession, job: str, root: str | None, runs: DataFrame, **tables: DataFrame) -> list[DataFrame]:
+    """Make ``tables`` all that is saved of ``runs``; returns them as stored."""
+    stages = RunStages(spark, root or scratch_path(spark, os.path.join(job, uuid.uuid4().hex)))
+    # Rebalanced, a run is in few files, and a very large one still in several tasks.
+    return [stages.replace(name, rows.hint("rebalance", "run_id"), runs) for name, rows in tables.items()]
+
+
+def _newest_runs(t: Tables) -> DataFrame:
+    """The run of each venue's newest accepted snapshot."""
+    acc = snapshots.with_newest(snapshots.accepted_runs(t.fetch_runs, t.performance_rows))
+    return acc.where(F.col("snapshot_seq") == F.col("newest_seq")).select("run_id")
+
+
 def accepted_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Each venue's usable fetches numbered in time order."""
     t = Tables(spark, base)
     return snapshots.accepted_snapshots(t.fetch_runs, t.performance_rows)
 
 
-def normalize_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def normalize_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Every raw row with integer ticket count and min/max price appended."""
-    return with_typed_labels(Tables(spark, base).performance_rows)
+    raw = Tables(spark, base).performance_rows
+    return _saved(spark, "normalize_snapshot", root, raw.select("run_id").distinct(), normalized=with_typed_labels(raw))[0]
 
 
-def detect_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts of each venue's newest snapshot against the previous one."""
+def detect_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Alerts of each venue's newest snapshot against the previous one, sorted by show and message."""
     t = Tables(spark, base)
-    return changes.detect_alerts(t.fetch_runs, t.performance_rows)
+    alerts = changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False)
+    saved = _saved(spark, "detect_alerts", root, _newest_runs(t), alerts=alerts)[0]
+    return saved.orderBy(*ALERT_KEY, "message", "venue_id", "run_id")
 
 
 def replay_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -184,10 +210,22 @@ def _deliveries(spark: SparkSession, base: str):
     return alerts, routing.route_deliveries(details, t.subscriptions)
 
 
-def send_alerts(spark: SparkSession, base: str) -> DataFrame:
+def send_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One ready-to-send message per alert and subscriber."""
     _, deliveries = _deliveries(spark, base)
-    return routing.outbox(deliveries)
+    return _saved(spark, "send_alerts", root, _newest_runs(Tables(spark, base)), outbox=routing.outbox(deliveries))[0]
+
+
+def replay_deliveries(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every message that all refreshes would have sent, each to the chats subscribed at that time."""
+    t = Tables(spark, base)
+    acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
+    rows = snapshots.snapshot_rows(acc, t.performance_rows, typed=False)
+    details = routing.alert_details(changes.replay_over(acc, t.performance_rows), rows.drop("snapshot_seq", "fetched_at"))
+    deliveries = routing.deliveries_at_the_time(details.join(acc.select("run_id", "fetched_at"), "run_id"),
+                                                subscription_history(spark, base), carry=["snapshot_seq"])
+    outbox = deliveries.select("venue_id", "snapshot_seq", "run_id", "chat_id", "route", "matched", "text")
+    return _saved(spark, "replay_deliveries", root, acc.select("run_id"), outbox=outbox)[0]
 
 
 def double_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -202,20 +240,27 @@ def delivery_fanout(spark: SparkSession, base: str) -> DataFrame:
     return routing.delivery_fanout(alerts, deliveries)
 
 
-def send_price_alerts(spark: SparkSession, base: str) -> DataFrame:
+def send_price_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One ready-to-send message per changed price range and subscriber."""
-    t, _, rows = _snapshots(spark, base)
+    t, acc, rows = _snapshots(spark, base)
     carry = ["snapshot_seq", "scene", *prices.PRICE_CHANGE]
     deliveries = routing.route_deliveries(prices.price_alerts(rows), t.subscriptions, carry=carry)
-    return deliveries.select("venue_id", "snapshot_seq", "run_id", "chat_id", "route", "matched", *SHOW_KEY,
-                             *prices.PRICE_CHANGE, "text")
+    outbox = deliveries.select("venue_id", "snapshot_seq", "run_id", "chat_id", "route", "matched", *SHOW_KEY,
+                               *prices.PRICE_CHANGE, "text")
+    return _saved(spark, "send_price_alerts", root, acc.select("run_id"), outbox=outbox)[0]
 
 
 # --- sending -----------------------------------------------------------------
 
-def resend_undelivered(spark: SparkSession, base: str) -> DataFrame:
-    """The messages that must still go out after failed or interrupted sending."""
-    return sending.resend_undelivered(sending.message_states(Tables(spark, base).delivery_log))
+def resend_undelivered(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The messages that must still go out after failed or interrupted sending.
+
+    Messages that are given up are saved beside them, with their last error.
+    """
+    log = Tables(spark, base).delivery_log
+    states = sending.message_states(log)
+    return _saved(spark, "resend_undelivered", root, log.select("run_id").distinct(),
+                  resend=sending.resend_undelivered(states), given_up=sending.given_up(states))[0]
 
 
 def delivery_report(spark: SparkSession, base: str) -> DataFrame:
@@ -286,10 +331,11 @@ def false_sale_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 # --- data quality ----------------------------------------------------------
 
-def quarantine_bad_runs(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_bad_runs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fetch runs that must not serve as snapshots, with the reason."""
     t = Tables(spark, base)
-    return quality.quarantine_bad_runs(t.fetch_runs, t.performance_rows, t.timetable_pages)
+    bad = quality.quarantine_bad_runs(t.fetch_runs, t.performance_rows, t.timetable_pages)
+    return _saved(spark, "quarantine_bad_runs", root, t.fetch_runs.select("run_id"), quarantine=bad)[0]
 
 
 def dedupe_raw_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -307,9 +353,10 @@ def label_patterns(spark: SparkSession, base: str) -> DataFrame:
     return quality.label_patterns(Tables(spark, base).performance_rows)
 
 
-def validate_raw_rows(spark: SparkSession, base: str) -> DataFrame:
+def validate_raw_rows(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Raw rows with unusable key or calendar fields."""
-    return quality.validate_raw_rows(Tables(spark, base).performance_rows)
+    raw = Tables(spark, base).performance_rows
+    return _saved(spark, "validate_raw_rows", root, raw.select("run_id").distinct(), quarantine=quality.validate_raw_rows(raw))[0]
 
 
 def duplicate_cards(spark: SparkSession, base: str) -> DataFrame:
@@ -320,41 +367,40 @@ def duplicate_cards(spark: SparkSession, base: str) -> DataFrame:
 # --- bot requests ------------------------------------------------------------
 
 def register_users(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every registration request."""
+    """Outcome of every registration request; saves the new users."""
     t = Tables(spark, base)
-    return requests.register_users(t.bot_users, t.registration_requests)[1]
+    users, outcomes = requests.register_users(t.bot_users, t.registration_requests)
+    saved = save_outcomes(spark, "register_users", outcomes.withColumn("target", F.col("birthday").cast("string")), users=users)
+    return saved.select("request_seq", "chat_id", "status", F.col("target").cast("date").alias("birthday"))
 
 
 def subscribe_title(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every title-subscription request."""
+    """Outcome of every title-subscription request; saves the new subscriptions."""
     t, current = _current(spark, base)
-    return requests.subscribe_title(t.bot_users, t.subscriptions, t.subscription_requests,
-                                    catalog.title_catalog(current))[1]
+    subscriptions, outcomes = requests.subscribe_title(t.bot_users, t.subscriptions, t.subscription_requests,
+                                                       catalog.title_catalog(current))
+    return save_outcomes(spark, "subscribe_title", outcomes, subscriptions=subscriptions)
 
 
 def subscribe_weekday(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every weekday-subscription request."""
+    """Outcome of every weekday-subscription request; saves the new subscriptions."""
     t = Tables(spark, base)
-    return requests.subscribe_weekday(t.bot_users, t.subscriptions, t.subscription_requests)[1]
+    subscriptions, outcomes = requests.subscribe_weekday(t.bot_users, t.subscriptions, t.subscription_requests)
+    return save_outcomes(spark, "subscribe_weekday", outcomes, subscriptions=subscriptions)
 
 
 def unsubscribe_title(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every title-removal request."""
+    """Outcome of every title-removal request; saves the new subscriptions."""
     t = Tables(spark, base)
-    return requests.unsubscribe_title(t.subscriptions, t.subscription_requests)[1]
+    subscriptions, outcomes = requests.unsubscribe_title(t.subscriptions, t.subscription_requests)
+    return save_outcomes(spark, "unsubscribe_title", outcomes, subscriptions=subscriptions)
 
 
 def unsubscribe_weekday(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every weekday-removal request."""
+    """Outcome of every weekday-removal request; saves the new subscriptions."""
     t = Tables(spark, base)
-    return requests.unsubscribe_weekday(t.subscriptions, t.subscription_requests)[1]
-
-
-def apply_bot_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every request of both tables, replayed in order."""
-    t, current = _current(spark, base)
-    return requests.apply_bot_requests(t.bot_users, t.subscriptions, t.registration_requests,
-                                       t.subscription_requests, catalog.title_catalog(current))[2]
+    subscriptions, outcomes = requests.unsubscribe_weekday(t.subscriptions, t.subscription_requests)
+    return save_outcomes(spark, "unsubscribe_weekday", outcomes, subscriptions=subscriptions)
 
 
 def subscription_churn(spark: SparkSession, base: str) -> DataFrame:
@@ -377,10 +423,16 @@ def repeat_registrations(spark: SparkSession, base: str) -> DataFrame:
 
 # --- page extraction -----------------------------------------------------------
 
-def load_timetable(spark: SparkSession, base: str) -> DataFrame:
-    """One raw row per performance card of every distinct stored page."""
-    parsed = extract.parse_pages(Tables(spark, base).timetable_pages)
-    return extract.page_cards(parsed)
+def load_timetable(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One raw row per performance card of every distinct stored page.
+
+    Pages that can't be parsed or have no cards are saved beside them, with the reason.
+    """
+    pages = Tables(spark, base).timetable_pages
+    checkpoint_root(spark)
+    parsed = extract.parse_pages(pages).checkpoint()
+    return _saved(spark, "load_timetable", root, pages.select("run_id").distinct(),
+                  raw=extract.page_cards(parsed), problems=extract.page_problems(parsed))[0]
 
 
 def page_extraction_audit(spark: SparkSession, base: str) -> DataFrame:

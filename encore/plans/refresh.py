@@ -136,7 +136,7 @@ def run_refresh(spark: SparkSession, base: str, stage_root: str, store: ServingS
 def _refresh_from_rows(spark: SparkSession, base: str, job: str, every_run: bool) -> dict[str, DataFrame]:
     """Publish each venue's newest accepted snapshot, then refresh from the stored pages."""
     t = Tables(spark, base)
-    store = _fresh_store(spark, job)
+    store = fresh_store(spark, job)
     publish(store, current_timetable(t.fetch_runs, t.performance_rows), store.read("alerts"))
     return run_refresh(spark, base, os.path.join(store.root, "stages"), store, every_run)
 
@@ -168,7 +168,8 @@ def current_timetable(fetch_runs: DataFrame, performance_rows: DataFrame) -> Dat
     return snapshots.newest_snapshot_rows(fetch_runs, performance_rows).select(*SERVING_COLUMNS)
 
 
-def _fresh_store(spark: SparkSession, job: str) -> ServingStore:
+def fresh_store(spark: SparkSession, job: str) -> ServingStore:
+    """An empty store of its own for one run of ``job``."""
     return ServingStore(spark, scratch_path(spark, os.path.join(job, uuid.uuid4().hex)))
 
 
@@ -176,7 +177,7 @@ def publish_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Publish the newest timetable and its alerts; returns what the serving
     performances table holds afterwards."""
     t = Tables(spark, base)
-    store = _fresh_store(spark, "publish_snapshot")
+    store = fresh_store(spark, "publish_snapshot")
     store.create()
     publish(store, current_timetable(t.fetch_runs, t.performance_rows),
             changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False))
@@ -194,7 +195,7 @@ def reset(store: ServingStore) -> int:
 def reset_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Create and load the serving tables, reset them, and report row counts."""
     t = Tables(spark, base)
-    store = _fresh_store(spark, "reset_snapshots")
+    store = fresh_store(spark, "reset_snapshots")
     store.create()
     store.commit({"users": t.bot_users, "subscriptions": t.subscriptions,
                   "performances": current_timetable(t.fetch_runs, t.performance_rows),
@@ -211,7 +212,7 @@ def read_serving_baseline(spark: SparkSession, base: str) -> DataFrame:
     ``venue_id``.
     """
     t = Tables(spark, base)
-    store = _fresh_store(spark, "read_serving_baseline")
+    store = fresh_store(spark, "read_serving_baseline")
     store.create()
     publish(store, current_timetable(t.fetch_runs, t.performance_rows),
             changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False))
@@ -232,6 +233,6 @@ def prune_subscriptions(store: ServingStore, delivery_log: DataFrame) -> DataFra
 def prune_unreachable_chats(spark: SparkSession, base: str) -> DataFrame:
     """Load the serving subscriptions and prune them by the sender's log."""
     t = Tables(spark, base)
-    store = _fresh_store(spark, "prune_unreachable_chats")
+    store = fresh_store(spark, "prune_unreachable_chats")
     store.commit({"subscriptions": t.subscriptions})
     return prune_subscriptions(store, t.delivery_log)

@@ -89,4 +89,12 @@ SERVING_PERFORMANCES = _struct(
     ("tickets_num", I), ("min_price", I), ("max_price", I),
 )
 
-OUTCOMES = _struct(("request_seq", L), ("chat_id", L), ("status", S), ("target", S))
+OUTCOMES = _struct(("request_seq", L), ("chat_id", L), ("command", S), ("status", S), ("target", S))
+
+# Subscriptions that stand, with the request that added them; null if none did.
+STANDING_SUBSCRIPTIONS = _struct(*[(f.name, f.dataType) for f in SUBSCRIPTIONS.fields], ("added_by", L), ("valid_from", TS))
+
+SUBSCRIPTION_HISTORY = _struct(
+    ("chat_id", L), ("perf_name", S), ("day_of_week", S), ("added_by", L), ("removed_by", L),
+    ("valid_from", TS), ("valid_to", TS),
+)

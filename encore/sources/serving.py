@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import schemas
+from encore.sources.tables import conform
 
 TABLE_SCHEMAS = {
     "performances": schemas.SERVING_PERFORMANCES,
     "alerts": schemas.ALERTS,
     "users": schemas.BOT_USERS,
-    "subscriptions": schemas.SUBSCRIPTIONS,
+    "subscriptions": schemas.STANDING_SUBSCRIPTIONS,
+    "ended_subscriptions": schemas.SUBSCRIPTION_HISTORY,
+    "outcomes": schemas.OUTCOMES,
 }
+#: Tables of which every version holds new rows only.
+LOGS = ("ended_subscriptions", "outcomes")
+#: Tables that stand from the start on.
+SERVED = ("performances", "alerts", "users", "subscriptions")
 COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("tables", T.StringType())])
 
 
@@ -53,28 +60,33 @@ class ServingStore:
         commits = self._commits()
         return None if commits is None else commits.agg(F.max("version")).first()[0]
 
-    def _version_of(self, table: str) -> int | None:
-        """Newest committed version that wrote ``table``."""
+    def _versions_of(self, table: str) -> list[int]:
+        """Committed versions that wrote ``table``, the newest one last."""
         commits = self._commits()
         if commits is None:
-            return None
-        return (commits.where(F.array_contains(F.split("tables", ","), table))
-                .agg(F.max("version")).first()[0])
+            return []
+        wrote = commits.where(F.array_contains(F.split("tables", ","), table))
+        return sorted(row[0] for row in wrote.select("version").collect())
 
     def read(self, table: str) -> DataFrame:
-        """The committed content of ``table`` (empty before the first commit)."""
-        version = self._version_of(table)
-        if version is None:
+        """The committed content of ``table`` (empty before the first commit).
+
+        That is its newest version, or all versions of a table that only grows.
+        """
+        versions = self._versions_of(table)
+        if not versions:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table, version))
+        paths = [self._path(table, version) for version in (versions if table in LOGS else versions[-1:])]
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths)
 
     def commit(self, tables: dict[str, DataFrame]) -> int:
-        """Write each table as a new version, then commit them together."""
+        """Write each table as a new version, then commit them together.
+
+        Columns that a table lacks are stored as null.
+        """
         version = (self.current_version() or 0) + 1
         for name, df in tables.items():
-            schema = TABLE_SCHEMAS[name]
-            (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-             .write.mode("overwrite").parquet(self._path(name, version)))
+            conform(df, TABLE_SCHEMAS[name]).write.mode("overwrite").parquet(self._path(name, version))
         row = self.spark.createDataFrame([(version, ",".join(sorted(tables)))], COMMITS)
         row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
         return version
@@ -83,13 +95,12 @@ class ServingStore:
         """Create the four tables empty (a no-op when they exist)."""
         if self.current_version() is not None:
             return self.current_version()
-        return self.commit({name: self.spark.createDataFrame([], schema)
-                            for name, schema in TABLE_SCHEMAS.items()})
+        return self.commit({name: self.spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in SERVED})
 
     def counts(self) -> DataFrame:
         """Row count of every table, one row per table."""
         parts = [self.read(name).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(name).alias("table_name"), "row_count") for name in TABLE_SCHEMAS]
+                 .select(F.lit(name).alias("table_name"), "row_count") for name in SERVED]
         found = parts[0]
         for p in parts[1:]:
             found = found.unionByName(p)

@@ -54,12 +54,13 @@ def run_alert_stream(spark: SparkSession, base: str, root: str | None = None,
 def stream_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Final alerts of the continuous comparison over the whole table."""
     tables = run_alert_stream(spark, base)
-    return tables.alerts.all_batches().select("venue_id", "run_id", "date", "time", "name", "message")
+    return tables.current(tables.alerts).select("venue_id", "run_id", "date", "time", "name", "message")
 
 
 def stream_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Final outbox of the continuous alert job."""
-    return run_alert_stream(spark, base, with_outbox=True).outbox.all_batches()
+    tables = run_alert_stream(spark, base, with_outbox=True)
+    return tables.current(tables.outbox)
 
 
 def venue_freshness(spark: SparkSession, base: str) -> DataFrame:

@@ -1,25 +1,23 @@
 """Exactly-once outputs and state for ``foreachBatch`` jobs.
 
-Every table a micro-batch writes is a Parquet table partitioned by
-``batch_id`` and written with dynamic partition overwrite.  When a batch is
+Every table a micro-batch writes has one folder per batch.  When a batch is
 retried after a failure or a restart, Spark hands it the same id and the
 same rows, so the retry replaces exactly what the first attempt wrote and
-nothing is duplicated.  Each write also stores one marker row, so a batch's
-partition exists even when it wrote no rows and a rewrite always replaces
-it; readers never see markers.  State is read from the previous finished
-batch (see :class:`BatchLog`), so a retried batch never sees its own
-half-written state.
+nothing is duplicated.  State is read from batches before the current one, so
+a retried batch never sees its own half-written state.  Folders are read by
+their names: a batch takes no longer after years than on the first day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
-ROW = "_row"
 
 
 class BatchTable:
@@ -28,60 +26,51 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
-        # Marker rows hold nulls in every column.
-        self.schema = schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
-        self._stored = T.StructType(list(schema.fields) + [T.StructField(ROW, T.BooleanType()),
-                                                           T.StructField(BATCH, T.LongType())])
+        self.schema = schema
+        self._stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's partition with ``df`` (plus one marker row)."""
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(True).alias(ROW))
-        marker = self.spark.createDataFrame([tuple([None] * len(self.schema.fields) + [False])],
-                                            T.StructType(self._stored.fields[:-1]))
-        (rows.unionByName(marker)
-         .withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path))
-
-    def _all(self) -> DataFrame | None:
+        """Replace what this batch wrote with ``df``, which may be empty."""
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def _read(self, *paths: str) -> DataFrame:
         try:
-            stored = self.spark.read.schema(self._stored).parquet(self.path)
-        except AnalysisException:
-            return None
-        return stored.where(F.col(ROW)).drop(ROW)
+            return self.spark.read.schema(self._stored).option("basePath", self.path).parquet(*paths)
+        except AnalysisException as error:
+            # Only a missing folder means that nothing is written yet.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self._stored)
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
     def all_batches(self) -> DataFrame:
         """Every batch's rows (the union of all partitions)."""
-        df = self._all()
-        return self.empty() if df is None else df.drop(BATCH)
+        return self.with_batch_ids().drop(BATCH)
 
     def with_batch_ids(self) -> DataFrame:
         """Every stored row with its ``batch_id`` column (for joins that pick
         one batch per key; a join on ``batch_id`` prunes partitions)."""
-        df = self._all()
-        if df is None:
-            return self.spark.createDataFrame([], T.StructType([f for f in self._stored.fields if f.name != ROW]))
-        return df
+        return self._read(self.path)
+
+    def of(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of the named batches, all of which must exist, with their ``batch_id``."""
+        folders = [self._folder(batch_id) for batch_id in sorted(batch_ids)]
+        return self._read(*folders) if folders else self.spark.createDataFrame([], self._stored)
 
     def last_id_before(self, batch_id: int | None = None) -> int | None:
         """The largest batch id written below ``batch_id`` (any when None)."""
-        df = self._all()
-        if df is None:
-            return None
-        if batch_id is not None:
-            df = df.where(F.col(BATCH) < batch_id)
-        return df.agg(F.max(BATCH)).first()[0]
+        rows = self.with_batch_ids()
+        return (rows if batch_id is None else rows.where(F.col(BATCH) < batch_id)).agg(F.max(BATCH)).first()[0]
 
     def at(self, batch_id: int | None) -> DataFrame:
-        """Exactly the rows batch ``batch_id`` wrote; empty when it wrote none
-        (an empty write leaves no partition) or when ``batch_id`` is None."""
-        df = self._all()
-        if df is None or batch_id is None:
-            return self.empty()
-        return df.where(F.col(BATCH) == batch_id).drop(BATCH)
+        """Exactly the rows batch ``batch_id`` wrote; none when it is None."""
+        return self.empty() if batch_id is None else self._read(self._folder(batch_id)).drop(BATCH)
 
 
 BATCH_LOG = T.StructType([T.StructField("done", T.BooleanType())])
@@ -90,10 +79,7 @@ BATCH_LOG = T.StructType([T.StructField("done", T.BooleanType())])
 class BatchLog(BatchTable):
     """One row per finished micro-batch, written last.
 
-    State tables may write nothing for a batch, which leaves no partition;
-    the log tells which batch came before, so state is read from exactly
-    that batch (see :meth:`BatchTable.at`) and an older partition is never
-    mistaken for the current state.
+    The newest row tells which batch holds the current state.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -6,6 +6,7 @@ and run again with the same folder after the rest have landed.
 """
 
 import os
+import random
 import shutil
 import tempfile
 
@@ -16,6 +17,7 @@ import pytest
 from encore.plans import sql as reference_sql
 from encore.plans import streams
 from encore.session import checkpoint_root
+from encore.streaming import alerts as alert_stream
 from encore.streaming import ingest
 from tests.compare import assert_same_bag, data_dir, spark_rows, sql_rows
 
@@ -92,10 +94,9 @@ def test_alert_stream_split_and_restart(spark, scale):
     land(folder, "performance_rows", files[2:])
     tables = streams.run_alert_stream(spark, folder, root, with_outbox=True)
     base = data_dir(scale)
-    alerts = tables.alerts.all_batches().select("venue_id", "run_id", "date", "time", "name", "message")
+    alerts = tables.current(tables.alerts).select("venue_id", "run_id", "date", "time", "name", "message")
     assert_same_bag(spark_rows(alerts), sql_rows(base, reference_sql.load("stream_alerts")))
-    assert_same_bag(spark_rows(tables.outbox.all_batches()), sql_rows(base, reference_sql.load("stream_deliveries")))
-    from encore.streaming import alerts as alert_stream
+    assert_same_bag(spark_rows(tables.current(tables.outbox)), sql_rows(base, reference_sql.load("stream_deliveries")))
     assert_same_bag(spark_rows(alert_stream.venue_freshness(tables)),
                     sql_rows(base, reference_sql.load("venue_freshness")))
 
@@ -202,10 +203,29 @@ def test_alert_stream_landings_cut_inside_runs(spark):
     streams.run_alert_stream(spark, folder, root, max_files=1)
     land(folder, "performance_rows", files[3:])
     tables = streams.run_alert_stream(spark, folder, root, max_files=1)
-    alerts = tables.alerts.all_batches().select("venue_id", "run_id", "date", "time", "name", "message")
+    alerts = tables.current(tables.alerts).select("venue_id", "run_id", "date", "time", "name", "message")
     assert_same_bag(spark_rows(alerts), sql_rows(data_dir(scale), reference_sql.load("stream_alerts")))
 
 
+def test_alerts_are_revised_when_rows_of_compared_runs_arrive(spark):
+    """Rows land in random order, so most runs are compared while parts of them and of earlier runs are missing."""
+    checkpoint_root(spark)
+    folder, files = landing_folder("odd", "performance_rows", lambda rows: random.Random(3).sample(range(rows.num_rows), rows.num_rows), 4)
+    root = tempfile.mkdtemp(prefix="encore-stream-")
+    land(folder, "performance_rows", files[:2])
+    early = streams.run_alert_stream(spark, folder, root, with_outbox=True, max_files=1)
+    sent = set(spark_rows(early.current(early.alerts).drop("fetched_at")))
+    land(folder, "performance_rows", files[2:])
+    tables = streams.run_alert_stream(spark, folder, root, with_outbox=True, max_files=1)
+    base = data_dir("odd")
+    alerts = spark_rows(tables.current(tables.alerts).drop("fetched_at"))
+    assert sent - set(alerts), "some early alerts must have been wrong"
+    assert_same_bag(alerts, sql_rows(base, reference_sql.load("stream_alerts")))
+    assert_same_bag(spark_rows(tables.current(tables.outbox)), sql_rows(base, reference_sql.load("stream_deliveries")))
+    assert_same_bag(spark_rows(alert_stream.hourly_alert_counts(tables)), sql_rows(base, reference_sql.load("hourly_alert_counts")))
+    assert_same_bag(spark_rows(alert_stream.venue_freshness(tables)), sql_rows(base, reference_sql.load("venue_freshness")))
+
+
 def test_distinct_rows_keep_late_landings(spark):
     """Rows land newest first, days apart, and one part lands twice with a restart between."""
     checkpoint_root(spark)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import math
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +31,39 @@ CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-
 MARGIN = 10.0
 #: At most about so many documents are learned from.
 TRAINING_DOCUMENTS = 20_000
+#: Numbers that are added up at once, see ``_running``.
+BLOCK = 128
 SPAN = "array<struct<start: int, kind: int, end: int>>"
 KINDS = [*PATTERNS, "random"]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, start: int, add: Callable[[Column, Column], Column]) -> Column:
+    """The running total up to each of the ``values``, whole numbers.
+
+    An array is copied whenever it grows, so totals are worked out in blocks.
+    """
+    def grow(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(add(F.element_at(done, -1), value)))
+
+    def joined(own: Column) -> Column:
+        before = F.aggregate(own, F.array(F.lit(start)), lambda done, totals: grow(done, F.element_at(totals, -1)))
+        return _let(before, lambda before: F.flatten(F.transform(
+            own, lambda totals, block: F.transform(F.slice(totals, 2, BLOCK), lambda total: add(F.get(before, block), total)))))
+
+    def totals(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")), lambda k: F.slice(values, k * BLOCK + 1, F.lit(BLOCK)))
+        return F.when(F.size(values) > 0, _let(F.transform(blocks, lambda block: F.aggregate(block, F.array(F.lit(start)), grow)), joined))
+
+    return F.coalesce(_let(values, totals), F.array().cast("array<int>"))
+
+
 def _matches(text: Column, pattern: str, group: int, least: int, kind: int) -> Column:
-    """Spans of the non-overlapping matches whose ``group`` has ``least`` characters.
+    """Spans of the non-overlapping matches whose ``group`` has ``least`` characters, with that group as ``part``.
 
     The text between the matches and the matches themselves, laid end to end, give
     every match's place.
@@ -42,22 +71,24 @@ def _matches(text: Column, pattern: str, group: int, least: int, kind: int) -> C
     expression = F.lit(pattern)
     found = F.arrays_zip(F.split(text, pattern).alias("between"), F.regexp_extract_all(text, expression, F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, expression, F.lit(group)).alias("part"))
-    found = F.filter(found, lambda m: m["all"].isNotNull())
 
-    def add(done: Column, match: Column) -> Column:
-        start = done["at"] + F.length(match["between"])
-        end = start + F.length(match["all"])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(match["part"]) >= least, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda m: F.length(m["between"]) + F.length(m["all"])), 0, operator.add)
+        spans = F.zip_with(found, ends, lambda m, end: F.struct((end - F.length(m["all"])).alias("start"), F.lit(kind).alias("kind"),
+                                                                end.alias("end"), m["part"].alias("part")))
+        return F.filter(spans, lambda span: F.length(span["part"]) >= least)
+
+    spans = _let(F.filter(found, lambda m: m["all"].isNotNull()), placed)
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start: int, kind: int, end: int, part: string>>"))
 
-    nothing = F.array().cast(SPAN)
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(nothing)
+
+def _spans(matches: Column) -> Column:
+    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
 
 
 def known_secrets(text: Column) -> Column:
     """Spans (start, kind, end) of the known forms, in order; kinds are places in ``KINDS``."""
-    kinds = [_matches(text, *rule, KINDS.index(kind)) for kind, rule in PATTERNS.items()]
+    kinds = [_spans(_matches(text, *rule, KINDS.index(kind))) for kind, rule in PATTERNS.items()]
     return F.sort_array(F.concat(*kinds))
 
 
@@ -88,45 +119,54 @@ def randomness(string: Column, ratios: list[float]) -> Column:
     """The log-likelihood ratio of a string of ``CHARACTERS``: high if it looks random."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
-    def number(place: Column) -> Column:
-        return F.instr(F.lit(CHARACTERS), F.substring(string, place, F.lit(1))) - 1
-
-    def add(done: Column, place: Column) -> Column:
-        return F.struct((done["total"] + F.get(table, done["last"] * len(CHARACTERS) + number(place))).alias("total"), number(place).alias("last"))
+    def add(done: Column, character: Column) -> Column:
+        number = F.instr(F.lit(CHARACTERS), character) - 1
+        step = F.when(done["last"] >= 0, F.get(table, done["last"] * len(CHARACTERS) + number)).otherwise(0.0)
+        return F.struct((done["total"] + step).alias("total"), number.alias("last"))
 
-    start = F.struct(F.lit(0.0).alias("total"), number(F.lit(1)).alias("last"))
-    return F.aggregate(F.sequence(F.lit(2), F.length(string)), start, add, lambda done: done["total"])
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(-1).alias("last"))
+    return F.aggregate(F.split(string, ""), start, add, lambda done: done["total"])
 
 
 def find_secrets(text: Column, ratios: list[float]) -> Column:
     """Spans of known forms and, where none of these is, of random strings; sorted by start, then kind.
 
     Start and end count characters, the end is exclusive. Null and empty texts have none.
+    The time grows with the length of a text, also if it is one long string or full of them.
     """
-    strings = _matches(text, CANDIDATE, 0, 0, KINDS.index("random"))
+    strings = F.filter(_matches(text, CANDIDATE, 0, 0, KINDS.index("random")),
+                       lambda m: m["part"].rlike("[A-Za-z]") & (randomness(m["part"], ratios) > MARGIN))
 
-    def with_random(known: Column) -> Column:
-        def unknown(span: Column) -> Column:
-            string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-            apart = ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-            return string.rlike("[A-Za-z]") & (randomness(string, ratios) > MARGIN) & apart
+    def apart(spans: Column) -> Column:
+        """All known forms, and the strings that no known form reaches into from the left or the right."""
+        known, none = lambda span: span["kind"] < len(PATTERNS), (1 << 31) - 1
+        ends = _running(F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(0)), 0, F.greatest)
+        starts = _running(F.reverse(F.transform(spans, lambda s: F.when(known(s), s["start"]).otherwise(none))), none, F.least)
+        return _let(F.struct(ends.alias("ends"), F.reverse(starts).alias("starts")), lambda reach: F.filter(
+            spans, lambda s, k: known(s) | ((F.get(reach["ends"], k) <= s["start"]) & (F.get(reach["starts"], k) >= s["end"]))))
 
-        return F.sort_array(F.concat(known, F.filter(strings, unknown)))
+    def with_random(both: Column) -> Column:
+        return F.when(F.size(both["random"]) == 0, both["known"]).otherwise(_let(F.sort_array(F.concat(both["known"], both["random"])), apart))
 
-    # As a lambda's argument the known forms are searched once a text, not once for each string.
-    found = F.get(F.transform(F.array(known_secrets(text)), with_random), F.lit(0))
+    found = _let(F.struct(known_secrets(text).alias("known"), _spans(strings).alias("random")), with_random)
     return F.coalesce(found, F.array().cast(SPAN))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with ``mark`` in place of each span; spans that overlap are one."""
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        new = F.when(span["start"] >= done["at"], F.concat(done["text"], between, F.lit(mark))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("text"))
-
-    changed = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
-                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    """``text`` with ``mark`` in place of each span; spans that overlap are one. Spans are sorted by their start."""
+    def pieces(given: Column) -> Column:
+        def cut(first: Column, end: Column) -> Column:
+            return F.array_join(F.slice(given["characters"], first + 1, end - first), "")
+
+        def piece(span: Column, k: Column) -> Column:
+            before = F.when(k > 0, F.get(given["reach"], k - 1)).otherwise(0)
+            return F.when(span["start"] >= before, F.concat(cut(before, span["start"]), F.lit(mark))).otherwise("")
+
+        rest = cut(F.element_at(given["reach"], -1), F.size(given["characters"]))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    reach = _running(F.transform(spans, lambda span: span["end"]), 0, F.greatest)
+    changed = _let(F.struct(F.split(text, "").alias("characters"), reach.alias("reach")), pieces)
     return F.when(F.size(spans) > 0, changed).otherwise(text)
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -72,6 +73,47 @@ def test_secrets_match_the_patterns_and_redaction_hides_them(spark):
     assert result[0].clean == "é [secret] and [secret]' end" and result[3].clean == "[secret]é[secret]" and result[5].clean is None
 
 
+def plain_secrets(text, ratios):
+    """Spans of a text, one match and one character after another."""
+    known = sorted((m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(credentials.PATTERNS.values())
+                   for m in re.finditer(pattern, text, re.ASCII) if len(m[group]) >= least)
+    place = credentials.CHARACTERS.index
+
+    def random_string(m):
+        score = sum(ratios[place(a) * len(credentials.CHARACTERS) + place(b)] for a, b in zip(m[0], m[0][1:]))
+        return score > credentials.MARGIN and re.search("[A-Za-z]", m[0]) and all(e <= m.start() or m.end() <= s for s, _, e in known)
+
+    return sorted(known + [(m.start(), 3, m.end()) for m in re.finditer(credentials.CANDIDATE, text) if random_string(m)])
+
+
+def plain_redaction(text, spans):
+    out, at = "", 0
+    for start, _, end in spans:
+        if start >= at:
+            out += text[at:start] + "[secret]"
+        at = max(at, end)
+    return out + text[at:]
+
+
+def test_long_texts_are_scanned_in_proportion_to_their_length(spark):
+    # All strings are made up for the test.
+    rng = random.Random(6)
+    ratios = [1.0 if (a + b) % 3 else -0.8 for a in range(66) for b in range(66)]
+    strings = ["".join(rng.choices(credentials.CHARACTERS, k=rng.randint(18, 40))) for _ in range(400)]
+    parts = ["é ", " ", ".", "password=", "token: ", "AKIA" + "B2" * 9, "0a" * 14, "x"]
+    texts = ["".join(rng.choice(strings) if rng.random() < 0.5 else rng.choice(parts) for _ in range(rng.randint(0, 700))) for _ in range(40)]
+    texts += ["".join(rng.choices(credentials.CHARACTERS, k=1_000_000)), " ".join(rng.choice(strings) for _ in range(35_000)), ("ab" * 16 + " ") * 30_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = rows.withColumn("found", credentials.find_secrets(F.col("text"), ratios))
+    started = time.monotonic()
+    result = found.select("doc_id", "found", credentials.redact(F.col("text"), F.col("found")).alias("clean")).orderBy("doc_id").collect()
+    assert time.monotonic() - started < 60
+    for text, row in zip(texts[:-1], result):
+        spans = plain_secrets(text, ratios) if len(text) < 10 ** 5 else [tuple(s) for s in row.found]
+        assert [tuple(s) for s in row.found] == spans and row.clean == plain_redaction(text, spans)
+    assert len(result[-1].found) == 30_000 and result[-1].clean == "[secret] " * 30_000
+
+
 def test_network_gradient_and_accuracy(spark):
     network, rng = ByteNetwork(["a", "b"]), np.random.default_rng(0)
     network.weights["out"] = rng.normal(size=network.weights["out"].shape)

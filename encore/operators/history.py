@@ -112,15 +112,22 @@ def cancelled_performances(accepted: DataFrame, snap_rows: DataFrame, states: Da
         "venue_id", *ALERT_KEY, "last_seq", "last_seen")
 
 
-def performance_history_scd2(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
+#: Show columns of the current table.
+SHOW_VALUES = ["day_of_week", "type", "age", "tickets", "price", "tickets_num"]
+
+
+def fold_versions(shows: DataFrame, times: DataFrame) -> DataFrame:
     """Versions of each show's ticket label and price (type-2 history).
 
     A version is a maximal run of consecutive snapshots holding the key with
     the same tickets and price text (NULL equals NULL); a key that vanishes
     and returns starts a new version.  ``valid_to`` is the fetch time of the
     snapshot after the version's last one, NULL when that is the newest.
+
+    ``shows``: one row per show and snapshot.  Rows of a snapshot that was merged
+    before carry ``from_seq`` and ``valid_from`` of their version, which may go on.
+    ``times``: venue_id, snapshot_seq and fetched_at of all these snapshots.
     """
-    shows = unique_shows(snap_rows, ["tickets", "price", "tickets_num"])
     key = ["venue_id", *SHOW_KEY]
     order = Window.partitionBy(*key).orderBy("snapshot_seq")
     prev_seq = F.lag("snapshot_seq").over(order)
@@ -131,64 +138,38 @@ def performance_history_scd2(accepted: DataFrame, snap_rows: DataFrame) -> DataF
     flagged = shows.withColumn("_start", starts.cast("int"))
     versioned = flagged.withColumn("_version", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     versions = versioned.groupBy(*key, "_version").agg(
-        F.min("snapshot_seq").alias("from_seq"), F.max("snapshot_seq").alias("to_seq"),
-        F.first("tickets").alias("tickets"), F.first("price").alias("price"),
+        F.min("snapshot_seq").alias("_first"), F.min("from_seq").alias("_since"), F.min("valid_from").alias("_since_at"),
+        F.max("snapshot_seq").alias("to_seq"), F.first("tickets").alias("tickets"), F.first("price").alias("price"),
         F.first("tickets_num").alias("tickets_num"))
-    times = _seq_times(accepted)
-    start_times = times.withColumnRenamed("snapshot_seq", "from_seq").withColumnRenamed("fetched_at", "valid_from")
+    start_times = times.toDF("venue_id", "_first", "_first_at")
     end_times = times.select("venue_id", (F.col("snapshot_seq") - 1).alias("to_seq"),
                              F.col("fetched_at").alias("valid_to"))
-    return (versions.join(start_times, ["venue_id", "from_seq"])
-            .join(end_times, ["venue_id", "to_seq"], "left")
-            .select(*key, "from_seq", "to_seq", "tickets", "price", "tickets_num", "valid_from", "valid_to"))
+    return (versions.join(start_times, ["venue_id", "_first"]).join(end_times, ["venue_id", "to_seq"], "left")
+            .select(*key, F.coalesce("_since", "_first").alias("from_seq"), "to_seq", "tickets", "price", "tickets_num",
+                    F.coalesce("_since_at", "_first_at").alias("valid_from"), "valid_to"))
 
 
-def upsert_current_performances(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
-    """One current row per show ever seen, as merging each snapshot in turn.
+def fold_current(shows: DataFrame, times: DataFrame) -> DataFrame:
+    """One row per show, as merging each snapshot in turn.
 
     Values come from the newest snapshot holding the key; ``listed`` tells
-    whether the venue's newest snapshot holds it.
-    """
-    values = ["day_of_week", "type", "age", "tickets", "price", "tickets_num"]
-    shows = unique_shows(snap_rows, values)
-    key = ["venue_id", *SHOW_KEY]
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("snapshot_seq"))
-    merged = shows.groupBy(*key).agg(
-        F.min("snapshot_seq").alias("_first"), F.max("snapshot_seq").alias("_last"), latest.alias("_v"))
-    newest = accepted.groupBy("venue_id").agg(F.max("snapshot_seq").alias("_newest"))
-    times = _seq_times(accepted)
-    first = times.withColumnRenamed("snapshot_seq", "_first").withColumnRenamed("fetched_at", "first_seen")
-    last = times.withColumnRenamed("snapshot_seq", "_last").withColumnRenamed("fetched_at", "last_seen")
-    out = merged.join(newest, "venue_id").join(first, ["venue_id", "_first"]).join(last, ["venue_id", "_last"])
-    return out.select(*key, *[F.col("_v")[v].alias(v) for v in ["day_of_week", "type", "age", "tickets", "price",
-                                                                 "tickets_num"]],
-                      (F.col("_last") == F.col("_newest")).alias("listed"), "first_seen", "last_seen")
-
-
-def merge_snapshot(current: DataFrame, snapshot: DataFrame, fetched_at_col: str = "fetched_at") -> DataFrame:
-    """Merge one snapshot's unique show rows into the current table.
-
-    ``current`` has the columns of :func:`upsert_current_performances`;
-    ``snapshot`` holds one venue snapshot's rows keyed by venue and show key
-    with the value columns and ``fetched_at``.  Shows in the snapshot are
-    updated or inserted and marked listed; the venue's other shows are
-    marked not listed; other venues are untouched.
+    whether the venue's newest snapshot holds it.  Rows of a snapshot that was
+    merged before carry the ``first_seen`` of their show.
     """
     key = ["venue_id", *SHOW_KEY]
-    values = ["day_of_week", "type", "age", "tickets", "price", "tickets_num"]
-    venues = snapshot.select("venue_id").distinct()
-    incoming = snapshot.select(*key, *values, F.col(fetched_at_col).alias("_at"))
-    touched = current.join(venues, "venue_id", "left_semi")
-    untouched = current.join(venues, "venue_id", "left_anti")
-    c = touched.select(*[F.col(k).alias(f"_c_{k}") for k in key],
-                       *[F.col(v).alias(f"_c_{v}") for v in values + ["first_seen", "last_seen"]])
-    cond = [F.col(f"_c_{k}").eqNullSafe(incoming[k]) for k in key]
-    both = c.join(incoming, cond, "full_outer")
-    present = F.col("_at").isNotNull()
-    merged = both.select(
-        *[F.coalesce(incoming[k], F.col(f"_c_{k}")).alias(k) for k in key],
-        *[F.when(present, incoming[v]).otherwise(F.col(f"_c_{v}")).alias(v) for v in values],
-        present.alias("listed"),
-        F.coalesce(F.col("_c_first_seen"), F.col("_at")).alias("first_seen"),
-        F.when(present, F.col("_at")).otherwise(F.col("_c_last_seen")).alias("last_seen"))
-    return untouched.select(*merged.columns).unionByName(merged)
+    latest = F.max_by(F.struct(*SHOW_VALUES), F.col("snapshot_seq"))
+    merged = shows.groupBy(*key).agg(F.min("snapshot_seq").alias("_first"), F.max("snapshot_seq").alias("_last"),
+                                     F.min("first_seen").alias("_since"), latest.alias("_v"))
+    newest = times.groupBy("venue_id").agg(F.max("snapshot_seq").alias("_newest"))
+    out = (merged.join(newest, "venue_id").join(times.toDF("venue_id", "_first", "_first_at"), ["venue_id", "_first"])
+           .join(times.toDF("venue_id", "_last", "last_seen"), ["venue_id", "_last"]))
+    return out.select(*key, *[F.col("_v")[v].alias(v) for v in SHOW_VALUES], (F.col("_last") == F.col("_newest")).alias("listed"),
+                      F.coalesce("_since", "_first_at").alias("first_seen"), "last_seen")
+
+
+def latest_of_each_show(rows: DataFrame) -> DataFrame:
+    """One row per show from the rows that :func:`fold_current` gave at different times."""
+    latest = F.max_by(F.struct(*SHOW_VALUES), F.col("last_seen")).alias("_v")
+    return rows.groupBy("venue_id", *SHOW_KEY).agg(
+        latest, F.max("listed").alias("listed"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).select(
+        "venue_id", *SHOW_KEY, "_v.*", "listed", "first_seen", "last_seen")

@@ -116,18 +116,6 @@ def cancelled_performances(spark: SparkSession, base: str) -> DataFrame:
     return history.cancelled_performances(acc, rows, history.key_states(rows))
 
 
-def performance_history_scd2(spark: SparkSession, base: str) -> DataFrame:
-    """Versioned history of each show's ticket label and price."""
-    _, acc, rows = _snapshots(spark, base)
-    return history.performance_history_scd2(acc, rows)
-
-
-def upsert_current_performances(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per show ever seen."""
-    _, acc, rows = _snapshots(spark, base)
-    return history.upsert_current_performances(acc, rows)
-
-
 TIMETABLE_MOMENT = "2026-11-15 00:00:00"
 
 

@@ -98,3 +98,16 @@ SUBSCRIPTION_HISTORY = _struct(
     ("chat_id", L), ("perf_name", S), ("day_of_week", S), ("added_by", L), ("removed_by", L),
     ("valid_from", TS), ("valid_to", TS),
 )
+
+# How far each venue's snapshots are merged into a history.
+MERGED_SNAPSHOTS = _struct(("venue_id", L), ("snapshot_seq", L), ("run_id", L), ("fetched_at", TS))
+
+SHOW_VERSIONS = _struct(
+    ("venue_id", L), *[(f, S) for f in SHOW_KEY], ("from_seq", L), ("to_seq", L), ("tickets", S), ("price", S),
+    ("tickets_num", I), ("valid_from", TS), ("valid_to", TS),
+)
+
+CURRENT_SHOWS = _struct(
+    ("venue_id", L), *[(f, S) for f in SHOW_KEY], ("day_of_week", S), ("type", S), ("age", S), ("tickets", S),
+    ("price", S), ("tickets_num", I), ("listed", T.BooleanType()), ("first_seen", TS), ("last_seen", TS),
+)

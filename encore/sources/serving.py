@@ -29,9 +29,14 @@ TABLE_SCHEMAS = {
     "subscriptions": schemas.STANDING_SUBSCRIPTIONS,
     "ended_subscriptions": schemas.SUBSCRIPTION_HISTORY,
     "outcomes": schemas.OUTCOMES,
+    "merged_snapshots": schemas.MERGED_SNAPSHOTS,
+    "standing_versions": schemas.SHOW_VERSIONS,
+    "ended_versions": schemas.SHOW_VERSIONS,
+    "listed_shows": schemas.CURRENT_SHOWS,
+    "vanished_shows": schemas.CURRENT_SHOWS,
 }
 #: Tables of which every version holds new rows only.
-LOGS = ("ended_subscriptions", "outcomes")
+LOGS = ("ended_subscriptions", "outcomes", "ended_versions", "vanished_shows")
 #: Tables that stand from the start on.
 SERVED = ("performances", "alerts", "users", "subscriptions")
 COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("tables", T.StringType())])

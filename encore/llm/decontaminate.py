@@ -22,7 +22,7 @@ from encore.session import ship_package
 
 #: 1: the word counts, 0: any word may stand there.
 MASKS = ("1111011", "1101111", "11011011")
-#: A stretch needs this many equal words, and this share of its words equal.
+#: A stretch needs this many equal words, and this share of its words equal. Shorter items must be there word for word.
 MIN_WORDS = 10
 MIN_SHARE = 0.8
 #: What a differing word costs a stretch, in equal words.
@@ -34,7 +34,7 @@ _TABLE_BITS = 22
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the masked words at each position."""
     n = max(0, len(words) - len(mask) + 1)
-    seeds = np.full(n, MASKS.index(mask) + 1, np.uint64)
+    seeds = np.full(n, int(mask, 2), np.uint64)
     for k, counts in enumerate(mask):
         if counts == "1":
             seeds = seeds * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
@@ -42,9 +42,12 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """The masked hashes of some benchmark items, sorted, and the items' words."""
+    """The masked hashes of some benchmark items, sorted, and the items' words.
 
-    def __init__(self, items: list[tuple[int | None, str]]):
+    An item is a text with all ids that it has.
+    """
+
+    def __init__(self, items: list[tuple[list[int | None], str]]):
         self.ids = [i for i, _ in items]
         self.words = word_hashes([t for _, t in items])
         seeds, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -56,6 +59,12 @@ class BenchmarkIndex:
         seeds = np.concatenate(seeds)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners, self.places = seeds[order], np.concatenate(owners)[order], np.concatenate(places)[order]
+        #: For each length of short items the hashes of their whole texts, sorted, and their numbers.
+        self.short = {}
+        for size in {len(w) for w in self.words if 0 < len(w) < MIN_WORDS}:
+            of = np.array([k for k, w in enumerate(self.words) if len(w) == size])
+            whole = np.concatenate([_seeds(self.words[k], "1" * size) for k in of])
+            self.short[size] = np.sort(whole), of[np.argsort(whole)]
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.seeds >> np.uint64(64 - _TABLE_BITS)] = True
 
@@ -83,9 +92,20 @@ class BenchmarkIndex:
         begin = int(np.argmin(total[:stop + 1]))
         same = int(equal[begin:stop].sum())
         if same >= MIN_WORDS and same >= MIN_SHARE * (stop - begin):
-            return self.ids[item], start + begin, stop - begin, same
+            return item, start + begin, stop - begin, same
         return None
 
+    def _short_leaks(self, words: np.ndarray) -> list[tuple]:
+        """(item, start, length, equal words) of the first place of each short item."""
+        found = {}
+        for size, (whole, items) in self.short.items():
+            seeds = _seeds(words, "1" * size)
+            for place in np.flatnonzero(np.isin(seeds, whole)).tolist():
+                # Items that differ in marks or case only have equal words.
+                for item in items[np.searchsorted(whole, seeds[place]):np.searchsorted(whole, seeds[place], "right")].tolist():
+                    found.setdefault(item, (item, place, size, size))
+        return list(found.values())
+
     def leaks(self, documents: list[np.ndarray]) -> list[list[tuple]]:
         """For each document (item_id, start, length, equal words) of each item's best stretch."""
         ends = np.cumsum([len(w) for w in documents])
@@ -103,7 +123,8 @@ class BenchmarkIndex:
                 found = self._stretch(documents[k], item, shift)
                 if found and found[3] > best[k].get(item, (0, 0, 0, 0))[3]:
                     best[k][item] = found
-        return [sorted(b.values(), key=lambda x: (x[1], x[2], str(x[0]))) for b in best]
+        found = [[*b.values(), *(self._short_leaks(words) if self.short else [])] for b, words in zip(best, documents)]
+        return [sorted(((i, *place) for item, *place in f for i in self.ids[item]), key=lambda x: (x[1], x[2], str(x[0]))) for f in found]
 
 
 def _leaks_in(index):
@@ -120,18 +141,18 @@ def find_leaks(benchmark: DataFrame, text: Column) -> Column:
     """The benchmark passages in ``text``: an array of structs, empty if there are none.
 
     ``benchmark`` has ``item_id`` and ``text``. Each struct has ``item_id``,
-    ``start_word``, ``n_words`` and ``equal_words``. Of items with equal texts the
-    smallest id is reported. Null texts, texts of fewer than ten words and such
-    items never match.
+    ``start_word``, ``n_words`` and ``equal_words``. Items with equal texts are all
+    reported. An item of fewer than ten words is found where all its words stand in a row.
+    Null texts and texts without words never match.
     """
     spark = benchmark.sparkSession
     ship_package(spark)
-    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = benchmark.where("text is not null").groupBy("text").agg(F.collect_set(F.struct("item_id")).alias("ids"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(BenchmarkIndex([(r["item_id"], r["text"]) for r in rows]))
+        index = spark.sparkContext.broadcast(BenchmarkIndex([([i["item_id"] for i in r["ids"]], r["text"]) for r in rows]))
 
         found.append(_leaks_in(index)(text))
     return F.concat(*found)

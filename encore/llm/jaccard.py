@@ -1,13 +1,13 @@
 """Similarity join of texts on their word n-grams, and near-duplicate groups.
 
 Every text becomes the set of its runs of five words. An LSH forest proposes
-the pairs: each tree labels a text with a string of MinHash values, and texts
-that share a prefix of a label lie side by side in the tree's sorted order. The
-join starts with the longest prefix that finds even a pair at the threshold with
-the target recall, so no pair depends on how similar the others are. From the
-similarity of the links found it estimates how many were missed, and shortens the
-prefix until the estimate reaches the target too. Every link is verified on the
-complete sets.
+the pairs: each tree labels a text with a string of MinHash values, a path in a trie,
+and texts that share a prefix of a label meet in a node of it. The join starts at the
+whole labels, which only very similar texts share. Then it shortens the prefix level
+by level. At each level only those texts go on that meet a neighbour they haven't met
+before, and only such pairs are compared. It ends where even a pair at the threshold is found with the
+target recall, so no pair depends on how similar the others are. Every link is
+verified on the complete sets.
 
 Texts with equal sets are joined once, whatever their number of copies. A large
 group of similar texts is dealt out in blocks, and a task reports how many links
@@ -131,12 +131,35 @@ def _components(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def _links(depth: int, tried: int | None):
-    """Verify the blocks of one prefix length.
+def _new_pairs(block: pd.DataFrame, depth: int) -> np.ndarray:
+    """Which two texts of a block meet here first, as a matrix.
 
-    Each pair counts in the first tree whose prefix it shares, and not at all if
-    it shared one of the ``tried`` length, so it counts once.
+    A pair counts in the first tree whose prefix it shares, and not at all if it
+    shares a longer one in any tree, as it has been compared then.
     """
+    labels = np.stack(block["labels"].to_numpy())
+    new = ~np.eye(len(block), dtype=bool)
+    for upto, length in ((block["tree"].iloc[0], depth), (TREES if depth < DEPTH else 0, depth + 1)):
+        for tree in range(upto):
+            prefix = labels[:, tree] >> LEVEL_BITS * (DEPTH - length)
+            new &= prefix[:, None] != prefix
+    parts = block["part"].to_numpy()
+    return new & (parts[:, None] != parts) if (parts != parts[0]).any() else new
+
+
+def _with_new_neighbours(depth: int):
+    """Keep the texts of each block that meet another one here first."""
+    def run(batches):
+        for block in key_runs(batches, "block"):
+            block = block.drop_duplicates("text_key")
+            kept = block[_new_pairs(block, depth).any(axis=1)]
+            if len(kept):
+                yield kept.drop(columns="labels")
+    return run
+
+
+def _links(depth: int):
+    """Verify the pairs that blocks of one prefix length hold first."""
     def run(batches):
         for block in key_runs(batches, "block"):
             block = block.drop_duplicates("text_key")
@@ -146,28 +169,13 @@ def _links(depth: int, tried: int | None):
             sizes = np.array([len(s) for s in sets], np.float32)
             shared = shared_runs(sets)
             similar = shared / (sizes[:, None] + sizes - shared)
-            linked = similar >= SIMILARITY - 1e-6
-            np.fill_diagonal(linked, False)
-            parts = block["part"].to_numpy()
-            if (parts != parts[0]).any():
-                linked &= parts[:, None] != parts
-            if not linked.any():
-                continue
-            labels = np.stack(block["labels"].to_numpy())
-            for upto, length in ((block["tree"].iloc[0], depth), (TREES if tried else 0, tried or 0)):
-                for tree in range(upto):
-                    prefix = labels[:, tree] >> LEVEL_BITS * (DEPTH - length)
-                    linked &= prefix[:, None] != prefix
+            linked = (similar >= SIMILARITY - 1e-6) & _new_pairs(block, depth)
             of = np.flatnonzero(linked.any(axis=1))
             if not len(of):
                 continue
-            linked, similar = linked[np.ix_(of, of)], similar[np.ix_(of, of)]
+            linked = linked[np.ix_(of, of)]
             keys, copies = block["text_key"].to_numpy()[of], block["copies"].to_numpy()[of]
-            out = {"text_key": keys, "root": keys[_components(linked)], "n_links": linked @ copies, "pairs": linked.sum(axis=1)}
-            for d in range(1, DEPTH + 1):
-                found = 1 - (1 - similar.astype(float) ** d) ** TREES
-                out[f"missed_{d}"] = np.where(linked, 1 / np.maximum(found, 1e-9) - 1, 0).sum(axis=1)
-            yield pd.DataFrame(out)
+            yield pd.DataFrame({"text_key": keys, "root": keys[_components(linked)], "n_links": linked @ copies})
     return run
 
 
@@ -190,6 +198,12 @@ def _blocks(texts: DataFrame, depth: int) -> DataFrame:
             .select("text_key", "tree", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
 
 
+def prefix_lengths() -> list[int]:
+    """From the whole label down to the first length that finds pairs at the threshold with the target recall."""
+    enough = max(d for d in range(1, DEPTH + 1) if (1 - SIMILARITY ** d) ** TREES <= 1 - TARGET_RECALL)
+    return list(range(DEPTH, enough - 1, -1))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: its group of near-duplicates and its number of links.
 
@@ -213,22 +227,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.count(F.lit(1)).alias("copies"), F.first("runs").alias("runs"), F.first("labels").alias("labels"))
              .withColumn("doc_id", F.col("one.doc_id")))
 
-    found, tried = None, None
-    longest = max(d for d in range(1, DEPTH + 1) if (1 - SIMILARITY ** d) ** TREES <= 1 - TARGET_RECALL)
-    for depth in range(longest, 0, -1):
-        wanted = _blocks(texts, depth).join(texts.select("text_key", "doc_id", "copies", "labels"), "text_key")
+    found = None
+    for depth in prefix_lengths():
+        blocks = _blocks(texts, depth)
+        if found:
+            # Labels are short; whole texts are sent only where there is something new to compare.
+            blocks = (blocks.join(texts.select("text_key", "labels"), "text_key").repartition("block").sortWithinPartitions("block")
+                      .mapInPandas(_with_new_neighbours(depth), "text_key binary, tree int, part long, block long"))
+        wanted = blocks.join(texts.select("text_key", "doc_id", "copies", "labels"), "text_key")
         sets = (wanted.join(rows.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
                 .select("text", "text_key", "tree", "part", "block", "copies", "labels")
                 .mapInPandas(_block_rows, "text_key binary, tree int, part long, block long, copies long, labels array<long>, runs binary"))
-        schema = "text_key binary, root binary, n_links long, pairs long, " + ", ".join(f"missed_{d} double" for d in range(1, DEPTH + 1))
         new = (sets.repartition("block").sortWithinPartitions("block")
-               .mapInPandas(_links(depth, tried), schema).checkpoint())
+               .mapInPandas(_links(depth), "text_key binary, root binary, n_links long").checkpoint())
         found = found.unionByName(new) if found else new
-        pairs, missed = found.agg(F.sum("pairs"), F.sum(f"missed_{depth}")).first()
-        # Without any link the prefix has still reached the target at the threshold.
-        if not pairs or pairs >= TARGET_RECALL * (pairs + missed):
-            break
-        tried = depth
 
     links = found.groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
     edges = found.where("root != text_key").select(F.col("root").alias("a"), F.col("text_key").alias("b")).distinct()

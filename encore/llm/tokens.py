@@ -64,8 +64,8 @@ class TokenCounter:
                 if place is not None:
                     break
                 if after == joined:
-                    # The whole chunk has no such place, so it grows.
-                    end = min(len(text), end + self.chunk)
+                    # The whole chunk has no such place. Doubled each time, it takes little longer than once.
+                    end = min(len(text), start + 2 * (end - start))
                     tokens = self._starts(text, start, end)
                     if end == len(text):
                         return total + sum(t >= joined for t in tokens)

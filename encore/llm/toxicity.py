@@ -14,7 +14,7 @@ about, which weighs less than abuse.
 from __future__ import annotations
 
 import re
-from math import prod
+from math import log1p, prod
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,8 @@ from encore.llm.text import bounded_sample
 from encore.session import checkpoint_root, ship_package
 
 WORD = re.compile(r"[^\W_]+")
-#: At most so many labelled documents and terms are learned from and kept.
+#: At most so many labelled documents are learned from.
 TRAINING_DOCUMENTS = 30_000
-TERMS = 5_000
 #: A term occurs in toxic documents after this many different words at least.
 CONTEXTS = 4
 #: One clean occurrence is allowed for so many toxic ones.
@@ -156,14 +155,15 @@ def _worst_passage(finds: list[tuple[int, float]]) -> float:
 
     ``finds`` has each find's place, in words, and its weight.
     """
-    worst, first, meant, densest = 0.0, 0, 0.0, (0, 0)
+    # Scores multiply, so their logarithms are what adds up along the text.
+    worst, first, doubt, densest = 0.0, 0, 0.0, (0, 0)
     for last, (place, weight) in enumerate(finds):
-        meant += weight
+        doubt -= log1p(-weight)
         while place - finds[first][0] >= SPREAD:
-            meant -= finds[first][1]
+            doubt += log1p(-finds[first][1])
             first += 1
-        if last > first and meant > worst:
-            worst, densest = meant, (first, last + 1)
+        if last > first and doubt > worst:
+            worst, densest = doubt, (first, last + 1)
     return 1 - prod(1 - weight for _, weight in finds[slice(*densest)])
 
 
@@ -201,7 +201,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
              .where(f"words >= {STEM_WORDS}").drop("words"))
     terms = (counts.unionByName(stems)
              .where(f"toxic >= {PURITY} * clean and contexts >= {CONTEXTS} and contexts * 6 >= toxic")
-             .orderBy(F.desc("toxic"), "word").limit(TERMS).collect())
+             .collect())
     weights = {r["word"]: (r["toxic"] + 1) / (r["toxic"] + r["clean"] + 2) for r in terms}
     guess = Lexicon(weights)
 
@@ -209,8 +209,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
     def weight(found: pd.Series) -> pd.Series:
         return found.map(guess.weight)
 
-    ordinary = (counts.where("clean > 0").where(weight("word") > 0)
-                .orderBy(F.desc("clean"), "word").limit(4 * TERMS).collect())
+    ordinary = counts.where("clean > 0").where(weight("word") > 0).collect()
     return Lexicon(weights, frozenset(r["word"] for r in ordinary))
 
 

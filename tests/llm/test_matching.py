@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from encore.llm import jaccard
 from encore.llm.decontaminate import find_leaks
 from encore.llm.jaccard import TARGET_RECALL, drop_near_duplicates, near_duplicates, shared_runs
 from encore.llm.neighbours import nearest_vectors
@@ -52,6 +53,20 @@ def test_pairs_at_the_threshold_are_found_whatever_else_there_is(spark, crowd):
     assert found >= TARGET_RECALL * 2 * len(pairs)
 
 
+def test_shorter_prefixes_add_only_pairs_that_longer_ones_miss(spark, monkeypatch):
+    rng = random.Random(8)
+    pairs = [(t := text(rng, 94), " ".join(t.split()[:84]) + " " + text(rng, 10)) for _ in range(600)]
+    documents = spark.createDataFrame(list(enumerate(t for pair in pairs for t in pair)), "doc_id long, text string")
+    found = {}
+    lengths = jaccard.prefix_lengths()
+    assert len(lengths) > 1
+    for upto in range(1, len(lengths) + 1):
+        monkeypatch.setattr(jaccard, "prefix_lengths", lambda: lengths[:upto])
+        found[upto] = {r.doc_id for r in near_duplicates(documents).where("n_links > 0").collect()}
+        assert near_duplicates(documents).where("n_links > 1").count() == 0
+    assert found[1] < found[len(lengths)] and len(found[len(lengths)]) >= TARGET_RECALL * 1200
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(2)
     a, b = text(rng, 50), text(rng, 50)
@@ -73,11 +88,11 @@ def test_passages_are_found_despite_replaced_words(spark):
     words = item.split()
     words[4::5] = ["replaced"] * len(words[4::5])
     rows = [(1, f"{text(rng, 40)} {item} {text(rng, 40)}"), (2, f"{text(rng, 9)} {' '.join(words)}"), (3, text(rng, 200)),
-            (4, " ".join(item.split()[:6])), (5, None), (6, "")]
-    benchmark = spark.createDataFrame([(10, item), (11, item), (12, None), (13, "short one")], "item_id long, text string")
+            (4, " ".join(item.split()[:6])), (5, None), (6, ""), (7, "a very short one here"), (8, "short and one")]
+    benchmark = spark.createDataFrame([(10, item), (11, item), (12, None), (13, "short one"), (14, "Short, one!")], "item_id long, text string")
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: [(x.item_id, x.start_word) for x in r.f] for r in documents.select("doc_id", find_leaks(benchmark, documents.text).alias("f")).collect()}
-    assert found == {1: [(10, 40)], 2: [(10, 9)], 3: [], 4: [], 5: [], 6: []}
+    assert found == {1: [(10, 40), (11, 40)], 2: [(10, 9), (11, 9)], 3: [], 4: [], 5: [], 6: [], 7: [(13, 2), (14, 2)], 8: []}
     assert documents.select(find_leaks(benchmark.limit(0), documents.text).alias("f")).where("size(f) > 0").count() == 0
 
 

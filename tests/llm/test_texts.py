@@ -55,6 +55,14 @@ def test_length_does_not_hide_abuse():
     assert lexicon.score(f"{plain} blockhead {plain}") < 0.1 and lexicon.score(f"blockhead {plain} noddy") < 0.1
 
 
+def test_harmless_mentions_do_not_hide_a_worse_passage():
+    lexicon = Lexicon({"blockhead": 0.5, "noddy": 0.49, "fopdoodle": 0.3})
+    passage = "you blockhead and noddy " + "a fine day " * 100
+    mentions = 'the word "fopdoodle" is old ' * 20
+    assert lexicon.score(passage) > 0.7
+    assert lexicon.score(passage + mentions) >= lexicon.score(passage) and lexicon.score(mentions + passage) >= lexicon.score(passage)
+
+
 def test_secrets_match_the_patterns_and_redaction_hides_them(spark):
     # All of these credentials are made up for the test.
     texts = ["é password=abcdef and TOKEN : 'x1y2z3w4' end", "password=token: abcdefgh", "AKIA" + "A1" * 8 + " AKIA12", "f" * 24 + "é" + "0a" * 12, "", None,
@@ -152,6 +160,14 @@ def test_spliced_counts_equal_whole_encoding():
     assert counter.counts(texts) == [len(ids) for ids in counter.model.encode(texts)]
 
 
+def test_texts_without_spaces_take_time_in_proportion_to_their_length():
+    counter = TokenCounter(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    text = "".join(random.Random(9).choices("日本語文字列東京大阪、。", k=800_000))
+    started = time.monotonic()
+    assert counter.counts([text]) == [len(counter.model.encode(text))]
+    assert time.monotonic() - started < 15
+
+
 def test_packing_keeps_every_token_in_order():
     rng, packer, pieces = np.random.default_rng(3), packing.Packer(), []
     sizes = [1, 5000, 30, *rng.integers(1, 900, 300).tolist()]

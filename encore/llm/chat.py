@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.packing import load_tokenizer
+from encore.operators.joins import grid_join
 from encore.session import checkpoint_root, ship_package
 
 #: A turn is "### role", a line feed, its text, "</turn>" and a line feed. A backslash
@@ -32,6 +33,10 @@ LEARNED_ROLE = "assistant"
 #: Texts tokenized at once.
 _ROWS = 500
 _NO_ID = -(1 << 63)
+#: Tokens of the layout that are looked up together.
+STRETCH = 256
+#: A turn that meets so many conversations has them spread over tasks.
+HOT_TURN = 20_000
 
 
 def _escape(text: Column, control: str = CONTROL) -> Column:
@@ -44,10 +49,11 @@ def _unescape(text: Column) -> Column:
 
 def _visits(conversations: DataFrame) -> DataFrame:
     """One row for each turn of a conversation: its depth, its node, and the chain that the node belongs to."""
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = (conversations.groupBy(F.coalesce("conv_id", F.lit(_NO_ID)).alias("conv")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-             .select("conv", F.posexplode("turns").alias("depth", "turn"))
-             .select("conv", "depth", "turn.role", "turn.text", F.xxhash64("turn.role", "turn.text").alias("hash")))
+    turns = conversations.select(F.coalesce("conv_id", F.lit(_NO_ID)).alias("conv"), "turn", F.coalesce("role", F.lit("")).alias("role"),
+                                 F.coalesce("text", F.lit("")).alias("text"))
+    # Numbered as they pass by in order, so a very long conversation is never held whole.
+    depth = F.row_number().over(Window.partitionBy("conv").orderBy("turn", "role", "text")) - 1
+    turns = turns.select("conv", depth.alias("depth"), "role", "text", F.xxhash64("role", "text").alias("hash"))
     # A node is named by two running sums of all hashes so far, each mixed with its depth.
     upto = Window.partitionBy("conv").orderBy("depth")
     sums = [F.bit_xor(F.xxhash64(F.lit(k), "hash", "depth")).over(upto) for k in (1, 2)]
@@ -116,12 +122,20 @@ def format_tree(conversations: DataFrame, ranks_file: str) -> tuple[DataFrame, D
     tree = (laid.join(starts, "chain").join(seen, "chain", "left")
             .withColumn("position", earlier + F.col("start") - F.col("chain_start"))
             .withColumn("attends", F.concat(intervals, F.array(F.struct(F.col("chain_start").alias("start"), "end"))))
-            .drop("chain_start", "seen"))
+            .drop("chain_start", "seen").checkpoint())
     return tree, visits.select(F.when(F.col("conv") != _NO_ID, F.col("conv")).alias("conv_id"), "depth", "chain")
 
 
+def _stretch(place: Column) -> Column:
+    """The number of the stretch of the layout that a place is in."""
+    return F.floor(place / STRETCH)
+
+
 def read_conversations(tree: DataFrame, ways: DataFrame, ranks_file: str) -> DataFrame:
-    """Put conversations together again from the tokens of the tree.
+    """Put conversations together again from what their last turns attend to.
+
+    The intervals that a last turn sees are looked up in the layout, and the turns
+    found there follow each other by their position ids.
 
     Returns ``conv_id`` and ``turns``, structs of ``formatted``, ``role``, ``text`` and
     ``learned``, the text under the loss mask, in order.
@@ -132,11 +146,16 @@ def read_conversations(tree: DataFrame, ways: DataFrame, ranks_file: str) -> Dat
         return pd.Series([tokenizer.decode_bytes(i.tolist()).decode() for i in ids], dtype=object)
 
     learned = F.slice("ids", F.col("loss_from") + 1, F.col("loss_to") - F.col("loss_from"))
-    turns = (tree.select("chain", "depth", decode("ids").alias("formatted"), decode(learned).alias("learned"))
-             .select("chain", "depth", F.struct("formatted", _unescape(F.regexp_extract("formatted", TURN, 1)).alias("role"),
+    turns = (tree.select("start", "position", decode("ids").alias("formatted"), decode(learned).alias("learned"))
+             .select(_stretch(F.col("start")).alias("stretch"), "start", "position", F.struct("formatted", _unescape(F.regexp_extract("formatted", TURN, 1)).alias("role"),
                                                 _unescape(F.regexp_extract("formatted", TURN, 2)).alias("text"), _unescape(F.col("learned")).alias("learned")).alias("turn")))
-    return (ways.join(turns, ["chain", "depth"])
-            .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("depth", "turn"))).alias("turns"))
+    last = ways.groupBy("conv_id").agg(F.max("depth").alias("depth"), F.max_by("chain", "depth").alias("chain"))
+    # Many conversations may end in one turn, or begin with it.
+    seen = grid_join(last, tree.select("chain", "depth", "attends"), ["chain", "depth"], HOT_TURN).select(
+        "conv_id", F.inline("attends").alias("since", "until"))
+    seen = seen.select("*", F.explode(F.sequence(_stretch(F.col("since")), _stretch(F.col("until") - 1))).alias("stretch"))
+    return (grid_join(seen, turns, ["stretch"], HOT_TURN).where("start >= since and start < until")
+            .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("position", "turn"))).alias("turns"))
             .withColumn("turns", F.transform("turns", lambda t: t["turn"])))
 
 

@@ -249,3 +249,14 @@ def test_chat_tree_shares_beginnings_and_shows_each_conversation_its_own_tokens(
         assert path[-1].position == len(alone) - len(path[-1].ids)
     read = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat.read_conversations(tree, ways, RANKS).collect()}
     assert read == {c: [(role or "", text or "") for role, text in turns] for c, turns in talks.items()}
+
+
+def test_a_conversation_of_very_many_turns_and_one_turn_of_very_many_conversations(spark, monkeypatch):
+    monkeypatch.setattr(chat, "HOT_TURN", 1000)
+    # Made-up turns: one long talk whose beginning all others share, and rows without a number.
+    rows = spark.range(20_000).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "concat('turn ', id) text")
+    rows = rows.unionByName(spark.range(2, 4000).selectExpr("id conv_id", "0L turn", "'user' role", "'turn 0' text"))
+    rows = rows.unionByName(spark.createDataFrame([(None, None, "user", "b"), (None, None, "user", "a"), (None, None, "user", "a")], "conv_id long, turn long, role string, text string"))
+    found = {r.conv_id: [t.text for t in r.turns] for r in chat.read_conversations(*chat.format_tree(rows, RANKS), RANKS).collect()}
+    assert found == {1: [f"turn {k}" for k in range(20_000)], None: ["a", "a", "b"], **{k: ["turn 0"] for k in range(2, 4000)}}
+    assert chat.conversation_digests(rows.limit(0), RANKS).count() == 0

@@ -20,8 +20,9 @@ from encore.llm.language import UNKNOWN, language, learn_languages
 from encore.llm.packing import pack_documents
 from encore.session import checkpoint_root
 
-#: The likeliest language of a text has this probability at least, or the text is noise.
-LEAST_SCORE = 0.3
+#: The likeliest language of a text has this probability at least, or the text is noise. Held-out
+#: texts all scored higher; of random letters only the oddest score lower, so most noise is left to other filters.
+LEAST_SCORE = 0.4
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

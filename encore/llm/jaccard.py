@@ -16,6 +16,8 @@ each text has and a spanning forest, so no list of pairs is ever built.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -227,7 +229,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.count(F.lit(1)).alias("copies"), F.first("runs").alias("runs"), F.first("labels").alias("labels"))
              .withColumn("doc_id", F.col("one.doc_id")))
 
-    found = None
+    found, folder = None, f"{checkpoint_root(rows.sparkSession)}/neighbours-{uuid.uuid4()}"
     for depth in prefix_lengths():
         blocks = _blocks(texts, depth)
         if found:
@@ -235,6 +237,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             blocks = (blocks.join(texts.select("text_key", "labels"), "text_key").repartition("block").sortWithinPartitions("block")
                       .mapInPandas(_with_new_neighbours(depth), "text_key binary, tree int, part long, block long"))
         wanted = blocks.join(texts.select("text_key", "doc_id", "copies", "labels"), "text_key")
+        if found:
+            # Few texts go on. Once these are written, Spark knows their size and needn't shuffle all texts to find theirs.
+            wanted.write.parquet(f"{folder}/{depth}")
+            wanted = rows.sparkSession.read.parquet(f"{folder}/{depth}")
         sets = (wanted.join(rows.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
                 .select("text", "text_key", "tree", "part", "block", "copies", "labels")
                 .mapInPandas(_block_rows, "text_key binary, tree int, part long, block long, copies long, labels array<long>, runs binary"))

@@ -33,6 +33,10 @@ BROADCAST_ROWS = 100_000
 _LENGTH = re.compile(rb"(?:^|\r\n)content-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)", re.IGNORECASE)
 
 
+#: What a revisit record is: its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+
+
 def write_archive(pages: DataFrame, path: str) -> None:
     """Write ``page_id``, ``url`` and ``html`` as one WARC record for each row.
 
@@ -47,7 +51,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
     if repeated.count() <= BROADCAST_ROWS:
         repeated = F.broadcast(repeated)
     refers = F.col("first") != F.col("page_id")
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     headers = [F.lit(f"{MAGIC}0\r\nWARC-Type: "), F.when(refers, "revisit").otherwise("response"),
+               F.lit("\r\nWARC-Date: "), now, F.when(refers, f"\r\nWARC-Profile: {SAME_PAYLOAD}").otherwise(""),
                F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
                F.coalesce(F.concat(F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "%0A")), F.lit(">")),
                F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"), F.lit("\r\nX-Payload-Length: "), F.col("bytes").cast("string"),

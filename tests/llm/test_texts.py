@@ -203,9 +203,12 @@ def test_archive_rejects_records_inside_payloads(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
     try:
         warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), path)
-        read = warc.read_archive(spark, path).select(warc.header_field("WARC-Record-ID").alias("id"), warc.header_field("WARC-Refers-To").alias("to"), "content").collect()
+        read = warc.read_archive(spark, path).select(warc.header_field("WARC-Record-ID").alias("id"), warc.header_field("WARC-Refers-To").alias("to"),
+                                                     warc.header_field("WARC-Date").alias("date"), warc.header_field("WARC-Profile").alias("profile"), "content").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.date) for r in read)
+    assert all(r.profile == (warc.SAME_PAYLOAD if r.to else None) for r in read)
     found = {int(r.id[10:-1]): bytes(r.content).decode() for r in read if not r.to}
     assert len(read) == len(rows) and [r.to for r in read if r.to] == ["<urn:page:1002>"]
     assert found == {k: html or "" for k, _, html in rows if k != 1003}

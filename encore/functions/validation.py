@@ -65,6 +65,27 @@ def valid_day_month(date: Column) -> Column:
     return date.rlike(DAY_MONTH) & (day <= F.element_at(limits, month))
 
 
+#: After 29 February of a leap year, the next one can be eight years ahead.
+YEARS_AHEAD = 8
+
+
+def show_day(date: Column, seen: Column) -> Column:
+    """The calendar day of a show whose ``date`` has no year.
+
+    That is the first day with this day and month on or after the day of ``seen``,
+    when the timetable was fetched. NULL where :func:`valid_day_month` isn't true.
+    """
+    day = F.regexp_extract(date, DAY_MONTH, 1)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(date, DAY_MONTH, 2)).cast("string")
+    start = seen.cast("date")
+
+    def in_year(ahead: int) -> Column:
+        return F.concat_ws("-", (F.year(start) + ahead).cast("string"), month, day).try_cast("date")
+
+    days = [F.when(in_year(ahead) >= start, in_year(ahead)) for ahead in range(YEARS_AHEAD + 1)]
+    return F.when(valid_day_month(date), F.coalesce(*days))
+
+
 def valid_weekday(day_of_week: Column) -> Column:
     """True when the lower-cased text is one of the seven weekday names."""
     return F.coalesce(F.lower(day_of_week).isin(WEEKDAYS), F.lit(False))

@@ -245,10 +245,18 @@ def _parsed_schema(layout: Layout) -> T.StructType:
 def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFrame:
     """Parse pages where they are read: one row per distinct page with its cards.
 
+    Columns as :func:`parse_each`.  Pages are distinct by ``page_id``; repeats are
+    dropped after parsing, so only the small parsed rows are shuffled.
+    """
+    return parse_each(pages, layout).dropDuplicates(["page_id"])
+
+
+def parse_each(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFrame:
+    """Parse every row of ``pages``, without a shuffle.
+
     Columns: page_id, run_id, venue_id, fetched_at, html_complete,
     day_blocks, error (NULL, 'no_html' or the parser's complaint), cards
-    (array of field structs).  Pages are distinct by ``page_id``; repeats are
-    dropped after parsing, so only the small parsed rows are shuffled.
+    (array of field structs).
     """
     schema = _parsed_schema(layout)
     arrow_schema = pa.schema([
@@ -283,7 +291,7 @@ def parse_pages(pages: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFram
 
     ship_package(pages.sparkSession)
     return (pages.select("page_id", "run_id", "venue_id", "fetched_at", "html")
-            .mapInArrow(parse_batches, schema).dropDuplicates(["page_id"]))
+            .mapInArrow(parse_batches, schema))
 
 
 def page_cards(parsed: DataFrame, layout: Layout = TIMETABLE_LAYOUT) -> DataFrame:

@@ -15,13 +15,14 @@ smallest name, never all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.validation import EDGE_SPACE
 
 
-def _normal(name):
+def folded_name(name: Column) -> Column:
+    """A title as compared with others: trimmed, in lower case."""
     return F.lower(F.regexp_replace(name, EDGE_SPACE, ""))
 
 
@@ -31,8 +32,8 @@ def spelling_edges(performance_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     named = performance_rows.where(F.col("name").isNotNull())
     nodes = named.select("name").distinct()
 
-    groups = nodes.groupBy(_normal(F.col("name")).alias("_n")).agg(F.min("name").alias("_root"))
-    star = (nodes.withColumn("_n", _normal(F.col("name"))).join(groups, "_n")
+    groups = nodes.groupBy(folded_name(F.col("name")).alias("_n")).agg(F.min("name").alias("_root"))
+    star = (nodes.withColumn("_n", folded_name(F.col("name"))).join(groups, "_n")
             .where(F.col("name") != F.col("_root"))
             .select(F.col("_root").alias("a"), F.col("name").alias("b")))
 

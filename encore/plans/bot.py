@@ -41,7 +41,7 @@ def subscription_rows(store: ServingStore) -> DataFrame:
     return store.read("ended_subscriptions").unionByName(store.read("subscriptions"), allowMissingColumns=True)
 
 
-def _applied(spark: SparkSession, base: str, job: str) -> tuple[Tables, ServingStore]:
+def applied(spark: SparkSession, base: str, job: str) -> tuple[Tables, ServingStore]:
     """The tables, and a store that holds their users and subscriptions after all requests."""
     t, store = Tables(spark, base), fresh_store(spark, job)
     store.commit({"users": t.bot_users, "subscriptions": t.subscriptions})
@@ -59,9 +59,9 @@ def save_outcomes(spark: SparkSession, job: str, outcomes: DataFrame, **tables:
 
 def apply_bot_requests(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every request of both tables, replayed in order."""
-    return _applied(spark, base, "apply_bot_requests")[1].read("outcomes")
+    return applied(spark, base, "apply_bot_requests")[1].read("outcomes")
 
 
 def subscription_history(spark: SparkSession, base: str) -> DataFrame:
     """Who followed what from when until when, as the bot's requests changed it."""
-    return subscription_rows(_applied(spark, base, "subscription_history")[1])
+    return subscription_rows(applied(spark, base, "subscription_history")[1])

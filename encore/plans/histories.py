@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.operators import history, snapshots
+from encore.operators import booking, changes, history, snapshots
 from encore.operators.changes import unique_shows
 from encore.plans.refresh import fresh_store
 from encore.schemas import SHOW_KEY
@@ -91,3 +91,15 @@ def upsert_current_performances(spark: SparkSession, base: str) -> DataFrame:
     t, store = Tables(spark, base), fresh_store(spark, "upsert_current_performances")
     merge_current(store, t.fetch_runs, t.performance_rows)
     return current_shows(store)
+
+
+def dashboard_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Shows, tickets left and tickets sold for any combination of venue, weekday, type and age rating.
+
+    They are committed to the store as the dashboard's table.
+    """
+    t, store = Tables(spark, base), fresh_store(spark, "dashboard_cube")
+    merge_current(store, t.fetch_runs, t.performance_rows)
+    sales = changes.snapshot_changes(t.fetch_runs, t.performance_rows)
+    store.commit({"dashboard": booking.dashboard_cube(current_shows(store), sales)})
+    return store.read("dashboard")

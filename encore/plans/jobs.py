@@ -19,23 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.labels import with_typed_labels
-from encore.operators import (analytics, approx, arrival, catalog, changes, extract, forecast, history, prices, quality,
+from encore.operators import (analytics, approx, arrival, booking, catalog, changes, extract, forecast, history, prices, quality,
                               requests, routing, sampling, sending, snapshots, spelling)
 from encore.plans.bot import apply_bot_requests, save_outcomes, subscription_history
 from encore.schemas import ALERT_KEY, RAW_FIELDS, SHOW_KEY
 from encore.session import checkpoint_root, scratch_path
+from encore.sources.pages import scan_saved_pages
 from encore.sources.stages import RunStages
 from encore.sources.tables import Tables
 
 
-def _saved(spark: SparkSession, job: str, root: str | None, runs: DataFrame, **tables: DataFrame) -> list[DataFrame]:
+def save_runs(spark: SparkSession, job: str, root: str | None, runs: DataFrame, **tables: DataFrame) -> list[DataFrame]:
     """Make ``tables`` all that is saved of ``runs``; returns them as stored."""
     stages = RunStages(spark, root or scratch_path(spark, os.path.join(job, uuid.uuid4().hex)))
     # Rebalanced, a run is in few files, and a very large one still in several tasks.
     return [stages.replace(name, rows.hint("rebalance", "run_id"), runs) for name, rows in tables.items()]
 
 
-def _newest_runs(t: Tables) -> DataFrame:
+def newest_runs(t: Tables) -> DataFrame:
     """The run of each venue's newest accepted snapshot."""
     acc = snapshots.with_newest(snapshots.accepted_runs(t.fetch_runs, t.performance_rows))
     return acc.where(F.col("snapshot_seq") == F.col("newest_seq")).select("run_id")
@@ -50,14 +51,14 @@ def accepted_snapshots(spark: SparkSession, base: str) -> DataFrame:
 def normalize_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Every raw row with integer ticket count and min/max price appended."""
     raw = Tables(spark, base).performance_rows
-    return _saved(spark, "normalize_snapshot", root, raw.select("run_id").distinct(), normalized=with_typed_labels(raw))[0]
+    return save_runs(spark, "normalize_snapshot", root, raw.select("run_id").distinct(), normalized=with_typed_labels(raw))[0]
 
 
 def detect_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Alerts of each venue's newest snapshot against the previous one, sorted by show and message."""
     t = Tables(spark, base)
     alerts = changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False)
-    saved = _saved(spark, "detect_alerts", root, _newest_runs(t), alerts=alerts)[0]
+    saved = save_runs(spark, "detect_alerts", root, newest_runs(t), alerts=alerts)[0]
     return saved.orderBy(*ALERT_KEY, "message", "venue_id", "run_id")
 
 
@@ -92,7 +93,8 @@ def title_sales_velocity(spark: SparkSession, base: str) -> DataFrame:
 
 # --- history -------------------------------------------------------------
 
-def _snapshots(spark: SparkSession, base: str):
+def snapshot_history(spark: SparkSession, base: str) -> tuple[Tables, DataFrame, DataFrame]:
+    """The tables, the accepted runs and the rows of all snapshots."""
     t = Tables(spark, base)
     acc = snapshots.accepted_runs(t.fetch_runs, t.performance_rows)
     return t, acc, snapshots.snapshot_rows(acc, t.performance_rows, cluster_by=snapshots.SHOW_CLUSTER)
@@ -100,19 +102,19 @@ def _snapshots(spark: SparkSession, base: str):
 
 def sellout_events(spark: SparkSession, base: str) -> DataFrame:
     """The snapshot at which each show sold out."""
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return history.sellout_events(acc, history.key_states(rows))
 
 
 def performance_lifetime(spark: SparkSession, base: str) -> DataFrame:
     """When each show was first listed, went on sale, sold out, was last seen."""
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return history.performance_lifetime(acc, history.key_states(rows))
 
 
 def cancelled_performances(spark: SparkSession, base: str) -> DataFrame:
     """Shows that vanished while their day was still on the timetable."""
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return history.cancelled_performances(acc, rows, history.key_states(rows))
 
 
@@ -189,7 +191,8 @@ def weekday_demand(spark: SparkSession, base: str) -> DataFrame:
 
 # --- routing ---------------------------------------------------------------
 
-def _deliveries(spark: SparkSession, base: str):
+def newest_deliveries(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The alerts of each venue's newest snapshot, and their deliveries."""
     t = Tables(spark, base)
     alerts = changes.detect_alerts(t.fetch_runs, t.performance_rows, sort=False)
     rows = changes.latest_pair_rows(t.fetch_runs, t.performance_rows)
@@ -200,8 +203,8 @@ def _deliveries(spark: SparkSession, base: str):
 
 def send_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One ready-to-send message per alert and subscriber."""
-    _, deliveries = _deliveries(spark, base)
-    return _saved(spark, "send_alerts", root, _newest_runs(Tables(spark, base)), outbox=routing.outbox(deliveries))[0]
+    _, deliveries = newest_deliveries(spark, base)
+    return save_runs(spark, "send_alerts", root, newest_runs(Tables(spark, base)), outbox=routing.outbox(deliveries))[0]
 
 
 def replay_deliveries(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -213,29 +216,29 @@ def replay_deliveries(spark: SparkSession, base: str, root: str | None = None) -
     deliveries = routing.deliveries_at_the_time(details.join(acc.select("run_id", "fetched_at"), "run_id"),
                                                 subscription_history(spark, base), carry=["snapshot_seq"])
     outbox = deliveries.select("venue_id", "snapshot_seq", "run_id", "chat_id", "route", "matched", "text")
-    return _saved(spark, "replay_deliveries", root, acc.select("run_id"), outbox=outbox)[0]
+    return save_runs(spark, "replay_deliveries", root, acc.select("run_id"), outbox=outbox)[0]
 
 
 def double_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Alert and chat pairs reached by both routes."""
-    _, deliveries = _deliveries(spark, base)
+    _, deliveries = newest_deliveries(spark, base)
     return routing.double_deliveries(deliveries)
 
 
 def delivery_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Per refresh run: alerts, messages and chats reached."""
-    alerts, deliveries = _deliveries(spark, base)
+    alerts, deliveries = newest_deliveries(spark, base)
     return routing.delivery_fanout(alerts, deliveries)
 
 
 def send_price_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One ready-to-send message per changed price range and subscriber."""
-    t, acc, rows = _snapshots(spark, base)
+    t, acc, rows = snapshot_history(spark, base)
     carry = ["snapshot_seq", "scene", *prices.PRICE_CHANGE]
     deliveries = routing.route_deliveries(prices.price_alerts(rows), t.subscriptions, carry=carry)
     outbox = deliveries.select("venue_id", "snapshot_seq", "run_id", "chat_id", "route", "matched", *SHOW_KEY,
                                *prices.PRICE_CHANGE, "text")
-    return _saved(spark, "send_price_alerts", root, acc.select("run_id"), outbox=outbox)[0]
+    return save_runs(spark, "send_price_alerts", root, acc.select("run_id"), outbox=outbox)[0]
 
 
 # --- sending -----------------------------------------------------------------
@@ -247,7 +250,7 @@ def resend_undelivered(spark: SparkSession, base: str, root: str | None = None)
     """
     log = Tables(spark, base).delivery_log
     states = sending.message_states(log)
-    return _saved(spark, "resend_undelivered", root, log.select("run_id").distinct(),
+    return save_runs(spark, "resend_undelivered", root, log.select("run_id").distinct(),
                   resend=sending.resend_undelivered(states), given_up=sending.given_up(states))[0]
 
 
@@ -287,7 +290,7 @@ def alert_latency(spark: SparkSession, base: str) -> DataFrame:
 
 def scene_capacity_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per venue and scene: first ticket counts of its shows and sell-outs."""
-    _, _, rows = _snapshots(spark, base)
+    _, _, rows = snapshot_history(spark, base)
     return analytics.scene_capacity_profile(rows)
 
 
@@ -300,30 +303,43 @@ def venue_fetch_health(spark: SparkSession, base: str) -> DataFrame:
 
 def venue_price_drift(spark: SparkSession, base: str) -> DataFrame:
     """Per venue and month: how often and how far price ranges moved."""
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return prices.venue_price_drift(acc, rows)
 
 
 def sale_openings(spark: SparkSession, base: str) -> DataFrame:
     """Per venue, weekday and hour: shows that went on sale then."""
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return history.sale_openings(acc, history.key_states(rows))
 
 
 def false_sale_alerts(spark: SparkSession, base: str) -> DataFrame:
     """'Tickets appeared' alerts for shows that had been on sale all along."""
-    t, acc, rows = _snapshots(spark, base)
+    t, acc, rows = snapshot_history(spark, base)
     alerts = changes.replay_over(acc, t.performance_rows, [changes.became_available()])
     return history.false_sale_alerts(alerts, history.key_states(rows))
 
 
+def booking_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Per title: the share of tickets left so many days before the show."""
+    _, acc, rows = snapshot_history(spark, base)
+    return booking.booking_curve(acc, rows)
+
+
+def backtest_low_stock(spark: SparkSession, base: str) -> DataFrame:
+    """What the 'few tickets left' rule would have done with each threshold."""
+    t, acc, rows = snapshot_history(spark, base)
+    pairs = changes.paired_counts(t.fetch_runs, t.performance_rows, ["tickets_num"])
+    return booking.backtest_low_stock(acc, pairs, history.key_states(rows))
+
+
 # --- data quality ----------------------------------------------------------
 
 def quarantine_bad_runs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fetch runs that must not serve as snapshots, with the reason."""
     t = Tables(spark, base)
     bad = quality.quarantine_bad_runs(t.fetch_runs, t.performance_rows, t.timetable_pages)
-    return _saved(spark, "quarantine_bad_runs", root, t.fetch_runs.select("run_id"), quarantine=bad)[0]
+    return save_runs(spark, "quarantine_bad_runs", root, t.fetch_runs.select("run_id"), quarantine=bad)[0]
 
 
 def dedupe_raw_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -344,7 +360,7 @@ def label_patterns(spark: SparkSession, base: str) -> DataFrame:
 def validate_raw_rows(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Raw rows with unusable key or calendar fields."""
     raw = Tables(spark, base).performance_rows
-    return _saved(spark, "validate_raw_rows", root, raw.select("run_id").distinct(), quarantine=quality.validate_raw_rows(raw))[0]
+    return save_runs(spark, "validate_raw_rows", root, raw.select("run_id").distinct(), quarantine=quality.validate_raw_rows(raw))[0]
 
 
 def duplicate_cards(spark: SparkSession, base: str) -> DataFrame:
@@ -419,10 +435,22 @@ def load_timetable(spark: SparkSession, base: str, root: str | None = None) -> D
     pages = Tables(spark, base).timetable_pages
     checkpoint_root(spark)
     parsed = extract.parse_pages(pages).checkpoint()
-    return _saved(spark, "load_timetable", root, pages.select("run_id").distinct(),
+    return save_runs(spark, "load_timetable", root, pages.select("run_id").distinct(),
                   raw=extract.page_cards(parsed), problems=extract.page_problems(parsed))[0]
 
 
+def load_saved_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One raw row per performance card of every page saved under ``folder``.
+
+    Pages that can't be parsed or have no cards are saved beside them, with the reason.
+    """
+    checkpoint_root(spark)
+    parsed = extract.parse_each(scan_saved_pages(spark, folder)).drop("fetched_at").checkpoint()
+    cards = parsed.select("page_id", "run_id", "venue_id", F.inline("cards"))
+    return save_runs(spark, "load_saved_pages", root, parsed.select("run_id").distinct(),
+                     raw=cards, problems=extract.page_problems(parsed))[0]
+
+
 def page_extraction_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per page: day blocks, cards found, cards lacking name or tickets."""
     return extract.page_audit(extract.parse_pages(Tables(spark, base).timetable_pages))
@@ -491,11 +519,11 @@ def title_spelling_groups(spark: SparkSession, base: str) -> DataFrame:
 def sellout_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each show on sale sells out before it starts."""
     checkpoint_root(spark)
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return forecast.sellout_forecast(acc, rows)
 
 
 def ticket_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Tickets left per show on sale one, three and seven days ahead."""
-    _, acc, rows = _snapshots(spark, base)
+    _, acc, rows = snapshot_history(spark, base)
     return forecast.ticket_demand_forecast(acc, rows)

@@ -111,3 +111,11 @@ CURRENT_SHOWS = _struct(
     ("venue_id", L), *[(f, S) for f in SHOW_KEY], ("day_of_week", S), ("type", S), ("age", S), ("tickets", S),
     ("price", S), ("tickets_num", I), ("listed", T.BooleanType()), ("first_seen", TS), ("last_seen", TS),
 )
+
+# Messages that answer a subscription request, in parts that the messaging service accepts.
+WELCOME_MESSAGES = _struct(("request_seq", L), ("chat_id", L), ("part", I), ("texts", L), ("text", S))
+
+DASHBOARD = _struct(
+    ("grouped_by", S), ("venue_id", L), ("weekday", S), ("type", S), ("age", S), ("shows", L), ("listed", L),
+    ("sold_out", L), ("tickets_left", L), ("tickets_sold", L),
+)

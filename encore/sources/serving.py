@@ -34,6 +34,8 @@ TABLE_SCHEMAS = {
     "ended_versions": schemas.SHOW_VERSIONS,
     "listed_shows": schemas.CURRENT_SHOWS,
     "vanished_shows": schemas.CURRENT_SHOWS,
+    "welcome_messages": schemas.WELCOME_MESSAGES,
+    "dashboard": schemas.DASHBOARD,
 }
 #: Tables of which every version holds new rows only.
 LOGS = ("ended_subscriptions", "outcomes", "ended_versions", "vanished_shows")

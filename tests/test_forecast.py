@@ -8,7 +8,7 @@ from tests.compare import data_dir
 
 
 def test_sellout_model_beats_majority_on_held_out_shows(spark):
-    _, acc, rows = jobs._snapshots(spark, data_dir("sf0.01"))
+    _, acc, rows = jobs.snapshot_history(spark, data_dir("sf0.01"))
     obs = forecast.observations(acc, rows).checkpoint()
     known = obs.where(F.col("sells_out").isNotNull() & (F.col("tickets") > 0) & ~F.col("sold_out"))
     # Whole shows are held out, so no snapshot of a test show is trained on.

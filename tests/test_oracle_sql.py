@@ -2,13 +2,13 @@
 
 import pytest
 
-from encore.plans import histories, jobs, refresh, streams
+from encore.plans import followers, histories, jobs, refresh, streams
 from encore.plans import sql as reference_sql
 from tests.compare import assert_same_bag, data_dir, spark_rows, sql_rows
 
 
 def job(name):
-    for module in (jobs, streams, refresh, histories):
+    for module in (jobs, followers, streams, refresh, histories):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)

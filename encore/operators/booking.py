@@ -57,7 +57,7 @@ def backtest_low_stock(accepted: DataFrame, pairs: DataFrame, states: DataFrame,
     """
     before, after = F.col("tickets_num_before"), F.col("tickets_num_after")
     start = F.greatest(after, F.lit(1))
-    fired = pairs.where((before > start) & (start <= thresholds)).join(
+    fired = pairs.where(after.isNotNull() & (before > start) & (start <= thresholds)).join(
         _next_sellout(accepted, states), ["venue_id", "snapshot_seq", *ALERT_KEY])
     gone, wait = after == 0, F.col("_wait")
     measures = {"alerts": F.lit(1), "gone": gone.cast("int"), "in_time": (~gone & wait.isNotNull()).cast("int"),

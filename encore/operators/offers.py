@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.text import ROUTE_LABELS
+from encore.functions.text import ROUTE_LABELS, weekday_label
 from encore.functions.validation import show_day
 from encore.operators.joins import grid_join
 from encore.operators.spelling import folded_name
@@ -94,8 +94,9 @@ def welcome_lines(shows: DataFrame) -> DataFrame:
 
     Columns: request_seq, chat_id, place (orders the lines) and text. Missing fields are left out.
     """
-    label = F.when(F.col("route") == "title", ROUTE_LABELS["title"]).otherwise(ROUTE_LABELS["weekday"])
-    heading = F.concat(F.lit("*"), label, F.lit(": "), "matched", F.lit("*"))
+    title = F.concat(F.lit(f"*{ROUTE_LABELS['title']}: "), "matched", F.lit("*"))
+    weekday = F.concat(F.lit(f"*{ROUTE_LABELS['weekday']}: "), weekday_label(F.col("matched")), F.lit("*"))
+    heading = F.when(F.col("route") == "title", title).otherwise(weekday)
     line = F.concat_ws(", ", "date", "day_of_week", "time", "name", "scene", "tickets", "price")
     request = ["request_seq", "chat_id"]
     return shows.select(*request, F.lit(0).alias("place"), heading.alias("text")).distinct().unionByName(

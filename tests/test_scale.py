@@ -1,9 +1,11 @@
 """What a job costs follows its rows, not how they are compressed or how many runs they come from."""
 
 import datetime as dt
+import os
 
 from encore import schemas
 from encore.operators import snapshots
+from encore.sources.stages import RunStages
 
 
 def timetable(spark, runs):
@@ -21,3 +23,15 @@ def test_runs_are_broadcast_and_never_their_rows(spark):
     # One row is smaller than the 50 runs, as well compressed files seem to be.
     plan = snapshots.snapshot_rows(accepted, rows.limit(1))._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan and "leftHint" not in plan
+
+
+def test_saved_runs_share_files_and_are_replaced_one_by_one(spark, tmp_path):
+    stages = RunStages(spark, str(tmp_path))
+    rows = spark.range(300).selectExpr("id run_id", "'first' said")
+    assert stages.replace("texts", rows, rows).count() == 300
+    assert sum(len(files) for _, _, files in os.walk(tmp_path)) < 100
+    # Run 1 says something else now, and run 2 nothing.
+    again = stages.replace("texts", rows.where("run_id = 1").selectExpr("run_id", "'second' said"), rows.where("run_id in (1, 2)"))
+    assert list(map(tuple, again.collect())) == [(1, "second")]
+    expected = [(n, "second" if n == 1 else "first") for n in range(300) if n != 2]
+    assert sorted(map(tuple, stages.read("texts", rows.schema).collect())) == expected

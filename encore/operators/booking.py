@@ -20,7 +20,7 @@ def booking_curve(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
     A show counts with its last count of a day; its largest count ever stands for a full
     house. Shows that never had tickets, and snapshots without a count, are left out.
     """
-    times = accepted.select("venue_id", "snapshot_seq", "fetched_at")
+    times = F.broadcast(accepted.select("venue_id", "snapshot_seq", "fetched_at"))
     left = F.coalesce("tickets_num", F.when(F.col("tickets") == SOLD_OUT_LABEL, 0))
     counts = (unique_shows(snap_rows, ["tickets", "tickets_num"]).join(times, ["venue_id", "snapshot_seq"])
               .select("venue_id", *SHOW_KEY, "snapshot_seq", F.col("fetched_at").cast("date").alias("_seen"),
@@ -36,7 +36,7 @@ def booking_curve(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
 
 def _next_sellout(accepted: DataFrame, states: DataFrame) -> DataFrame:
     """For each show and snapshot, the microseconds until it next sells out (NULL: never does)."""
-    timed = states.join(accepted.select("venue_id", "snapshot_seq", "fetched_at"), ["venue_id", "snapshot_seq"])
+    timed = states.join(F.broadcast(accepted.select("venue_id", "snapshot_seq", "fetched_at")), ["venue_id", "snapshot_seq"])
     timed = timed.withColumn("_at", F.unix_micros(F.col("fetched_at").cast("timestamp")))
     order = Window.partitionBy("venue_id", *ALERT_KEY).orderBy("snapshot_seq")
     sells_out = (F.col("sold_out") & (F.lag("snapshot_seq").over(order) == F.col("snapshot_seq") - 1)

@@ -62,7 +62,7 @@ def observations(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
     until it has started, also if it is sold out already, as the shows known
     so far would otherwise be mostly sold-out ones).
     """
-    states = key_states(snap_rows).join(accepted.select("venue_id", "snapshot_seq", "fetched_at"),
+    states = key_states(snap_rows).join(F.broadcast(accepted.select("venue_id", "snapshot_seq", "fetched_at")),
                                         ["venue_id", "snapshot_seq"])
     states = states.withColumn("starts_at", show_start(F.col("date"), F.col("time"), F.col("fetched_at")))
     key = ["venue_id", *ALERT_KEY]

@@ -53,7 +53,7 @@ def venue_price_drift(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
         *[F.sum(F.when(changed, (F.col(f"{bound}_after").cast("long") - F.col(f"{bound}_before")))).alias(f"_{bound}")
           for bound in ("low", "high")])
     month = F.trunc(F.col("fetched_at").cast("date"), "month")
-    return (per_snapshot.join(accepted.select("venue_id", "snapshot_seq", "fetched_at"), ["venue_id", "snapshot_seq"])
+    return (per_snapshot.join(F.broadcast(accepted.select("venue_id", "snapshot_seq", "fetched_at")), ["venue_id", "snapshot_seq"])
             .groupBy("venue_id", month.alias("month")).agg(
                 *[F.sum(c).alias(c) for c in ("compared", "changed", "changed_on_sale")],
                 *[F.try_divide(F.sum(f"_{bound}"), F.sum("changed")).alias(f"mean_{bound}_change")

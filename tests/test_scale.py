@@ -25,6 +25,13 @@ def test_runs_are_broadcast_and_never_their_rows(spark):
     assert "rightHint=(strategy=broadcast)" in plan and "leftHint" not in plan
 
 
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 10)
+    accepted, rows = timetable(spark, 200)
+    found = snapshots.snapshot_rows(accepted, rows, cluster_by=snapshots.SHOW_CLUSTER)
+    assert found.rdd.getNumPartitions() == 21 and found.count() == 200
+
+
 def test_saved_runs_share_files_and_are_replaced_one_by_one(spark, tmp_path):
     stages = RunStages(spark, str(tmp_path))
     rows = spark.range(300).selectExpr("id run_id", "'first' said")

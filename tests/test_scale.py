@@ -42,3 +42,13 @@ def test_saved_runs_share_files_and_are_replaced_one_by_one(spark, tmp_path):
     assert list(map(tuple, again.collect())) == [(1, "second")]
     expected = [(n, "second" if n == 1 else "first") for n in range(300) if n != 2]
     assert sorted(map(tuple, stages.read("texts", rows.schema).collect())) == expected
+
+
+def test_an_outbox_has_a_folder_for_each_run(spark, tmp_path):
+    stages = RunStages(spark, str(tmp_path))
+    runs = spark.range(3).selectExpr("id run_id")
+    rows = runs.where("run_id > 0").selectExpr("run_id", "'made up' text")
+    for batch in (1, 2):
+        assert sorted(map(tuple, stages.replace("outbox", rows, runs).collect())) == [(1, "made up"), (2, "made up")]
+        assert {f"run_id={n}" for n in range(3)} <= set(os.listdir(tmp_path / "outbox" / f"batch={batch}"))
+    assert stages.read("outbox", rows.schema).count() == 2

@@ -135,7 +135,8 @@ class Lexicon:
         """How likely a text is toxic: 1 less the chance that none of its terms is meant."""
         lowered = (text or "").lower()
         words = WORD.findall(lowered)
-        found = {w for w in set(words) if self.weight(w)}
+        # Kept apart from the memo, which starts anew when it is full, also in the middle of a text.
+        found = {w: weight for w in set(words) if (weight := self.weight(w))}
         if not found:
             return 0.0
         finds: list[tuple[int, float]] = []
@@ -143,7 +144,7 @@ class Lexicon:
         for place, match in enumerate(WORD.finditer(lowered)):
             word = match.group()
             if word in found:
-                finds.append((place, self.weights[word] * _meant(lowered, match.start(), match.end(), recent)))
+                finds.append((place, found[word] * _meant(lowered, match.start(), match.end(), recent)))
             recent = [*recent[1 - WINDOW:], word]
         weights = [weight for _, weight in finds]
         overall = (1 - prod(1 - w for w in weights)) * min(1.0, max(1.0, sum(weights)) * SPREAD / len(words))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm import chat, credentials, packing, warc
+from encore.llm import chat, credentials, packing, toxicity, warc
 from encore.llm.language import ByteNetwork, language, learn_languages
 from encore.llm.text import sample_of_each
 from encore.llm.tokens import TokenCounter
@@ -55,6 +55,14 @@ def test_length_does_not_hide_abuse():
     assert lexicon.score(f"{plain} blockhead {plain}") < 0.1 and lexicon.score(f"blockhead {plain} noddy") < 0.1
 
 
+def test_scores_do_not_depend_on_a_full_memo(monkeypatch):
+    terms = {"blockhead": 0.95, "noddy": 0.9}
+    text = " ".join(["you blockhead and noddy", *(f"word{n}" for n in range(300))])
+    expected = Lexicon(terms).score(text)
+    monkeypatch.setattr(toxicity, "_MEMO", 40)
+    assert Lexicon(terms).score(text) == expected > 0.7
+
+
 def test_harmless_mentions_do_not_hide_a_worse_passage():
     lexicon = Lexicon({"blockhead": 0.5, "noddy": 0.49, "fopdoodle": 0.3})
     passage = "you blockhead and noddy " + "a fine day " * 100

@@ -37,6 +37,8 @@ TARGET_RECALL = 0.99
 #: Texts and word runs that one side of a block may hold.
 BLOCK_TEXTS = 2048
 BLOCK_RUNS = 4_000_000
+#: Wanted texts are marked in bitmaps of 2^15 bits, 2^25 bits (4 MB) in all.
+BITMAP_LEVEL, MARK_BITS = 15, 25
 #: Runs that this many texts of a block share are counted by a matrix product.
 DENSE = 16
 
@@ -200,6 +202,19 @@ def _blocks(texts: DataFrame, depth: int) -> DataFrame:
             .select("text_key", "tree", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
 
 
+def likely_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` is one of ``wanted``, and a few others.
+
+    Most texts have no neighbour. Bitmaps of hashed ids, broadcast, keep them out of the shuffle that finds the wanted ones.
+    """
+    mark = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND((1 << MARK_BITS) - 1)
+    bitmap, place = F.shiftright(mark, BITMAP_LEVEL), mark.bitwiseAND((1 << BITMAP_LEVEL) - 1)
+    marks = wanted.groupBy(bitmap.alias("_bitmap")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_bitmap", bitmap).join(F.broadcast(marks), "_bitmap")
+            .where(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).select(*rows.columns))
+
+
 def prefix_lengths() -> list[int]:
     """From the whole label down to the first length that finds pairs at the threshold with the target recall."""
     enough = max(d for d in range(1, DEPTH + 1) if (1 - SIMILARITY ** d) ** TREES <= 1 - TARGET_RECALL)
@@ -237,11 +252,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             blocks = (blocks.join(texts.select("text_key", "labels"), "text_key").repartition("block").sortWithinPartitions("block")
                       .mapInPandas(_with_new_neighbours(depth), "text_key binary, tree int, part long, block long"))
         wanted = blocks.join(texts.select("text_key", "doc_id", "copies", "labels"), "text_key")
-        if found:
-            # Few texts go on. Once these are written, Spark knows their size and needn't shuffle all texts to find theirs.
-            wanted.write.parquet(f"{folder}/{depth}")
-            wanted = rows.sparkSession.read.parquet(f"{folder}/{depth}")
-        sets = (wanted.join(rows.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
+        # Once these are written, Spark knows their size and needn't shuffle texts to find those of a few.
+        wanted.write.parquet(f"{folder}/{depth}")
+        wanted = rows.sparkSession.read.parquet(f"{folder}/{depth}")
+        sets = (wanted.join(likely_wanted(rows, wanted).withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
                 .select("text", "text_key", "tree", "part", "block", "copies", "labels")
                 .mapInPandas(_block_rows, "text_key binary, tree int, part long, block long, copies long, labels array<long>, runs binary"))
         new = (sets.repartition("block").sortWithinPartitions("block")

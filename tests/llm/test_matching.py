@@ -114,3 +114,11 @@ def test_nearest_vectors_equal_brute_force(spark):
         right += sum(found[q][k + 1][0] == v for k, v in enumerate(best))
         assert [found[q][k][1] for k in range(1, 6)] == pytest.approx(sorted((s for _, s in found[q].values()), reverse=True))
     assert set(found) == set(range(0, 900, 50)) and right >= 0.9 * 5 * 18
+
+
+def test_few_unwanted_texts_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("cast(if(id = 5, null, id) as int) doc_id", "'a text' text")
+    wanted = spark.range(0, 20_000, 7).selectExpr("if(id = 7, null, id) doc_id")
+    kept = {r.doc_id for r in jaccard.likely_wanted(rows, wanted).collect()}
+    asked = {r.doc_id for r in wanted.collect()}
+    assert kept >= asked and len(kept) < 1.05 * len(asked)

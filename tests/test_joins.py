@@ -7,6 +7,8 @@ from encore.operators import joins, routing
 from encore.plans import jobs
 from encore.sources.tables import Tables
 from encore.operators import changes
+from encore.schemas import OUTBOX, RAW_FIELDS
+from encore.sources.stages import RunStages
 from tests.compare import assert_same_bag, data_dir, spark_rows
 
 
@@ -54,3 +56,21 @@ def test_splitting_every_key_gives_the_same_deliveries(spark, scale):
     details = routing.alert_details(alerts, rows.where(F.col("snapshot_seq") == F.col("newest_seq")))
     spread = routing.outbox(routing.route_deliveries(details, t.subscriptions, least=1))
     assert_same_bag(spark_rows(spread), spark_rows(jobs.send_alerts(spark, data_dir(scale))))
+
+
+def test_a_message_is_stored_once_for_many_followers(spark, tmp_path):
+    # Made up: 2,500 chats follow the weekday, one of them twice, and two follow the title in other letters.
+    followers = spark.range(2500).selectExpr("id as chat_id", "cast(null as string) as perf_name", "'Monday' as day_of_week").union(
+        spark.createDataFrame([(7, None, "MONDAY"), (1, "SWAN", None), (2, "swan", None), (3, "Other", "Friday")],
+                              "chat_id long, perf_name string, day_of_week string"))
+    card = {**dict.fromkeys(RAW_FIELDS, "x"), "name": "Swan", "day_of_week": "monday"}
+    details = spark.createDataFrame([(5, run, *card.values(), "low") for run in (1, 2)],
+                                    f"venue_id long, run_id long, {', '.join(c + ' string' for c in card)}, message string")
+    stages, runs = RunStages(spark, str(tmp_path)), spark.createDataFrame([(1,), (2,)], "run_id long")
+    sent = stages.replace("outbox", routing.outbox(routing.route_messages(details, followers)), runs)
+    assert_same_bag(spark_rows(sent), spark_rows(routing.outbox(routing.route_deliveries(details, followers))))
+    assert_same_bag(spark_rows(stages.read("outbox", OUTBOX)), spark_rows(sent))
+    counts = {tuple(row) for row in sent.groupBy("run_id", "route").count().collect()}
+    assert counts == {(run, *n) for run in (1, 2) for n in (("title", 2), ("weekday", 2501))}
+    assert sent.where("chat_id = 7 and run_id = 1").count() == 2
+    assert spark.read.parquet(str(tmp_path / "outbox")).where("_row").count() < 20

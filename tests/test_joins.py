@@ -1,9 +1,12 @@
 """Skew-spreading joins return exactly the plain join."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import joins, routing
+from encore.operators.addressing import SENT_AT
 from encore.plans import jobs
 from encore.sources.tables import Tables
 from encore.operators import changes
@@ -74,3 +77,21 @@ def test_a_message_is_stored_once_for_many_followers(spark, tmp_path):
     assert counts == {(run, *n) for run in (1, 2) for n in (("title", 2), ("weekday", 2501))}
     assert sent.where("chat_id = 7 and run_id = 1").count() == 2
     assert spark.read.parquet(str(tmp_path / "outbox")).where("_row").count() < 20
+
+
+def test_messages_are_stored_apart_from_their_followers(spark, tmp_path):
+    # Made up: 5,000 chats follow the weekday, and one stopped before the second run was fetched.
+    late = dt.datetime(2026, 1, 2)
+    followers = spark.range(5000).selectExpr("id as chat_id", "cast(null as string) as perf_name", "'Monday' as day_of_week",
+                                             "cast(null as timestamp_ntz) as valid_from", "if(id = 7, timestamp_ntz'2026-01-02', null) as valid_to")
+    messages = spark.createDataFrame([(1, run, "weekday", "MONDAY", "made up", at) for run, at in ((1, dt.datetime(2026, 1, 1)), (2, late))],
+                                     f"venue_id long, run_id long, route string, matched string, text string, {SENT_AT} timestamp_ntz")
+    stages, runs = RunStages(spark, str(tmp_path)), spark.range(1, 4).selectExpr("id as run_id")
+    for _ in range(2):  # a repeated run replaces its messages
+        sent = stages.replace_messages("outbox", messages, followers, runs)
+        assert {tuple(row) for row in sent.groupBy("run_id").count().collect()} == {(1, 5000), (2, 4999)}
+    # Another run names its chats itself.
+    stages.replace("outbox", spark.createDataFrame([(1, 4, 9, "title", "x", "made up")], OUTBOX), spark.range(4, 5).selectExpr("id as run_id"))
+    found = stages.read("outbox", OUTBOX)
+    assert {tuple(row) for row in found.groupBy("run_id").count().collect()} == {(1, 5000), (2, 4999), (4, 1)}
+    assert spark.read.parquet(str(tmp_path / "outbox" / "batch=2")).where("_row").count() == 2

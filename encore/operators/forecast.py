@@ -51,7 +51,7 @@ def show_start(date, time, fetched_at):
                               F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz")
 
 
-def observations(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
+def observations(accepted: DataFrame, snap_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per show (venue and (date, time, name)) and snapshot holding it.
 
     Columns: the key, snapshot_seq, fetched_at, starts_at, tickets (largest
@@ -61,6 +61,9 @@ def observations(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
     NULL at its first), sells_out (the show sold out before its start; NULL
     until it has started, also if it is sold out already, as the shows known
     so far would otherwise be mostly sold-out ones).
+
+    The titles' rates are worked out in ``tasks`` tasks.  Without it Spark chooses their number by
+    the compressed bytes, which are few for rows that repeat from snapshot to snapshot.
     """
     states = key_states(snap_rows).join(F.broadcast(accepted.select("venue_id", "snapshot_seq", "fetched_at")),
                                         ["venue_id", "snapshot_seq"])
@@ -81,7 +84,9 @@ def observations(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
         F.max("fetched_at").over(whole).alias("_last_seen"),
         F.max("starts_at").over(whole).alias("_start"))
     newest = accepted.groupBy("venue_id").agg(F.max("fetched_at").alias("_venue_newest"))
-    obs = obs.join(newest, "venue_id")
+    obs = obs.join(F.broadcast(newest), "venue_id")
+    if tasks:
+        obs = obs.repartition(tasks, "name", "fetched_at")
     known = F.when(F.col("_start") < F.col("_venue_newest"), F.col("_ever_sold_out").cast("double"))
     # One row per title and fetch time, however many shows a title has.
     fetches = obs.groupBy("name", "fetched_at").agg(F.sum("sold_rate").alias("_sum"), F.count("sold_rate").alias("_n"))
@@ -110,13 +115,13 @@ def sellout_model(training: DataFrame):
 def on_sale_now(obs: DataFrame) -> DataFrame:
     """Each show's observation in its venue's newest snapshot, if on sale."""
     newest = obs.groupBy("venue_id").agg(F.max("snapshot_seq").alias("_newest"))
-    return (obs.join(newest, "venue_id").where((F.col("snapshot_seq") == F.col("_newest"))
+    return (obs.join(F.broadcast(newest), "venue_id").where((F.col("snapshot_seq") == F.col("_newest"))
                                                 & (F.col("tickets") > 0) & ~F.col("sold_out")
                                                 & (F.col("hours_left") > 0))
             .drop("_newest"))
 
 
-def sellout_forecast(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
+def sellout_forecast(accepted: DataFrame, snap_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Probability that each show now on sale sells out before it starts.
 
     Trained on all snapshots of shows that have started, taken while they
@@ -124,7 +129,7 @@ def sellout_forecast(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
     table is checkpointed once, since fitting reads it several times.  Columns: venue_id,
     date, time, name, tickets, hours_left, probability, sells_out.
     """
-    obs = observations(accepted, snap_rows).checkpoint()
+    obs = observations(accepted, snap_rows, tasks).checkpoint()
     training = obs.where(F.col("sells_out").isNotNull() & (F.col("tickets") > 0) & ~F.col("sold_out"))
     model = sellout_model(training)
     scored = model.transform(_features(on_sale_now(obs)))
@@ -134,7 +139,7 @@ def sellout_forecast(accepted: DataFrame, snap_rows: DataFrame) -> DataFrame:
 
 
 def ticket_demand_forecast(accepted: DataFrame, snap_rows: DataFrame,
-                           horizons=(24, 72, 168), prior_hours: float = 48.0) -> DataFrame:
+                           horizons=(24, 72, 168), prior_hours: float = 48.0, tasks: int | None = None) -> DataFrame:
     """Tickets left per show now on sale at future times.
 
     The show's own sales rate is blended with its title's mean rate, the
@@ -143,7 +148,7 @@ def ticket_demand_forecast(accepted: DataFrame, snap_rows: DataFrame,
     zero and stops at the show's start.  Columns: venue_id, date, time, name,
     tickets, horizon_hours, forecast_at, tickets_forecast.
     """
-    obs = observations(accepted, snap_rows)
+    obs = observations(accepted, snap_rows, tasks)
     now = on_sale_now(obs)
     weight = F.col("observed_hours") / (F.col("observed_hours") + F.lit(prior_hours))
     rate = weight * F.col("sold_rate") + (1 - weight) * F.coalesce(F.col("title_rate"), F.lit(0.0))

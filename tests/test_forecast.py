@@ -39,3 +39,8 @@ def test_demand_forecast_laws(spark):
         ordered = g.sort_values("horizon_hours")["tickets_forecast"].tolist()
         assert ordered == sorted(ordered, reverse=True)
         assert sorted(g["horizon_hours"]) == [24.0, 72.0, 168.0]
+
+
+def test_title_rates_are_dealt_to_the_tasks_asked_for(spark):
+    _, acc, rows = jobs.snapshot_history(spark, data_dir("odd"))
+    assert forecast.observations(acc, rows, tasks=13).rdd.getNumPartitions() == 13
